@@ -46,26 +46,24 @@ def state_vector_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/state_vector_rejects")
 
 
-def ingest_flights(responses: DataFrame, out: str, mode: str = "append") -> None:
+def ingest_flights(responses: DataFrame, out: str, mode: str = "append", part: str = "") -> None:
     """Flight ingestion: typed rows inside the US box appended to ``out/flights``.
 
     Rejected vectors go to ``out/state_vector_rejects`` and accepted rows per
     response to ``out/ingest_counts``.  Nothing is de-duplicated on write.
+    ``part`` names a sub-folder (such as one micro-batch) to write into.
     """
     c = FL.classified_vectors(responses)
     c = c.withColumn("outcome", F.when(
         (F.col("outcome") == FL.ACCEPTED)
         & ~F.coalesce(FL.in_box(F.col("latitude"), F.col("longitude"), **FL.US_BOX), F.lit(False)),
         F.lit("dropped")).otherwise(F.col("outcome")))
-    W.write_split(c, "outcome", FL.ACCEPTED, FL.NORMALIZED_COLUMNS, f"{out}/flights",
-                  FL.REJECT_REASONS, FL.REJECT_COLUMNS, f"{out}/state_vector_rejects", mode=mode)
-    counts = (spark_table(c.sparkSession, f"{out}/flights")
+    W.write_split(c, "outcome", FL.ACCEPTED, FL.NORMALIZED_COLUMNS, f"{out}/flights{part}",
+                  FL.REJECT_REASONS, FL.REJECT_COLUMNS, f"{out}/state_vector_rejects{part}",
+                  mode=mode)
+    counts = (c.sparkSession.read.parquet(f"{out}/flights{part}")
               .groupBy("response_seq").agg(F.count(F.lit(1)).alias("accepted")))
-    W.write_table(counts, f"{out}/ingest_counts", mode="overwrite")
-
-
-def spark_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    W.write_table(counts, f"{out}/ingest_counts{part}", mode="overwrite")
 
 
 def ingest_flight_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +123,7 @@ def pirep_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/pirep_rejects")
 
 
-def publish_reports(responses: DataFrame, out: str, mode: str = "append") -> None:
+def publish_reports(responses: DataFrame, out: str, mode: str = "append", part: str = "") -> None:
     """Publish turbulence reports as JSON messages; rows and rejects written beside them.
 
     ``out/reports`` holds the typed rows, ``out/report_messages`` the
@@ -138,12 +136,13 @@ def publish_reports(responses: DataFrame, out: str, mode: str = "append") -> Non
         (F.col("outcome") == P.ACCEPTED)
         & ~F.coalesce(FL.in_box(F.col("latitude"), F.col("longitude"), **box), F.lit(False)),
         F.lit(P.SKIPPED)).otherwise(F.col("outcome")))
-    W.write_split(c, "outcome", P.ACCEPTED, P.REPORT_OUTPUT, f"{out}/reports",
-                  P.ITEM_REJECT_REASONS, P.REJECT_COLUMNS, f"{out}/pirep_item_rejects", mode=mode)
-    W.write_table(P.response_rejects(responses), f"{out}/pirep_response_rejects", mode=mode)
-    reports = responses.sparkSession.read.parquet(f"{out}/reports")
+    W.write_split(c, "outcome", P.ACCEPTED, P.REPORT_OUTPUT, f"{out}/reports{part}",
+                  P.ITEM_REJECT_REASONS, P.REJECT_COLUMNS, f"{out}/pirep_item_rejects{part}",
+                  mode=mode)
+    W.write_table(P.response_rejects(responses), f"{out}/pirep_response_rejects{part}", mode=mode)
+    reports = responses.sparkSession.read.parquet(f"{out}/reports{part}")
     msgs = W.json_messages(reports.drop("response_seq", "item_index"), key=None)
-    W.publish(msgs, f"{out}/report_messages", format="text")
+    W.publish(msgs, f"{out}/report_messages{part}", format="text", mode=mode)
 
 
 def publish_pilot_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +170,8 @@ def advisory_response_shapes(spark: SparkSession, root: str) -> DataFrame:
     return A.response_shapes(read_table(spark, root, "advisory_responses"))
 
 
-def ingest_advisory_responses(responses: DataFrame, out: str, mode: str = "append") -> None:
+def ingest_advisory_responses(responses: DataFrame, out: str, mode: str = "append",
+                              part: str = "") -> None:
     """Advisory ingestion: ISIGMET rows to ``out/isigmet``, G-AIRMET rows to ``out/gairmet``.
 
     Rejected items go to ``out/advisory_rejects``.  Every poll appends its
@@ -181,11 +181,11 @@ def ingest_advisory_responses(responses: DataFrame, out: str, mode: str = "appen
     c = c.persist()
     try:
         W.write_split(c.filter(F.col("source") == A.ISIGMET), "outcome", A.ACCEPTED, A.OUTPUT,
-                      f"{out}/isigmet", A.REJECT_REASONS, A.REJECT_COLUMNS,
-                      f"{out}/isigmet_rejects", mode=mode)
+                      f"{out}/isigmet{part}", A.REJECT_REASONS, A.REJECT_COLUMNS,
+                      f"{out}/isigmet_rejects{part}", mode=mode)
         W.write_split(c.filter(F.col("source") != A.ISIGMET), "outcome", A.ACCEPTED, A.OUTPUT,
-                      f"{out}/gairmet", A.REJECT_REASONS, A.REJECT_COLUMNS,
-                      f"{out}/advisory_rejects", mode=mode)
+                      f"{out}/gairmet{part}", A.REJECT_REASONS, A.REJECT_COLUMNS,
+                      f"{out}/advisory_rejects{part}", mode=mode)
     finally:
         c.unpersist()
 

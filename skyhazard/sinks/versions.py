@@ -1,0 +1,50 @@
+"""Versioned snapshot folders: ``<base>/v=<n>/...`` with a commit marker per version.
+
+Streaming state that outgrows memory (zone tables, latest states, counts)
+is kept as one immutable snapshot per micro-batch on the shared folder.
+Version n is written from version n-1 and the batch; a replayed batch
+rewrites the same version with the same content, and the previous version
+stays until the new one is committed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from skyhazard.sinks.writers import write_table
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, base: str) -> list[int]:
+    """Committed version numbers below ``base``, ascending."""
+    jvm, p, fs = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_commit/_SUCCESS")
+        if name.startswith("v=") and fs.exists(marker):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, base: str, below: int | None = None) -> int | None:
+    """Highest committed version (optionally lower than ``below``), or None."""
+    vs = [v for v in committed_versions(spark, base) if below is None or v < below]
+    return vs[-1] if vs else None
+
+
+def commit(spark: SparkSession, base: str, version: int) -> None:
+    """Mark version ``version`` complete."""
+    write_table(spark.createDataFrame([(version,)], "version int"), f"{base}/v={version}/_commit")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return bool(fs.exists(p))

@@ -59,12 +59,12 @@ def json_messages(df: DataFrame, key: str | None = "seq") -> DataFrame:
 
 
 def publish(messages: DataFrame, target: str, *, format: str = "parquet",
-            topic: str | None = None, options: dict | None = None) -> None:
+            topic: str | None = None, options: dict | None = None, mode: str = "append") -> None:
     """Publish ``(seq, value)`` messages: to a Kafka topic (unkeyed) or as files at ``target``."""
     if format == "kafka":
         (messages.select(F.col("value").cast("binary").alias("value"))
          .write.format("kafka").options(**(options or {})).option("topic", topic).save())
     elif format == "text":
-        messages.select("value").write.mode("append").text(target)
+        messages.select("value").write.mode(mode).text(target)
     else:
-        messages.write.mode("append").parquet(target)
+        messages.write.mode(mode).parquet(target)
