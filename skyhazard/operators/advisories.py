@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyhazard.functions import geometry as G
 from skyhazard.functions import json as J
+from skyhazard.functions.columns import with_settled_column
 from skyhazard.functions import text as X
 
 ISIGMET, GAIRMET = "ISIGMET", "GAIRMET"
@@ -111,12 +112,12 @@ def classified_items(responses: DataFrame) -> DataFrame:
         F.when(props.isNull(), F.lit("UNKNOWN")).otherwise(_hazard(props)))
     geometry = F.when(is_item, item_geometry(it)).otherwise(J.to_text(J.field(it, "geometry")))
     properties = F.when(is_item, J.to_text(it)).otherwise(J.to_text(props))
-    return (arrays.unionByName(features)
-            .select(F.col("seq").alias("response_seq"),
+    d = with_settled_column(arrays.unionByName(features), "outcome", outcome)
+    return d.select(F.col("seq").alias("response_seq"),
                     F.col("item_index").cast("int").alias("item_index"),
-                    outcome.alias("outcome"), typ.alias("type"), geometry.alias("geometry"),
+                    "outcome", typ.alias("type"), geometry.alias("geometry"),
                     properties.alias("properties"), "source",
-                    F.col("fetched_at").alias("ingested_at")))
+                    F.col("fetched_at").alias("ingested_at"))
 
 
 def normalize_advisories(responses: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions import json as J
+from skyhazard.functions.columns import with_settled_column
 from skyhazard.functions import text as X
 from skyhazard.schemas import FLIGHT_COLUMNS, FLIGHT_FIELDS, FLIGHT_SLOTS
 
@@ -84,8 +85,8 @@ def classify_vectors(vectors: DataFrame) -> DataFrame:
         if name == "callsign":
             c = clean_callsign(c)
         cols.append(c.alias(name))
-    return (d.select("*", outcome.alias("outcome"), *cols,
-                     F.col("fetched_at").alias("ingestion_timestamp"))
+    d = with_settled_column(d, "outcome", outcome)
+    return (d.select("*", *cols, F.col("fetched_at").alias("ingestion_timestamp"))
             .drop(*[f"__t{s}" for _, s, _ in _SLOT_FIELDS]))
 
 

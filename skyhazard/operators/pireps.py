@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions import json as J
+from skyhazard.functions.columns import with_settled_column
 from skyhazard.operators.flights import in_box
 
 ACCEPTED = "accepted"
@@ -88,8 +89,9 @@ def classify_items(items: DataFrame) -> DataFrame:
     def defaulted(key):
         return F.when(J.field(pp, key).isNull(), F.lit("Unknown")).otherwise(J.get(pp, key, "string"))
 
+    d = with_settled_column(d, "outcome", outcome)
     return d.select(
-        "*", outcome.alias("outcome"),
+        "*",
         J.get(pp, "raw_text", "string").alias("raw_text"),
         J.get(pp, "ac_type", "string").alias("aircraft_type"),
         J.get(pp, "obs_time", "string").alias("time_observed"),

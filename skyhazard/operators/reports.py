@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions import json as J
+from skyhazard.functions.columns import with_settled_column
 from skyhazard.schemas import REPORT_COLUMNS, REPORT_FIELDS
 
 DROPPED, ACCEPTED = "dropped", "accepted"
@@ -51,7 +52,8 @@ def classify_reports(messages: DataFrame, value_col: str = "value") -> DataFrame
                .otherwise(ACCEPTED))
     cols = [J.get(vv, n, t).alias(n) for n, t in REPORT_FIELDS]
     drop = ["__v", "__k", *["__t_" + n for n, _ in REPORT_FIELDS]]
-    return d.select("*", outcome.alias("outcome"), *cols).drop(*drop)
+    d = with_settled_column(d, "outcome", outcome)
+    return d.select("*", *cols).drop(*drop)
 
 
 def decode_reports(messages: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions import json as J
+from skyhazard.functions.columns import with_settled_column
 from skyhazard.schemas import FLIGHT_COLUMNS, FLIGHT_FIELDS
 
 DROPPED, ACCEPTED = "dropped", "accepted"
@@ -56,7 +57,8 @@ def classify_telemetry(messages: DataFrame, value_col: str = "value") -> DataFra
             c = F.when(J.field(vv, name).isNull(), F.lit(0.0)).otherwise(c)
         cols.append(c.alias(name))
     drop = ["__v", "__k", *["__t_" + n for n, _ in FLIGHT_FIELDS]]
-    return d.select("*", outcome.alias("outcome"), *cols).drop(*drop)
+    d = with_settled_column(d, "outcome", outcome)
+    return d.select("*", *cols).drop(*drop)
 
 
 def decode_telemetry(messages: DataFrame) -> DataFrame:
@@ -71,14 +73,17 @@ def telemetry_rejects(messages: DataFrame) -> DataFrame:
             .select("seq", "value", F.col("outcome").alias("reason")))
 
 
-def aircraft_states(flights: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
-    """Project decoded flight rows into the aircraft-state record.
+def state_columns(tag: str = DEFAULT_TAG) -> list:
+    """The aircraft-state record as expressions over decoded flight columns.
 
     ``last_contact`` is the ingestion time, not the message's own
-    ``last_contact``; ``processed_by`` is a constant tag.  One row per row.
+    ``last_contact``; ``processed_by`` is a constant tag.
     """
-    return flights.select(
-        "seq", "icao24", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-        F.col("baro_altitude").alias("alt"), "velocity",
-        F.col("ingestion_timestamp").alias("last_contact"),
-        F.lit(tag).alias("processed_by"))
+    return ["seq", "icao24", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+            F.col("baro_altitude").alias("alt"), "velocity",
+            F.col("ingestion_timestamp").alias("last_contact"), F.lit(tag).alias("processed_by")]
+
+
+def aircraft_states(flights: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
+    """Project decoded flight rows into the aircraft-state record, one row per row."""
+    return flights.select(*state_columns(tag))

@@ -144,38 +144,82 @@ def zones_as_of(spark: SparkSession, root: str, at_seq: int | None = None) -> Da
 
 # --- enrichment ---------------------------------------------------------------------
 
+STATE_COLUMNS = ["seq", "icao24", "lat", "lon", "alt", "velocity", "last_contact",
+                 "processed_by"]
+
+
 def _versions(spark, root):
     w = _width(spark, root, "report_messages")
     return Z.compact_versions(Z.zone_versions(_decoded_reports(spark, root), w), w)
 
 
 def enriched_positions(spark: SparkSession, root: str, tag: str = TAG) -> DataFrame:
-    """Aircraft states with ``active_hazards`` from the zones current at their arrival."""
+    """Aircraft states with ``active_hazards`` from the zones current at their arrival.
+
+    A single lazy plan; the batch job below stages it through written tables.
+    """
     return E.enrich_with_hazards(_states(spark, root, tag), _versions(spark, root))
 
 
+def run_enrichment_job(spark: SparkSession, telemetry: DataFrame, reports: DataFrame, out: str,
+                       tag: str = TAG) -> str:
+    """The batch enrichment job, staged through tables below ``out``.
+
+    1. Classify each topic once: accepted rows and rejects are written side
+       by side (``aircraft_states``/``telemetry_rejects``,
+       ``reports``/``report_rejects``).
+    2. Build compacted zone versions from the written reports (``zone_versions``).
+    3. Join the written states with the versions (``enriched_positions``).
+
+    Each stage reads the previous stage's table, so the JSON is parsed once
+    and a lost executor only recomputes from the last written table.
+    Returns the path of the enriched table.
+    """
+    tel = T.classify_telemetry(telemetry)
+    W.write_split(tel, "outcome", T.ACCEPTED, T.state_columns(tag), f"{out}/aircraft_states",
+                  T.REJECT_REASONS, ["seq", "value", "reason"], f"{out}/telemetry_rejects")
+    rep = R.classify_reports(reports)
+    W.write_split(rep, "outcome", R.ACCEPTED, ["seq", *REPORT_COLUMNS], f"{out}/reports",
+                  R.REJECT_REASONS, ["seq", "value", "reason"], f"{out}/report_rejects")
+    decoded = spark.read.parquet(f"{out}/reports")
+    width = O.bucket_width(decoded.select("seq"), "seq")
+    W.write_table(Z.compact_versions(Z.zone_versions(decoded, width), width),
+                  f"{out}/zone_versions")
+    W.write_table(E.enrich_with_hazards(spark.read.parquet(f"{out}/aircraft_states"),
+                                        spark.read.parquet(f"{out}/zone_versions")),
+                  f"{out}/enriched_positions")
+    return f"{out}/enriched_positions"
+
+
+def _enrichment_tables(spark, root, name):
+    out = new_workspace(spark, name)
+    run_enrichment_job(spark, _telemetry(spark, root), _reports(spark, root), out)
+    return out
+
+
 def enrich_positions_batch(spark: SparkSession, root: str, tag: str = TAG) -> DataFrame:
     """Batch as-of enrichment of stored telemetry; writes enriched positions and rejects."""
-    out = new_workspace(spark, "enrich_positions_batch")
-    W.write_table(T.telemetry_rejects(_telemetry(spark, root)), f"{out}/telemetry_rejects")
-    W.write_table(R.report_rejects(_reports(spark, root)), f"{out}/report_rejects")
-    W.write_table(enriched_positions(spark, root, tag), f"{out}/enriched_positions")
+    out = _enrichment_tables(spark, root, "enrich_positions_batch")
     return spark.read.parquet(f"{out}/enriched_positions")
 
 
 def hazard_exposure_by_aircraft(spark: SparkSession, root: str) -> DataFrame:
     """Per aircraft: enriched positions, exposed positions and hazard entries."""
-    return E.exposure_by_aircraft(enriched_positions(spark, root))
+    out = _enrichment_tables(spark, root, "hazard_exposure_by_aircraft")
+    return E.exposure_by_aircraft(spark.read.parquet(f"{out}/enriched_positions"))
 
 
 def hazard_counts_by_intensity(spark: SparkSession, root: str) -> DataFrame:
     """Per intensity label: hazard entries and positions holding it."""
-    return E.hazard_counts(enriched_positions(spark, root))
+    out = _enrichment_tables(spark, root, "hazard_counts_by_intensity")
+    return E.hazard_counts(spark.read.parquet(f"{out}/enriched_positions"))
 
 
 def zone_hits(spark: SparkSession, root: str) -> DataFrame:
     """Per zone id: positions inside one of its current versions and distinct aircraft."""
-    m = E.hazard_matches(_states(spark, root), _versions(spark, root), carry=("icao24",))
+    out = _enrichment_tables(spark, root, "zone_hits")
+    m = E.hazard_matches(spark.read.parquet(f"{out}/aircraft_states"),
+                         spark.read.parquet(f"{out}/zone_versions"), carry=("icao24",))
     return E.zone_hits(m)
 
 

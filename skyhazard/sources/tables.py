@@ -18,9 +18,30 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text; decoding them is CPU-bound per row.
+JSON_TABLES = {"telemetry", "report_messages", "state_responses", "pirep_responses",
+               "advisory_responses"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan has fewer partitions.
+
+    A small file scans as one partition, which would decode all its JSON in
+    one task.  Large inputs already have more splits than cores and are
+    returned unchanged, with no shuffle.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` in folder ``root`` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    """Batch read of table ``name`` in folder ``root`` with its declared schema.
+
+    Tables of JSON text are spread over the cores when they scan as fewer
+    partitions (see ``spread``).
+    """
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    return spread(df) if name in JSON_TABLES else df
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
