@@ -1,12 +1,13 @@
 """Queries compared row by row with their DuckDB reference SQL over the test tables."""
 
+import json
 import math
 
 import duckdb
 import pytest
 
 from skyhazard.plans import ingest, messages
-from skyhazard.plans.reference_sql import reference_sql
+from skyhazard.plans.reference_sql import reference_sql, value_reference_sql
 from tests.conftest import data_dir
 
 QUERIES = {
@@ -24,6 +25,28 @@ QUERIES = {
     "flights_in_box": ingest.flights_in_box,
     "current_positions": ingest.current_positions,
     "flight_dedup": ingest.flight_dedup,
+    "aircraft_states": messages.aircraft_states,
+    "report_zones": messages.report_zones,
+    "current_zones": messages.current_zones,
+    "zones_as_of": messages.zones_as_of,
+    "compact_zone_versions": messages.compact_zone_versions,
+    "zone_hits": messages.zone_hits,
+    "hazard_counts_by_intensity": messages.hazard_counts_by_intensity,
+    "aircraft_in_current_zones": messages.aircraft_in_current_zones,
+    "report_dedup": ingest.report_dedup,
+    "fresh_reports": ingest.fresh_reports,
+    "normalize_state_vectors": ingest.normalize_state_vectors,
+    "ingest_flight_snapshots": ingest.ingest_flight_snapshots,
+    "state_vector_rejects": ingest.state_vector_rejects,
+    "publish_pilot_reports": ingest.publish_pilot_reports,
+    "pirep_rejects": ingest.pirep_rejects,
+    "advisory_rejects": ingest.advisory_rejects,
+    "advisory_response_shapes": ingest.advisory_response_shapes,
+    "advisory_rings": ingest.advisory_rings,
+}
+VALUE_QUERIES = {
+    "state_vectors": ingest.state_vectors,
+    "ingest_advisories": ingest.ingest_advisories,
 }
 TABLES = ["flights", "telemetry", "report_messages", "state_responses", "pirep_responses",
           "advisory_responses", "advisories"]
@@ -34,9 +57,35 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
+def _numbers(x):
+    if isinstance(x, bool) or x is None:
+        return x
+    if isinstance(x, (int, float)):
+        return round(float(x), 6) + 0.0
+    if isinstance(x, list):
+        return [_numbers(e) for e in x]
+    if isinstance(x, dict):
+        return {k: _numbers(e) for k, e in x.items()}
+    return x
+
+
+def _value(v):
+    """Like _norm, but JSON text is compared as a value with every number as a float."""
+    if isinstance(v, str):
+        try:
+            return json.dumps(_numbers(json.loads(v)), sort_keys=True)
+        except ValueError:
+            return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_value(x) for x in v)
+    return _norm(v)
+
+
 def _duck(root):
     con = duckdb.connect()
     for t in TABLES:
@@ -46,17 +95,27 @@ def _duck(root):
 
 def test_every_reference_has_a_query():
     assert set(reference_sql()) == set(QUERIES)
+    assert set(value_reference_sql()) == set(VALUE_QUERIES)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference(spark, name, scale):
-    root = data_dir(scale)
-    df = QUERIES[name](spark, root)
+def _compare(spark, fn, sql, root, norm):
+    df = fn(spark, root)
     cols = df.columns
-    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-    rel = _duck(root).execute(reference_sql()[name])
+    got = sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+    rel = _duck(root).execute(sql)
     names = [d[0] for d in rel.description]
     idx = [names.index(c) for c in cols]
-    exp = sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
+    exp = sorted((tuple(norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
     assert got == exp
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference(spark, name, scale):
+    _compare(spark, QUERIES[name], reference_sql()[name], data_dir(scale), _norm)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(VALUE_QUERIES))
+def test_query_matches_reference_by_value(spark, name, scale):
+    _compare(spark, VALUE_QUERIES[name], value_reference_sql()[name], data_dir(scale), _value)
