@@ -306,24 +306,24 @@ def _slot(i):
 
 # Every element of every distinct state response's states array, classified and typed.
 STATE_VECTORS = f"""
-resp AS (
+sv_resp AS (
   SELECT DISTINCT ON (seq) seq, fetched_at, payload FROM state_responses
 ),
-valid AS (
-  SELECT seq, fetched_at, payload FROM resp
+sv_valid AS (
+  SELECT seq, fetched_at, payload FROM sv_resp
   WHERE json_valid(payload) AND json_type(payload, '$.states') = 'ARRAY'
 ),
-idx AS (
+sv_idx AS (
   SELECT seq, fetched_at, payload,
          unnest(range(CAST(json_array_length(payload, '$.states') AS BIGINT))) AS vector_index
-  FROM valid
+  FROM sv_valid
 ),
-vec AS (
+sv_vec AS (
   SELECT seq AS response_seq, fetched_at, CAST(vector_index AS INTEGER) AS vector_index,
          json_extract(payload, '$.states[' || vector_index || ']') AS v
-  FROM idx
+  FROM sv_idx
 ),
-classified AS (
+sv_classified AS (
   SELECT response_seq, fetched_at, vector_index, v,
     CASE WHEN json_type(v) = 'ARRAY' THEN CAST(json_array_length(v) AS INTEGER) END AS slot_count,
     CASE WHEN json_type(v) <> 'ARRAY' THEN 'not_array'
@@ -331,9 +331,9 @@ classified AS (
          WHEN NOT ({" AND ".join(f"coalesce(json_type(v, {_slot(i)}), 'NULL') IN {_FITS[t]}"
                               for _, i, t in _SLOTS)}) THEN 'bad_type'
          ELSE 'accepted' END AS outcome
-  FROM vec
+  FROM sv_vec
 ),
-normalized AS (
+sv_normalized AS (
   SELECT response_seq, vector_index,
     {", ".join(
         (f"CASE WHEN json_extract_string(v, {_slot(i)}) IS NULL "
@@ -343,7 +343,7 @@ normalized AS (
         f"CAST(json_extract_string(v, {_slot(i)}) AS {_SQL_TYPE[t]}) AS {n}"
         for n, i, t in _SLOTS)},
     fetched_at AS ingestion_timestamp
-  FROM classified WHERE outcome = 'accepted'
+  FROM sv_classified WHERE outcome = 'accepted'
 )"""
 
 STATE_VECTORS_SQL = f"""WITH {STATE_VECTORS}
@@ -353,39 +353,39 @@ SELECT response_seq, fetched_at, vector_index, slot_count,
           WHEN json_type(v, '$[' || j || ']') = 'NULL' THEN NULL
           ELSE CAST(json_extract(v, '$[' || j || ']') AS VARCHAR) END
      FOR j IN range(CAST(json_array_length(v) AS BIGINT))] END AS slots
-FROM classified"""
+FROM sv_classified"""
 
-NORMALIZE_STATE_VECTORS_SQL = f"WITH {STATE_VECTORS}\nSELECT * FROM normalized"
+NORMALIZE_STATE_VECTORS_SQL = f"WITH {STATE_VECTORS}\nSELECT * FROM sv_normalized"
 
 INGEST_FLIGHT_SNAPSHOTS_SQL = f"""WITH {STATE_VECTORS}
-SELECT * FROM normalized
+SELECT * FROM sv_normalized
 WHERE latitude BETWEEN 24.40 AND 49.38 AND longitude BETWEEN -124.85 AND -66.89"""
 
 STATE_VECTOR_REJECTS_SQL = f"""WITH {STATE_VECTORS}
 SELECT response_seq, vector_index, slot_count, outcome AS reason
-FROM classified WHERE outcome <> 'accepted'"""
+FROM sv_classified WHERE outcome <> 'accepted'"""
 
 # Every item of every array pilot-report response, classified, with report fields.
 PIREP_ITEMS = """
-arr AS (
+pr_arr AS (
   SELECT seq, fetched_at, payload FROM pirep_responses
   WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'
 ),
-idx AS (
+pr_idx AS (
   SELECT seq, fetched_at, payload, unnest(range(CAST(json_array_length(payload) AS BIGINT))) AS item_index
-  FROM arr
+  FROM pr_arr
 ),
-items AS (
+pr_items AS (
   SELECT seq AS response_seq, fetched_at, CAST(item_index AS INTEGER) AS item_index,
          json_extract(payload, '$[' || item_index || ']') AS item
-  FROM idx
+  FROM pr_idx
 ),
-withp AS (
+pr_withp AS (
   SELECT *, CASE WHEN json_type(item, '$.properties') IS NOT NULL
                  THEN json_extract(item, '$.properties') ELSE item END AS p
-  FROM items
+  FROM pr_items
 ),
-classified AS (
+pr_classified AS (
   SELECT *,
     CASE WHEN json_type(item) <> 'OBJECT' THEN 'not_object'
          WHEN json_type(item, '$.properties') = 'NULL' THEN 'null_properties'
@@ -394,9 +394,9 @@ classified AS (
                         OR json_type(p, '$."turb-int"') IS NOT NULL)) THEN 'skipped'
          WHEN json_type(item, '$.geometry') = 'NULL' THEN 'null_geometry'
          ELSE 'accepted' END AS outcome
-  FROM withp
+  FROM pr_withp
 ),
-reports AS (
+pr_reports AS (
   SELECT response_seq, item_index,
     json_extract_string(p, '$.raw_text') AS raw_text,
     json_extract_string(p, '$.ac_type') AS aircraft_type,
@@ -413,15 +413,15 @@ reports AS (
     CASE WHEN json_type(p, '$.turb_type') IS NULL THEN 'Unknown'
          ELSE json_extract_string(p, '$.turb_type') END AS turbulence_type,
     fetched_at AS ingestion_timestamp
-  FROM classified WHERE outcome = 'accepted'
+  FROM pr_classified WHERE outcome = 'accepted'
 )"""
 
 PUBLISH_PILOT_REPORTS_SQL = f"""WITH {PIREP_ITEMS}
-SELECT * FROM reports
+SELECT * FROM pr_reports
 WHERE latitude BETWEEN 45.83 AND 47.80 AND longitude BETWEEN 5.99 AND 10.49"""
 
 PIREP_REJECTS_SQL = f"""WITH {PIREP_ITEMS}
-SELECT response_seq, item_index, outcome AS reason FROM classified
+SELECT response_seq, item_index, outcome AS reason FROM pr_classified
 WHERE outcome NOT IN ('accepted', 'skipped')
 UNION ALL
 SELECT seq, CAST(NULL AS INTEGER), 'object_response' FROM pirep_responses
@@ -433,33 +433,33 @@ _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 # Advisory responses: shape, items and classification of every item or feature.
 ADVISORY_ITEMS = f"""
-valid AS (
+ad_valid AS (
   SELECT seq, fetched_at, source, payload FROM advisory_responses WHERE json_valid(payload)
 ),
-arr_idx AS (
+ad_arr_idx AS (
   SELECT seq, fetched_at, source, payload,
          unnest(range(CAST(json_array_length(payload) AS BIGINT))) AS item_index
-  FROM valid WHERE json_type(payload) = 'ARRAY'
+  FROM ad_valid WHERE json_type(payload) = 'ARRAY'
 ),
-feat_idx AS (
+ad_feat_idx AS (
   SELECT seq, fetched_at, source, payload,
          unnest(range(CAST(json_array_length(payload, '$.features') AS BIGINT))) AS item_index
-  FROM valid
+  FROM ad_valid
   WHERE json_type(payload) = 'OBJECT' AND source = 'GAIRMET'
     AND json_type(payload, '$.features') = 'ARRAY'
 ),
-arr_items AS (
+ad_arr_items AS (
   SELECT seq AS response_seq, CAST(item_index AS INTEGER) AS item_index, source,
          fetched_at AS ingested_at, json_extract(payload, '$[' || item_index || ']') AS item
-  FROM arr_idx
+  FROM ad_arr_idx
 ),
-feat_items AS (
+ad_feat_items AS (
   SELECT seq AS response_seq, CAST(item_index AS INTEGER) AS item_index, source,
          fetched_at AS ingested_at,
          json_extract(payload, '$.features[' || item_index || ']') AS item
-  FROM feat_idx
+  FROM ad_feat_idx
 ),
-arr_tokens AS (
+ad_arr_tokens AS (
   SELECT *,
     CASE WHEN json_type(item, '$.points') = 'VARCHAR' THEN 'points'
          WHEN json_type(item, '$.latlonpairs') = 'VARCHAR' THEN 'latlonpairs' END AS outline,
@@ -467,9 +467,9 @@ arr_tokens AS (
       CASE WHEN json_type(item, '$.points') = 'VARCHAR' THEN json_extract_string(item, '$.points')
            ELSE json_extract_string(item, '$.latlonpairs') END, ''),
       E' \t\n\r'), '[ \t\n\r]+') AS toks
-  FROM arr_items WHERE json_type(item) = 'OBJECT'
+  FROM ad_arr_items WHERE json_type(item) = 'OBJECT'
 ),
-arr_rings AS (
+ad_arr_rings AS (
   SELECT *,
     CASE
       WHEN outline = 'points' AND len(toks) >= 3 AND list_bool_and(
@@ -483,9 +483,9 @@ arr_rings AS (
         THEN [[CAST(toks[2 * i + 1] AS DOUBLE), CAST(toks[2 * i + 2] AS DOUBLE)]
               FOR i IN range(CAST(len(toks) // 2 AS BIGINT))]
     END AS ring
-  FROM arr_tokens
+  FROM ad_arr_tokens
 ),
-accepted AS (
+ad_accepted AS (
   SELECT response_seq, item_index,
     CASE WHEN json_type(item, '$.hazard') IS NULL THEN 'UNKNOWN'
          ELSE json_extract_string(item, '$.hazard') END AS type,
@@ -493,7 +493,7 @@ accepted AS (
          ELSE CAST(to_json({{'type': 'Polygon', 'coordinates': [ring]}}) AS VARCHAR) END
       AS geometry,
     CAST(item AS VARCHAR) AS properties, source, ingested_at
-  FROM arr_rings
+  FROM ad_arr_rings
   UNION ALL
   SELECT response_seq, item_index,
     CASE WHEN json_type(item, '$.properties') IS NULL
@@ -502,22 +502,22 @@ accepted AS (
     coalesce(CAST(json_extract(item, '$.geometry') AS VARCHAR), 'null') AS geometry,
     coalesce(CAST(json_extract(item, '$.properties') AS VARCHAR), 'null') AS properties,
     source, ingested_at
-  FROM feat_items
+  FROM ad_feat_items
   WHERE json_type(item) = 'OBJECT' AND coalesce(json_type(item, '$.properties'), '') <> 'NULL'
 ),
-rejected AS (
-  SELECT response_seq, item_index, 'not_object' AS reason FROM arr_items
+ad_rejected AS (
+  SELECT response_seq, item_index, 'not_object' AS reason FROM ad_arr_items
   WHERE source = 'GAIRMET' AND json_type(item) <> 'OBJECT'
   UNION ALL
-  SELECT response_seq, item_index, 'not_object' FROM feat_items WHERE json_type(item) <> 'OBJECT'
+  SELECT response_seq, item_index, 'not_object' FROM ad_feat_items WHERE json_type(item) <> 'OBJECT'
   UNION ALL
-  SELECT response_seq, item_index, 'null_properties' FROM feat_items
+  SELECT response_seq, item_index, 'null_properties' FROM ad_feat_items
   WHERE json_type(item) = 'OBJECT' AND json_type(item, '$.properties') = 'NULL'
 )"""
 
-INGEST_ADVISORIES_SQL = f"WITH {ADVISORY_ITEMS}\nSELECT * FROM accepted"
+INGEST_ADVISORIES_SQL = f"WITH {ADVISORY_ITEMS}\nSELECT * FROM ad_accepted"
 
-ADVISORY_REJECTS_SQL = f"WITH {ADVISORY_ITEMS}\nSELECT * FROM rejected"
+ADVISORY_REJECTS_SQL = f"WITH {ADVISORY_ITEMS}\nSELECT * FROM ad_rejected"
 
 ADVISORY_RESPONSE_SHAPES_SQL = """WITH v AS (
   SELECT seq, json_type(payload) AS t,
@@ -571,6 +571,80 @@ SELECT seq, source, type,
 FROM ok"""
 
 
+INGEST_COUNTS_SQL = f"""WITH {STATE_VECTORS}, {PIREP_ITEMS}, {ADVISORY_ITEMS},
+states AS (
+  SELECT 'states' AS feed, r.seq, r.fetched_at,
+    CASE WHEN json_valid(r.payload) AND json_type(r.payload, '$.states') = 'ARRAY'
+         THEN json_array_length(r.payload, '$.states') ELSE 0 END AS items,
+    (SELECT count(*) FROM sv_classified c
+     WHERE c.response_seq = r.seq AND c.outcome = 'accepted') AS accepted,
+    (SELECT count(*) FROM sv_classified c
+     WHERE c.response_seq = r.seq AND c.outcome <> 'accepted') AS rejected
+  FROM sv_resp r
+),
+pireps AS (
+  SELECT 'pireps' AS feed, r.seq, r.fetched_at,
+    CASE WHEN json_valid(r.payload) AND json_type(r.payload) = 'ARRAY'
+         THEN json_array_length(r.payload) ELSE 0 END AS items,
+    (SELECT count(*) FROM pr_reports p WHERE p.response_seq = r.seq
+       AND p.latitude BETWEEN 45.83 AND 47.80 AND p.longitude BETWEEN 5.99 AND 10.49) AS accepted,
+    (SELECT count(*) FROM pr_classified c WHERE c.response_seq = r.seq
+       AND c.outcome NOT IN ('accepted', 'skipped'))
+    + CASE WHEN json_valid(r.payload) AND json_type(r.payload) = 'OBJECT'
+                AND json_keys(r.payload) <> [] THEN 1 ELSE 0 END AS rejected
+  FROM pirep_responses r
+),
+advisories AS (
+  SELECT r.source AS feed, r.seq, r.fetched_at,
+    CASE WHEN NOT json_valid(r.payload) THEN 0
+         WHEN json_type(r.payload) = 'ARRAY' THEN json_array_length(r.payload)
+         WHEN json_type(r.payload, '$.features') = 'ARRAY'
+           THEN json_array_length(r.payload, '$.features')
+         ELSE 0 END AS items,
+    (SELECT count(*) FROM ad_accepted a WHERE a.response_seq = r.seq) AS accepted,
+    (SELECT count(*) FROM ad_rejected a WHERE a.response_seq = r.seq) AS rejected
+  FROM advisory_responses r
+)
+SELECT feed, seq, fetched_at, CAST(items AS BIGINT) AS items, accepted, rejected FROM states
+UNION ALL SELECT feed, seq, fetched_at, CAST(items AS BIGINT), accepted, rejected FROM pireps
+UNION ALL SELECT feed, seq, fetched_at, CAST(items AS BIGINT), accepted, rejected FROM advisories"""
+
+ENRICH_FLIGHTS_ASOF_SQL = f"""WITH {REPORT_OUTCOMES},
+zr AS (
+  SELECT seq, coalesce(turbulence_type, 'None') || '_' || coalesce(time_observed, 'None')
+           AS zone_id,
+         turbulence_intensity AS hazard_type, latitude, longitude, ingestion_timestamp AS ts
+  FROM reports_decoded WHERE ingestion_timestamp IS NOT NULL
+),
+z AS (
+  SELECT *, lead(ts) OVER (PARTITION BY zone_id ORDER BY ts, seq) AS valid_to,
+         first_value(ts) OVER (PARTITION BY zone_id ORDER BY ts, seq) AS f_ts,
+         first_value(seq) OVER (PARTITION BY zone_id ORDER BY ts, seq) AS f_seq
+  FROM zr
+),
+hits AS (
+  SELECT f.seq, list(z.hazard_type ORDER BY z.f_ts, z.f_seq) AS hazards
+  FROM flights f JOIN z
+    ON f.longitude > z.longitude - 0.5 AND f.longitude < z.longitude + 0.5
+   AND f.latitude > z.latitude - 0.5 AND f.latitude < z.latitude + 0.5
+   AND z.ts < f.ingestion_timestamp
+   AND (z.valid_to IS NULL OR f.ingestion_timestamp <= z.valid_to)
+  WHERE f.latitude <> 0 AND f.longitude <> 0
+  GROUP BY f.seq
+)
+SELECT f.seq, f.icao24, coalesce(h.hazards, []) AS active_hazards
+FROM flights f LEFT JOIN hits h ON f.seq = h.seq"""
+
+ADVISORY_DEDUP_SQL = """WITH c AS (
+  SELECT *, CAST(json(geometry) AS VARCHAR) AS g, CAST(json(properties) AS VARCHAR) AS p
+  FROM advisories
+)
+SELECT min(seq) AS first_seq, source, type, arg_min(geometry, seq) AS geometry,
+       arg_min(properties, seq) AS properties, count(*) AS polls,
+       min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+FROM c GROUP BY source, type, g, p"""
+
+
 def value_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL whose JSON text and number spelling compare by value only."""
     return {
@@ -614,4 +688,7 @@ def reference_sql() -> dict[str, str]:
         "advisory_rejects": ADVISORY_REJECTS_SQL,
         "advisory_response_shapes": ADVISORY_RESPONSE_SHAPES_SQL,
         "advisory_rings": ADVISORY_RINGS_SQL,
+        "ingest_counts": INGEST_COUNTS_SQL,
+        "enrich_flights_asof": ENRICH_FLIGHTS_ASOF_SQL,
+        "advisory_dedup": ADVISORY_DEDUP_SQL,
     }
