@@ -90,6 +90,39 @@ def compact_versions(versions: DataFrame, width: float,
                     "hazard_type", "latitude", "longitude", "reports", order_key))
 
 
+def run_intervals(rows: DataFrame, width: float, order: tuple[str, ...] = ("valid_from",),
+                  order_key: str = "first_seq") -> DataFrame:
+    """Validity intervals of each zone's runs of identical versions, for joins.
+
+    ``rows`` holds one row per report: zone_id, hazard_type, latitude,
+    longitude, the ``order`` columns (the first named ``valid_from``) and
+    ``order_key``.  A run starts at a report whose content differs from the
+    previous report of the same id; it lasts until the next run starts, which
+    is exactly the interval the merged versions cover.  Two ordered passes:
+    one over all reports to find run starts, one over the (far fewer) starts
+    to find where each run ends.  Returns zone_id, hazard_type, latitude,
+    longitude, valid_from, valid_to and ``order_key``.
+    """
+    order = list(order)
+    props = F.struct("hazard_type", "latitude", "longitude")
+    v = O.previous_value(rows, ["zone_id"], order, props, "__prev", width)
+    same = (F.col("__prev").isNotNull()
+            & F.col("__prev.hazard_type").eqNullSafe(F.col("hazard_type"))
+            & F.col("__prev.latitude").eqNullSafe(F.col("latitude"))
+            & F.col("__prev.longitude").eqNullSafe(F.col("longitude")))
+    starts = v.filter(~same).drop("__prev")
+    starts = O.next_value(starts, ["zone_id"], order, "valid_from", "valid_to", width)
+    return starts.select("zone_id", "hazard_type", "latitude", "longitude", "valid_from",
+                         "valid_to", order_key)
+
+
+def zone_intervals(reports: DataFrame, width: float) -> DataFrame:
+    """Compacted zone validity intervals by arrival seq, ready for the as-of join."""
+    z = _zone_rows(reports).withColumn("valid_from", F.col("seq"))
+    firsts = z.groupBy("zone_id").agg(F.min("seq").alias("first_seq"))
+    return run_intervals(z.join(firsts, "zone_id").drop("seq"), width)
+
+
 def compact_zone_versions(reports: DataFrame) -> DataFrame:
     """Zone versions of decoded reports with re-sent identical versions merged."""
     width = O.bucket_width(reports.select("seq"), "seq")

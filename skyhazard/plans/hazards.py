@@ -28,11 +28,9 @@ def zone_versions_by_time(reports: DataFrame, width: float) -> DataFrame:
     z = r.select("seq", Z.zone_id(F.col("turbulence_type"), F.col("time_observed")).alias("zone_id"),
                  F.col("turbulence_intensity").alias("hazard_type"), "latitude", "longitude",
                  F.col("ingestion_timestamp").alias("valid_from"))
-    order = ["valid_from", "seq"]
-    z = O.next_value(z, ["zone_id"], order, "valid_from", "valid_to", width)
     firsts = z.groupBy("zone_id").agg(F.min(F.struct("valid_from", "seq")).alias("first_report"))
-    v = z.join(firsts, "zone_id")
-    return Z.compact_versions(v, width, order=tuple(order), order_key="first_report")
+    return Z.run_intervals(z.join(firsts, "zone_id"), width, order=("valid_from", "seq"),
+                           order_key="first_report")
 
 
 def enrich_flights(flights: DataFrame, reports: DataFrame, width: float) -> DataFrame:

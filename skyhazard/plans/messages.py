@@ -149,8 +149,7 @@ STATE_COLUMNS = ["seq", "icao24", "lat", "lon", "alt", "velocity", "last_contact
 
 
 def _versions(spark, root):
-    w = _width(spark, root, "report_messages")
-    return Z.compact_versions(Z.zone_versions(_decoded_reports(spark, root), w), w)
+    return Z.zone_intervals(_decoded_reports(spark, root), _width(spark, root, "report_messages"))
 
 
 def enriched_positions(spark: SparkSession, root: str, tag: str = TAG) -> DataFrame:
@@ -183,8 +182,7 @@ def run_enrichment_job(spark: SparkSession, telemetry: DataFrame, reports: DataF
                   R.REJECT_REASONS, ["seq", "value", "reason"], f"{out}/report_rejects")
     decoded = spark.read.parquet(f"{out}/reports")
     width = O.bucket_width(decoded.select("seq"), "seq")
-    W.write_table(Z.compact_versions(Z.zone_versions(decoded, width), width),
-                  f"{out}/zone_versions")
+    W.write_table(Z.zone_intervals(decoded, width), f"{out}/zone_versions")
     W.write_table(E.enrich_with_hazards(spark.read.parquet(f"{out}/aircraft_states"),
                                         spark.read.parquet(f"{out}/zone_versions")),
                   f"{out}/enriched_positions")

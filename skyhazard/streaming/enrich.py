@@ -54,12 +54,11 @@ def batch_versions(previous: DataFrame, reports: DataFrame) -> DataFrame:
                             F.col("last_seq").alias("seq"), F.col("first_seq").alias("__first"))
             .unionByName(Z._zone_rows(reports).withColumn("__first", F.col("seq"))))
     width = O.bucket_width(rows.select("seq"), "seq")
-    rows = O.next_value(rows, ["zone_id"], ["seq"], "seq", "valid_to", width)
     firsts = rows.groupBy("zone_id").agg(F.min("__first").alias("first_seq"))
-    versions = (rows.join(firsts, "zone_id")
-                .select(F.col("seq").alias("valid_from"), "zone_id", "hazard_type", "latitude",
-                        "longitude", "valid_to", "first_seq"))
-    return Z.compact_versions(versions, width)
+    z = (rows.join(firsts, "zone_id")
+         .select("zone_id", "hazard_type", "latitude", "longitude",
+                 F.col("seq").alias("valid_from"), "first_seq"))
+    return Z.run_intervals(z, width)
 
 
 def update_exposure(previous: DataFrame, enriched: DataFrame) -> DataFrame:
