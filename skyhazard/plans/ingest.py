@@ -46,12 +46,15 @@ def state_vector_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/state_vector_rejects")
 
 
-def ingest_flights(responses: DataFrame, out: str, mode: str = "append", part: str = "") -> None:
+def ingest_flights(responses: DataFrame, out: str, mode: str = "append", part: str = "",
+                   database: dict | None = None) -> None:
     """Flight ingestion: typed rows inside the US box appended to ``out/flights``.
 
     Rejected vectors go to ``out/state_vector_rejects`` and accepted rows per
     response to ``out/ingest_counts``.  Nothing is de-duplicated on write.
     ``part`` names a sub-folder (such as one micro-batch) to write into.
+    With ``database`` (keyword arguments of ``write_jdbc``: url, table,
+    properties ...) the accepted rows are also appended to that table.
     """
     c = FL.classified_vectors(responses)
     c = c.withColumn("outcome", F.when(
@@ -61,9 +64,11 @@ def ingest_flights(responses: DataFrame, out: str, mode: str = "append", part: s
     W.write_split(c, "outcome", FL.ACCEPTED, FL.NORMALIZED_COLUMNS, f"{out}/flights{part}",
                   FL.REJECT_REASONS, FL.REJECT_COLUMNS, f"{out}/state_vector_rejects{part}",
                   mode=mode)
-    counts = (c.sparkSession.read.parquet(f"{out}/flights{part}")
-              .groupBy("response_seq").agg(F.count(F.lit(1)).alias("accepted")))
+    accepted = c.sparkSession.read.parquet(f"{out}/flights{part}")
+    counts = accepted.groupBy("response_seq").agg(F.count(F.lit(1)).alias("accepted"))
     W.write_table(counts, f"{out}/ingest_counts{part}", mode="overwrite")
+    if database:
+        W.write_jdbc(accepted, **database)
 
 
 def ingest_flight_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -171,11 +176,13 @@ def advisory_response_shapes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_advisory_responses(responses: DataFrame, out: str, mode: str = "append",
-                              part: str = "") -> None:
+                              part: str = "", database: dict | None = None) -> None:
     """Advisory ingestion: ISIGMET rows to ``out/isigmet``, G-AIRMET rows to ``out/gairmet``.
 
     Rejected items go to ``out/advisory_rejects``.  Every poll appends its
-    whole result again.
+    whole result again.  With ``database`` (url, properties ... of
+    ``write_jdbc``) both tables are also appended to the database tables
+    ``isigmet`` and ``gairmet``, created if absent.
     """
     c = A.classified_items(responses)
     c = c.persist()
@@ -188,6 +195,10 @@ def ingest_advisory_responses(responses: DataFrame, out: str, mode: str = "appen
                       f"{out}/advisory_rejects{part}", mode=mode)
     finally:
         c.unpersist()
+    if database:
+        spark = responses.sparkSession
+        for table in ("isigmet", "gairmet"):
+            W.write_jdbc(spark.read.parquet(f"{out}/{table}{part}"), table=table, **database)
 
 
 def ingest_advisories(spark: SparkSession, root: str) -> DataFrame:

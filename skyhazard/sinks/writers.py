@@ -50,6 +50,28 @@ def write_accepted_and_rejects(classified: DataFrame, out: str, name: str, accep
                 ["seq", "value", "reason"], f"{out}/{name}_rejects")
 
 
+def write_jdbc(df: DataFrame, url: str, table: str, *, mode: str = "append",
+               properties: dict | None = None, column_types: str | None = None,
+               batch_size: int = 10000, partitions: int | None = None) -> None:
+    """Append ``df`` to a database table through Spark's JDBC writer.
+
+    The table is created on first write if absent (``column_types`` sets
+    column DDL, for example JSONB for advisory geometry with the
+    PostgreSQL driver's ``stringtype=unspecified``).  Rows go out in
+    batches of ``batch_size`` per partition; ``partitions`` caps the number
+    of concurrent connections.  Nothing is de-duplicated.
+    """
+    if partitions is not None:
+        df = df.coalesce(partitions)
+    w = (df.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table)
+         .option("batchsize", batch_size))
+    if column_types:
+        w = w.option("createTableColumnTypes", column_types)
+    for k, v in (properties or {}).items():
+        w = w.option(k, v)
+    w.save()
+
+
 def json_messages(df: DataFrame, key: str | None = "seq") -> DataFrame:
     """Rows as ``(key, value)`` JSON messages with every field, nulls written as null."""
     fields = [c for c in df.columns if c != key]
