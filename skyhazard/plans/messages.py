@@ -79,6 +79,26 @@ def message_quality_counts(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
+# --- staging --------------------------------------------------------------------------
+#
+# Queries that make several ordered passes over decoded messages decode them
+# once into a table below their run folder (with the rejects beside it) and
+# run the passes from that table, instead of re-parsing the JSON per branch.
+
+def stage_flights(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Decoded telemetry flight rows written to ``out/flights``; rejects beside them."""
+    W.write_accepted_and_rejects(T.classify_telemetry(_telemetry(spark, root)), out, "flights",
+                                 T.ACCEPTED, T.REJECT_REASONS, ["seq", *FLIGHT_COLUMNS])
+    return spark.read.parquet(f"{out}/flights")
+
+
+def stage_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Decoded reports written to ``out/reports``; rejects beside them."""
+    W.write_accepted_and_rejects(R.classify_reports(_reports(spark, root)), out, "reports",
+                                 R.ACCEPTED, R.REJECT_REASONS, ["seq", *REPORT_COLUMNS])
+    return spark.read.parquet(f"{out}/reports")
+
+
 # --- aircraft state -------------------------------------------------------------
 
 def _states(spark, root, tag=TAG):
@@ -97,14 +117,15 @@ def latest_aircraft_state(spark: SparkSession, root: str) -> DataFrame:
 
 def previous_contact(spark: SparkSession, root: str) -> DataFrame:
     """Each accepted message with the same aircraft's previous last_contact (0 if none)."""
-    s = _states(spark, root).select("seq", "icao24", "last_contact")
-    return K.previous_contact(s, _width(spark, root, "telemetry"))
+    flights = stage_flights(spark, root, new_workspace(spark, "previous_contact"))
+    s = T.aircraft_states(flights).select("seq", "icao24", "last_contact")
+    return K.previous_contact(s, O.bucket_width(flights.select("seq"), "seq"))
 
 
 def out_of_order_positions(spark: SparkSession, root: str) -> DataFrame:
     """Messages that arrived after a newer position of the same aircraft."""
-    flights = T.decode_telemetry(_telemetry(spark, root))
-    return K.out_of_order_positions(flights, _width(spark, root, "telemetry"))
+    flights = stage_flights(spark, root, new_workspace(spark, "out_of_order_positions"))
+    return K.out_of_order_positions(flights, O.bucket_width(flights.select("seq"), "seq"))
 
 
 # --- zones ------------------------------------------------------------------------
@@ -120,13 +141,17 @@ def report_zones(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every zone version with the arrival interval during which it was current."""
-    return Z.zone_versions(_decoded_reports(spark, root), _width(spark, root, "report_messages"))
+    reports = stage_reports(spark, root, new_workspace(spark, "zone_versions"))
+    return Z.zone_versions(reports, O.bucket_width(reports.select("seq"), "seq"))
 
 
 def compact_zone_versions(spark: SparkSession, root: str) -> DataFrame:
     """Zone versions with consecutive identical re-sent versions merged."""
-    w = _width(spark, root, "report_messages")
-    return Z.compact_versions(Z.zone_versions(_decoded_reports(spark, root), w), w)
+    out = new_workspace(spark, "compact_zone_versions")
+    reports = stage_reports(spark, root, out)
+    w = O.bucket_width(reports.select("seq"), "seq")
+    W.write_table(Z.zone_versions(reports, w), f"{out}/zone_versions")
+    return Z.compact_versions(spark.read.parquet(f"{out}/zone_versions"), w)
 
 
 def current_zones(spark: SparkSession, root: str) -> DataFrame:
