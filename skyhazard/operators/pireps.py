@@ -62,8 +62,16 @@ def response_rejects(responses: DataFrame) -> DataFrame:
                     F.lit("object_response").alias("reason"))
 
 
-def classify_items(items: DataFrame) -> DataFrame:
-    """Add ``outcome`` (accepted, skipped or a reject reason) and the report fields."""
+def classify_items(items: DataFrame, lenient_keys: bool = False,
+                   default_position: float | None = 0.0) -> DataFrame:
+    """Add ``outcome`` (accepted, skipped or a reject reason) and the report fields.
+
+    By default the turbulence test looks for ``turb``/``turb-int`` while the
+    intensity is read from ``turb_int``, and a report without coordinates
+    lands at (0, 0).  ``lenient_keys`` also accepts ``turb_int`` for the test
+    and ``turb-int`` for the intensity; ``default_position=None`` leaves the
+    position null instead of 0.
+    """
     it = F.col("item")
     props = J.field(it, "properties")
     p = F.when(props.isNotNull(), props).otherwise(it)
@@ -72,6 +80,8 @@ def classify_items(items: DataFrame) -> DataFrame:
     is_object = F.col("__t").startswith("OBJECT")
     null_props = props.isNotNull() & F.is_variant_null(props)
     turb = J.has_key(pp, "turb") | J.has_key(pp, "turb-int")
+    if lenient_keys:
+        turb = turb | J.has_key(pp, "turb_int")
     geometry = J.field(it, "geometry")
     null_geometry = geometry.isNotNull() & F.is_variant_null(geometry)
     outcome = (F.when(~is_object, "not_object")
@@ -84,10 +94,16 @@ def classify_items(items: DataFrame) -> DataFrame:
 
     def coord(i):
         value = F.try_variant_get(it, f"$.geometry.coordinates[{i}]", "double")
-        return F.when(geometry.isNull() | ~has_coords, F.lit(0.0)).otherwise(value)
+        return F.when(geometry.isNull() | ~has_coords,
+                      F.lit(default_position).cast("double")).otherwise(value)
 
-    def defaulted(key):
-        return F.when(J.field(pp, key).isNull(), F.lit("Unknown")).otherwise(J.get(pp, key, "string"))
+    def defaulted(key, alias=None):
+        f = J.field(pp, key)
+        v = J.get(pp, key, "string")
+        if alias is not None:
+            f = F.coalesce(f, J.field(pp, alias))
+            v = F.when(J.field(pp, key).isNotNull(), v).otherwise(J.get(pp, alias, "string"))
+        return F.when(f.isNull(), F.lit("Unknown")).otherwise(v)
 
     d = with_settled_column(d, "outcome", outcome)
     return d.select(
@@ -97,7 +113,7 @@ def classify_items(items: DataFrame) -> DataFrame:
         J.get(pp, "obs_time", "string").alias("time_observed"),
         coord(1).alias("latitude"), coord(0).alias("longitude"),
         J.get(pp, "alt_ft_msl", "double").alias("altitude_ft_msl"),
-        defaulted("turb_int").alias("turbulence_intensity"),
+        defaulted("turb_int", "turb-int" if lenient_keys else None).alias("turbulence_intensity"),
         defaulted("turb_type").alias("turbulence_type"),
         F.col("fetched_at").alias("ingestion_timestamp")).drop("__t", "__p")
 
@@ -110,9 +126,11 @@ def report_box_filter(reports: DataFrame, min_lat: float = REPORT_BOX["min_lat"]
                                  min_lat, max_lat, min_lon, max_lon))
 
 
-def pilot_reports(responses: DataFrame, **box) -> DataFrame:
+def pilot_reports(responses: DataFrame, lenient_keys: bool = False,
+                  default_position: float | None = 0.0, **box) -> DataFrame:
     """Turbulence report rows ready to publish, inside the report box."""
-    c = classify_items(explode_items(responses)).filter(F.col("outcome") == ACCEPTED)
+    c = (classify_items(explode_items(responses), lenient_keys, default_position)
+         .filter(F.col("outcome") == ACCEPTED))
     return report_box_filter(c, **box).select(*REPORT_OUTPUT)
 
 

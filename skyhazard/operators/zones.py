@@ -19,10 +19,14 @@ from skyhazard.functions import geometry as G
 from skyhazard.functions import ordered as O
 
 
-def zone_id(turbulence_type: Column, time_observed: Column) -> Column:
-    """``<type>_<time>`` with an absent or null part printed as ``None``."""
-    return F.concat(F.coalesce(turbulence_type, F.lit("None")), F.lit("_"),
-                    F.coalesce(time_observed, F.lit("None")))
+def zone_id(turbulence_type: Column, time_observed: Column, *extra: Column) -> Column:
+    """``<type>_<time>`` with an absent or null part printed as ``None``.
+
+    ``extra`` columns widen the key (for example the report's position, so
+    that distant reports with the same type and time stay separate zones).
+    """
+    parts = [turbulence_type, time_observed, *extra]
+    return F.concat_ws("_", *[F.coalesce(p.cast("string"), F.lit("None")) for p in parts])
 
 
 def report_zones(reports: DataFrame) -> DataFrame:

@@ -20,3 +20,19 @@ def test_box_filter_reaches_the_scan(spark):
     plan = _plan(ingest.flights_in_box(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude), " \
            "GreaterThanOrEqual(latitude,24.4)" in plan
+
+
+def test_ordered_scans_split_hot_keys(spark):
+    import re
+    plan = _plan(messages.previous_contact(spark, data_dir("sf0.001")))
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    assert specs
+    # Every window over the rows is partitioned by (icao24, bucket); only the
+    # small per-bucket summary is windowed by icao24 alone, ordered by bucket.
+    for spec in specs:
+        assert "__bucket" in spec.split("specifiedwindowframe")[0]
+
+
+def test_latest_state_aggregates_before_the_shuffle(spark):
+    plan = _plan(messages.latest_aircraft_state(spark, data_dir("sf0.001")))
+    assert "partial_max_by" in plan

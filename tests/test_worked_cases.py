@@ -255,3 +255,23 @@ def test_skew_helpers_equal_plain_windows(spark):
         a = O.max_before(a, ["key"], ["seq"], "v", "m", width)
         got = {r.seq: (r.p, r.n, r.m) for r in a.collect()}
         assert got == exp
+
+
+def test_opt_in_report_rules(spark):
+    # Made-up items: only turb_int, and only turb-int without coordinates.
+    items = [{"turb_int": "SEV", "geometry": {"coordinates": [8, 47]}}, {"turb-int": "MOD"}]
+    resp = spark.createDataFrame([(1, 9.0, json.dumps(items))],
+                                 "seq bigint, fetched_at double, payload string")
+    strict = {r.item_index: r for r in P.classify_items(P.explode_items(resp)).collect()}
+    assert strict[0].outcome == "skipped" and strict[1].turbulence_intensity == "Unknown"
+    lenient = {r.item_index: r for r in P.classify_items(
+        P.explode_items(resp), lenient_keys=True, default_position=None).collect()}
+    assert lenient[0].outcome == "accepted" and lenient[0].turbulence_intensity == "SEV"
+    assert lenient[1].turbulence_intensity == "MOD" and lenient[1].latitude is None
+
+
+def test_zone_id_can_be_widened(spark):
+    df = spark.createDataFrame([("CAT", None, 1.5)], "t string, o string, lat double")
+    row = df.select(Z.zone_id(F.col("t"), F.col("o")).alias("a"),
+                    Z.zone_id(F.col("t"), F.col("o"), F.col("lat")).alias("b")).first()
+    assert (row.a, row.b) == ("CAT_None", "CAT_None_1.5")
