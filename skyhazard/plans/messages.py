@@ -199,6 +199,16 @@ def run_enrichment_job(spark: SparkSession, telemetry: DataFrame, reports: DataF
     and a lost executor only recomputes from the last written table.
     Returns the path of the enriched table.
     """
+    stage_enrichment_inputs(spark, telemetry, reports, out, tag)
+    W.write_table(E.enrich_with_hazards(spark.read.parquet(f"{out}/aircraft_states"),
+                                        spark.read.parquet(f"{out}/zone_versions")),
+                  f"{out}/enriched_positions")
+    return f"{out}/enriched_positions"
+
+
+def stage_enrichment_inputs(spark: SparkSession, telemetry: DataFrame, reports: DataFrame,
+                            out: str, tag: str = TAG) -> None:
+    """Steps 1 and 2 of the enrichment job: ``aircraft_states`` and ``zone_versions`` tables."""
     tel = T.classify_telemetry(telemetry)
     W.write_split(tel, "outcome", T.ACCEPTED, T.state_columns(tag), f"{out}/aircraft_states",
                   T.REJECT_REASONS, ["seq", "value", "reason"], f"{out}/telemetry_rejects")
@@ -208,10 +218,6 @@ def run_enrichment_job(spark: SparkSession, telemetry: DataFrame, reports: DataF
     decoded = spark.read.parquet(f"{out}/reports")
     width = O.bucket_width(decoded.select("seq"), "seq")
     W.write_table(Z.zone_intervals(decoded, width), f"{out}/zone_versions")
-    W.write_table(E.enrich_with_hazards(spark.read.parquet(f"{out}/aircraft_states"),
-                                        spark.read.parquet(f"{out}/zone_versions")),
-                  f"{out}/enriched_positions")
-    return f"{out}/enriched_positions"
 
 
 def _enrichment_tables(spark, root, name):
@@ -240,7 +246,8 @@ def hazard_counts_by_intensity(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_hits(spark: SparkSession, root: str) -> DataFrame:
     """Per zone id: positions inside one of its current versions and distinct aircraft."""
-    out = _enrichment_tables(spark, root, "zone_hits")
+    out = new_workspace(spark, "zone_hits")
+    stage_enrichment_inputs(spark, _telemetry(spark, root), _reports(spark, root), out)
     m = E.hazard_matches(spark.read.parquet(f"{out}/aircraft_states"),
                          spark.read.parquet(f"{out}/zone_versions"), carry=("icao24",))
     return E.zone_hits(m)

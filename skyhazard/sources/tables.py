@@ -48,8 +48,9 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in folder ``root``.
 
-    Picks up ``<name>.parquet`` and any part files named ``<name>*.parquet``
-    (or a folder of that name), so new files landing later are new input.
+    Picks up the files in ``root`` named ``<name>*.parquet`` (such as
+    ``<name>.parquet`` or ``<name>-0001.parquet``); files landing later are
+    new input for the next micro-batch.
     """
     r = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:

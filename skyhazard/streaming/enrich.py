@@ -71,8 +71,12 @@ def update_exposure(previous: DataFrame, enriched: DataFrame) -> DataFrame:
 
 def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG):
     """The ``foreachBatch`` function of the enrichment stream writing below ``out``."""
+    keep = {}
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        for name in ['zones', 'counts']:
+            keep.setdefault(name, V.Retention(spark, f"{out}/{name}"))
         b = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             tel = T.classify_telemetry(b.filter(F.col("topic") == "telemetry").select("seq", "value"))
@@ -92,10 +96,12 @@ def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG):
             W.write_table(E.enrich_with_hazards(states, batch_versions(prev, reports)), enriched_dir)
             W.write_table(update_zone_state(prev, reports), f"{out}/zones/v={batch_id}/zones")
             V.commit(spark, f"{out}/zones", batch_id)
+            keep["zones"].committed(batch_id)
             prev_counts = C.previous_snapshot(spark, f"{out}/counts", "counts", batch_id, EXPOSURE)
             W.write_table(update_exposure(prev_counts, spark.read.parquet(enriched_dir)),
                           f"{out}/counts/v={batch_id}/counts")
             V.commit(spark, f"{out}/counts", batch_id)
+            keep["counts"].committed(batch_id)
             reports.unpersist()
         finally:
             b.unpersist()

@@ -48,8 +48,12 @@ def merge_latest(previous: DataFrame, states: DataFrame) -> DataFrame:
 
 def tracking_batch(out: str, tag: str = T.DEFAULT_TAG):
     """The ``foreachBatch`` function of the tracking stream writing below ``out``."""
+    keep = {}
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        for name in ['latest']:
+            keep.setdefault(name, V.Retention(spark, f"{out}/{name}"))
         tel = T.classify_telemetry(batch.select("seq", "value")).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
@@ -64,6 +68,7 @@ def tracking_batch(out: str, tag: str = T.DEFAULT_TAG):
             W.write_table(merge_latest(prev, spark.read.parquet(states_dir)),
                           f"{out}/latest/v={batch_id}/latest")
             V.commit(spark, f"{out}/latest", batch_id)
+            keep["latest"].committed(batch_id)
         finally:
             tel.unpersist()
     return process

@@ -22,8 +22,12 @@ from skyhazard.streaming.enrich import ZONE_STATE, update_zone_state
 
 def zones_batch(out: str):
     """The ``foreachBatch`` function of the zone stream writing below ``out``."""
+    keep = {}
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        for name in ['zones']:
+            keep.setdefault(name, V.Retention(spark, f"{out}/{name}"))
         rep = R.classify_reports(batch.select("seq", "value")).persist()
         try:
             W.write_table(rep.filter(F.col("outcome").isin(*R.REJECT_REASONS))
@@ -33,6 +37,7 @@ def zones_batch(out: str):
             prev = C.previous_snapshot(spark, f"{out}/zones", "zones", batch_id, ZONE_STATE)
             W.write_table(update_zone_state(prev, reports), f"{out}/zones/v={batch_id}/zones")
             V.commit(spark, f"{out}/zones", batch_id)
+            keep["zones"].committed(batch_id)
         finally:
             rep.unpersist()
     return process
