@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyhazard.functions import ordered as O
 from skyhazard.operators import spatial as S
 
 
@@ -102,3 +103,32 @@ def zone_hits(matches: DataFrame, key: str = "seq") -> DataFrame:
     return (matches.groupBy("zone_id")
             .agg(F.count_distinct(key).alias("positions"),
                  F.count_distinct("icao24").alias("aircraft")))
+
+
+def hazard_encounters(enriched: DataFrame, width: float) -> DataFrame:
+    """Encounters: per aircraft, maximal runs of consecutive positions inside a zone.
+
+    Positions are ordered by seq per icao24; a run is a maximal sequence of
+    consecutive positions with a non-empty ``active_hazards``.  One row per
+    run: icao24, first_seq, last_seq, positions, entries (hazard entries,
+    nulls included) and hazards (distinct non-null labels, sorted).  Runs
+    are found with the skew-safe ordered scans; labels are gathered per run
+    with ``collect_set``, bounded by the number of distinct labels.
+    """
+    e = enriched.select("seq", "icao24", "active_hazards",
+                        (F.size("active_hazards") > 0).alias("__ex"))
+    e = O.previous_value(e, ["icao24"], ["seq"], "__ex", "__prev_ex", width, default=False)
+    e = e.withColumn("__start", F.when(F.col("__ex") & ~F.col("__prev_ex"), F.col("seq")))
+    e = O.max_before(e, ["icao24"], ["seq"], "__start", "__start_before", width)
+    runs = (e.filter("__ex")
+            .withColumn("__run", F.coalesce("__start", "__start_before"))
+            .select("icao24", "__run", "seq", "active_hazards"))
+    counts = (runs.groupBy("icao24", "__run")
+              .agg(F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("positions"),
+                   F.sum(F.size("active_hazards")).cast("long").alias("entries")))
+    labels = (runs.select("icao24", "__run", F.explode("active_hazards").alias("h"))
+              .groupBy("icao24", "__run").agg(F.array_sort(F.collect_set("h")).alias("hazards")))
+    return (counts.join(labels, ["icao24", "__run"], "left")
+            .select("icao24", F.col("__run").alias("first_seq"), "last_seq", "positions",
+                    "entries",
+                    F.coalesce("hazards", F.array().cast("array<string>")).alias("hazards")))

@@ -244,6 +244,13 @@ def hazard_counts_by_intensity(spark: SparkSession, root: str) -> DataFrame:
     return E.hazard_counts(spark.read.parquet(f"{out}/enriched_positions"))
 
 
+def hazard_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Per aircraft, runs of consecutive positions inside turbulence zones."""
+    out = _enrichment_tables(spark, root, "hazard_encounters")
+    enriched = spark.read.parquet(f"{out}/enriched_positions")
+    return E.hazard_encounters(enriched, O.bucket_width(enriched.select("seq"), "seq"))
+
+
 def zone_hits(spark: SparkSession, root: str) -> DataFrame:
     """Per zone id: positions inside one of its current versions and distinct aircraft."""
     out = new_workspace(spark, "zone_hits")

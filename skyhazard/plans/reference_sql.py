@@ -172,6 +172,23 @@ SELECT icao24, count(*) AS positions, count(*) FILTER (WHERE len(active_hazards)
        sum(len(active_hazards)) AS entries
 FROM enriched GROUP BY icao24"""
 
+HAZARD_ENCOUNTERS_SQL = f"""WITH {ENRICHED_POSITIONS},
+f AS (
+  SELECT seq, icao24, active_hazards, len(active_hazards) > 0 AS ex,
+         coalesce(lag(len(active_hazards) > 0) OVER (PARTITION BY icao24 ORDER BY seq), false)
+           AS pex
+  FROM enriched
+),
+g AS (
+  SELECT *, sum(CASE WHEN ex AND NOT pex THEN 1 ELSE 0 END)
+              OVER (PARTITION BY icao24 ORDER BY seq) AS grp
+  FROM f
+)
+SELECT icao24, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS positions,
+       sum(len(active_hazards)) AS entries,
+       list_sort(list_distinct(flatten(list(active_hazards)))) AS hazards
+FROM g WHERE ex GROUP BY icao24, grp"""
+
 FLIGHTS_IN_BOX_SQL = """SELECT * FROM flights
 WHERE latitude BETWEEN 24.40 AND 49.38 AND longitude BETWEEN -124.85 AND -66.89"""
 
@@ -667,6 +684,7 @@ def reference_sql() -> dict[str, str]:
         "zone_versions": ZONE_VERSIONS_SQL,
         "enrich_positions_batch": ENRICH_POSITIONS_BATCH_SQL,
         "hazard_exposure_by_aircraft": HAZARD_EXPOSURE_BY_AIRCRAFT_SQL,
+        "hazard_encounters": HAZARD_ENCOUNTERS_SQL,
         "flights_in_box": FLIGHTS_IN_BOX_SQL,
         "current_positions": CURRENT_POSITIONS_SQL,
         "flight_dedup": FLIGHT_DEDUP_SQL,

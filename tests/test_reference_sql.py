@@ -22,6 +22,7 @@ QUERIES = {
     "zone_versions": messages.zone_versions,
     "enrich_positions_batch": messages.enrich_positions_batch,
     "hazard_exposure_by_aircraft": messages.hazard_exposure_by_aircraft,
+    "hazard_encounters": messages.hazard_encounters,
     "flights_in_box": ingest.flights_in_box,
     "current_positions": ingest.current_positions,
     "flight_dedup": ingest.flight_dedup,
