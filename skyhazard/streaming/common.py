@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhazard.sinks import versions as V
+from skyhazard.sources.tables import spread
 
 
 def batch_dir(base: str, batch_id: int) -> str:
@@ -22,7 +23,11 @@ def start(stream: DataFrame, process, checkpoint: str, name: str,
     scheduled catch-up run works; otherwise the query runs continuously
     with the given processing-time trigger.
     """
-    w = (stream.writeStream.queryName(name).foreachBatch(process)
+    def spread_batch(batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch of one landed file is one partition; spread it over the cores.
+        process(spread(batch), batch_id)
+
+    w = (stream.writeStream.queryName(name).foreachBatch(spread_batch)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(
         processingTime=processing_time or "10 seconds")

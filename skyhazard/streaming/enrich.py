@@ -81,30 +81,29 @@ def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG):
         try:
             tel = T.classify_telemetry(b.filter(F.col("topic") == "telemetry").select("seq", "value"))
             rep = R.classify_reports(b.filter(F.col("topic") == "reports").select("seq", "value"))
-            W.write_table(tel.filter(F.col("outcome").isin(*T.REJECT_REASONS))
-                          .select("seq", "value", F.col("outcome").alias("reason")),
+            states_dir = C.batch_dir(f"{out}/aircraft_states", batch_id)
+            reports_dir = C.batch_dir(f"{out}/reports", batch_id)
+            W.write_split(tel, "outcome", T.ACCEPTED, T.state_columns(tag), states_dir,
+                          T.REJECT_REASONS, ["seq", "value", "reason"],
                           C.batch_dir(f"{out}/telemetry_rejects", batch_id))
-            W.write_table(rep.filter(F.col("outcome").isin(*R.REJECT_REASONS))
-                          .select("seq", "value", F.col("outcome").alias("reason")),
+            W.write_split(rep, "outcome", R.ACCEPTED, ["seq", *R.REPORT_COLUMNS], reports_dir,
+                          R.REJECT_REASONS, ["seq", "value", "reason"],
                           C.batch_dir(f"{out}/report_rejects", batch_id))
-            states = T.aircraft_states(
-                tel.filter(F.col("outcome") == T.ACCEPTED).select("seq", *T.FLIGHT_COLUMNS), tag)
-            reports = (rep.filter(F.col("outcome") == R.ACCEPTED).select("seq", *R.REPORT_COLUMNS)
-                       .persist(StorageLevel.MEMORY_AND_DISK))
-            prev = C.previous_snapshot(spark, f"{out}/zones", "zones", batch_id, ZONE_STATE)
-            enriched_dir = C.batch_dir(f"{out}/enriched", batch_id)
-            W.write_table(E.enrich_with_hazards(states, batch_versions(prev, reports)), enriched_dir)
-            W.write_table(update_zone_state(prev, reports), f"{out}/zones/v={batch_id}/zones")
-            V.commit(spark, f"{out}/zones", batch_id)
-            keep["zones"].committed(batch_id)
-            prev_counts = C.previous_snapshot(spark, f"{out}/counts", "counts", batch_id, EXPOSURE)
-            W.write_table(update_exposure(prev_counts, spark.read.parquet(enriched_dir)),
-                          f"{out}/counts/v={batch_id}/counts")
-            V.commit(spark, f"{out}/counts", batch_id)
-            keep["counts"].committed(batch_id)
-            reports.unpersist()
         finally:
             b.unpersist()
+        states = spark.read.parquet(states_dir)
+        reports = spark.read.parquet(reports_dir)
+        prev = C.previous_snapshot(spark, f"{out}/zones", "zones", batch_id, ZONE_STATE)
+        enriched_dir = C.batch_dir(f"{out}/enriched", batch_id)
+        W.write_table(E.enrich_with_hazards(states, batch_versions(prev, reports)), enriched_dir)
+        W.write_table(update_zone_state(prev, reports), f"{out}/zones/v={batch_id}/zones")
+        V.commit(spark, f"{out}/zones", batch_id)
+        keep["zones"].committed(batch_id)
+        prev_counts = C.previous_snapshot(spark, f"{out}/counts", "counts", batch_id, EXPOSURE)
+        W.write_table(update_exposure(prev_counts, spark.read.parquet(enriched_dir)),
+                      f"{out}/counts/v={batch_id}/counts")
+        V.commit(spark, f"{out}/counts", batch_id)
+        keep["counts"].committed(batch_id)
     return process
 
 
