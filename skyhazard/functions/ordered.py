@@ -16,20 +16,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+# At least this many ranges per key, and about this many rows per range overall.
+MIN_BUCKETS = 256
+ROWS_PER_BUCKET = 1_000_000
 
 _B = "__bucket"
 
 
-def bucket_width(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS) -> float:
-    """Width that cuts the range of ``col`` into about ``buckets`` ranges.
+def bucket_width(df: DataFrame, col: str, min_buckets: int = MIN_BUCKETS,
+                 rows_per_bucket: int = ROWS_PER_BUCKET) -> float:
+    """Width of the ordering ranges used to split keys.
 
-    Runs one aggregate (min and max) over ``df``; pass a table with only the
-    ordering column for a cheap scan.
+    The range of ``col`` is cut into ``max(min_buckets, rows / rows_per_bucket)``
+    ranges, so that even a key holding a large share of all rows contributes
+    at most about ``rows_per_bucket`` rows to one (key, range) task as the data
+    grows.  Runs one aggregate (min, max, count) over ``df``; pass a table with
+    only the ordering column for a cheap scan.
     """
-    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    lo, hi, n = df.agg(F.min(col), F.max(col), F.count(F.lit(1))).first()
     if lo is None or hi is None or hi <= lo:
         return 1.0
+    buckets = max(min_buckets, -(-n // rows_per_bucket))
     return float(hi - lo) / buckets + 1e-9 * abs(float(hi))
 
 

@@ -249,7 +249,10 @@ def test_skew_helpers_equal_plain_windows(spark):
         .alias("p"), F.lead("v").over(w).alias("n"),
         F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
     exp = {r.seq: (r.p, r.n, r.m) for r in plain.collect()}
-    for width in (7.0, 130.0, 20_000.0):
+    derived = O.bucket_width(df.select("seq"), "seq", min_buckets=1, rows_per_bucket=10)
+    lo, hi = min(r[1] for r in rows), max(r[1] for r in rows)
+    assert abs(derived - (hi - lo) / 60) < 1e-3
+    for width in (7.0, 130.0, 20_000.0, derived):
         a = O.previous_value(df, ["key"], ["seq"], "v", "p", width, default=-1)
         a = O.next_value(a, ["key"], ["seq"], "v", "n", width)
         a = O.max_before(a, ["key"], ["seq"], "v", "m", width)
