@@ -48,14 +48,26 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in folder ``root``.
 
-    Picks up the files in ``root`` named ``<name>*.parquet`` (such as
-    ``<name>.parquet`` or ``<name>-0001.parquet``); files landing later are
-    new input for the next micro-batch.
+    When ``root/<name>`` (or ``root/<name>.parquet``) is a folder, every
+    Parquet file landing in it is input.  Otherwise the files in ``root``
+    named ``<name>*.parquet`` (such as ``<name>.parquet`` or
+    ``<name>-0001.parquet``) are.  Files landing later are new input for the
+    next micro-batch.
     """
-    r = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    r = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(root)
+    for folder in (f"{root.rstrip('/')}/{name}", table_path(root, name)):
+        if _is_folder(spark, folder):
+            return r.parquet(folder)
+    return r.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def read_topic_stream(spark: SparkSession, topic: str, *, format: str = "parquet",

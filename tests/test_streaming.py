@@ -95,3 +95,14 @@ def test_tracking_and_zone_streams_equal_batch(spark, scratch):
     zones = SZ.zone_table(C.read_latest(spark, f"{zout}/zones", "zones", SE.ZONE_STATE))
     zc = ["zone_id", "hazard_type", "first_seq", "last_seq", "versions"]
     assert _rows(zones, zc) == _rows(messages.current_zones(spark, root), zc)
+
+
+def test_topic_folder_is_streamed(spark, scratch):
+    root = data_dir("sf0.001")
+    folder = os.path.join(scratch, "report_messages")
+    read_table(spark, root, "report_messages").repartition(3).write.parquet(folder)
+    out = os.path.join(scratch, "zones")
+    SZ.run_zones(spark, read_topic_stream(spark, "report_messages", root=scratch), out)
+    zones = SZ.zone_table(C.read_latest(spark, f"{out}/zones", "zones", SE.ZONE_STATE))
+    zc = ["zone_id", "hazard_type", "first_seq", "last_seq", "versions"]
+    assert _rows(zones, zc) == _rows(messages.current_zones(spark, root), zc)
