@@ -31,14 +31,24 @@ OBSERVED_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 OBSERVED_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
-def classify_reports(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``outcome`` and the nine typed report columns to each message."""
+# The fields the zone geometry needs; the only ones checked when ``position_only``.
+POSITION_FIELDS = ("latitude", "longitude")
+
+
+def classify_reports(messages: DataFrame, value_col: str = "value",
+                     position_only: bool = False) -> DataFrame:
+    """Add ``outcome`` and the nine typed report columns to each message.
+
+    With ``position_only`` (the enrichment's rule) only latitude and
+    longitude must be numbers; other fields are taken as given, a number in
+    a text field becoming its text.
+    """
     d = messages.withColumn("__v", J.parse(value_col))
     vv = F.col("__v")
     d = d.select("*", J.top_kind(value_col, vv).alias("__k"),
                  *[J.type_name(J.field(vv, n)).alias("__t_" + n) for n, _ in REPORT_FIELDS])
-    kinds_ok = reduce(lambda a, b: a & b,
-                      [J.type_fits(F.col("__t_" + n), t) for n, t in REPORT_FIELDS])
+    checked = [(n, t) for n, t in REPORT_FIELDS if not position_only or n in POSITION_FIELDS]
+    kinds_ok = reduce(lambda a, b: a & b, [J.type_fits(F.col("__t_" + n), t) for n, t in checked])
 
     def missing(key):
         t = F.col("__t_" + key)
@@ -56,10 +66,10 @@ def classify_reports(messages: DataFrame, value_col: str = "value") -> DataFrame
     return d.select("*", *cols).drop(*drop)
 
 
-def decode_reports(messages: DataFrame) -> DataFrame:
+def decode_reports(messages: DataFrame, position_only: bool = False) -> DataFrame:
     """Accepted reports as typed rows: ``seq`` and the nine report columns."""
-    return (classify_reports(messages).filter(F.col("outcome") == ACCEPTED)
-            .select("seq", *REPORT_COLUMNS))
+    return (classify_reports(messages, position_only=position_only)
+            .filter(F.col("outcome") == ACCEPTED).select("seq", *REPORT_COLUMNS))
 
 
 def report_rejects(messages: DataFrame) -> DataFrame:

@@ -174,7 +174,8 @@ STATE_COLUMNS = ["seq", "icao24", "lat", "lon", "alt", "velocity", "last_contact
 
 
 def _versions(spark, root):
-    return Z.zone_intervals(_decoded_reports(spark, root), _width(spark, root, "report_messages"))
+    reports = R.decode_reports(_reports(spark, root), position_only=True)
+    return Z.zone_intervals(reports, _width(spark, root, "report_messages"))
 
 
 def enriched_positions(spark: SparkSession, root: str, tag: str = TAG) -> DataFrame:
@@ -212,7 +213,7 @@ def stage_enrichment_inputs(spark: SparkSession, telemetry: DataFrame, reports:
     tel = T.classify_telemetry(telemetry)
     W.write_split(tel, "outcome", T.ACCEPTED, T.state_columns(tag), f"{out}/aircraft_states",
                   T.REJECT_REASONS, ["seq", "value", "reason"], f"{out}/telemetry_rejects")
-    rep = R.classify_reports(reports)
+    rep = R.classify_reports(reports, position_only=True)
     W.write_split(rep, "outcome", R.ACCEPTED, ["seq", *REPORT_COLUMNS], f"{out}/reports",
                   R.REJECT_REASONS, ["seq", "value", "reason"], f"{out}/report_rejects")
     decoded = spark.read.parquet(f"{out}/reports")

@@ -70,7 +70,8 @@ states AS (
 )"""
 
 # Outcome of every report message, with its typed fields.
-REPORT_OUTCOMES = f"""
+def _report_outcomes(fields):
+    return f"""
 rep_valid AS (
   SELECT seq, value FROM report_messages WHERE value IS NOT NULL AND json_valid(value)
 ),
@@ -81,7 +82,7 @@ rep AS (
          WHEN json_type(value) <> 'OBJECT' THEN 'not_object'
          WHEN coalesce(json_type(value, '$.latitude'), 'NULL') = 'NULL'
            OR coalesce(json_type(value, '$.longitude'), 'NULL') = 'NULL' THEN 'no_position'
-         WHEN NOT ({_kinds_ok(_REPORT)}) THEN 'bad_type'
+         WHEN NOT ({_kinds_ok(fields)}) THEN 'bad_type'
          ELSE 'accepted' END AS outcome
   FROM rep_valid
 ),
@@ -99,6 +100,12 @@ zone_rows AS (
   FROM reports_decoded
 )"""
 
+
+REPORT_OUTCOMES = _report_outcomes(_REPORT)
+# The enrichment only requires numeric coordinates; other fields are taken as given.
+ENRICH_REPORT_OUTCOMES = _report_outcomes(
+    [f for f in _REPORT if f[0] in ("latitude", "longitude")])
+
 DECODE_TELEMETRY_SQL = f"WITH {TELEMETRY_OUTCOMES}\nSELECT * FROM flights_decoded"
 
 TELEMETRY_REJECTS_SQL = (f"WITH {TELEMETRY_OUTCOMES}\n"
@@ -145,7 +152,7 @@ SELECT seq AS valid_from, zone_id, hazard_type, latitude, longitude,
        min(seq) OVER (PARTITION BY zone_id) AS first_seq
 FROM zone_rows"""
 
-ENRICHED_POSITIONS = f"""{TELEMETRY_OUTCOMES}, {REPORT_OUTCOMES},
+ENRICHED_POSITIONS = f"""{TELEMETRY_OUTCOMES}, {ENRICH_REPORT_OUTCOMES},
 z AS (
   SELECT *, lead(seq) OVER w AS valid_to, min(seq) OVER w AS first_seq
   FROM zone_rows WINDOW w AS (PARTITION BY zone_id ORDER BY seq)
@@ -626,7 +633,7 @@ SELECT feed, seq, fetched_at, CAST(items AS BIGINT) AS items, accepted, rejected
 UNION ALL SELECT feed, seq, fetched_at, CAST(items AS BIGINT), accepted, rejected FROM pireps
 UNION ALL SELECT feed, seq, fetched_at, CAST(items AS BIGINT), accepted, rejected FROM advisories"""
 
-ENRICH_FLIGHTS_ASOF_SQL = f"""WITH {REPORT_OUTCOMES},
+ENRICH_FLIGHTS_ASOF_SQL = f"""WITH {ENRICH_REPORT_OUTCOMES},
 zr AS (
   SELECT seq, coalesce(turbulence_type, 'None') || '_' || coalesce(time_observed, 'None')
            AS zone_id,

@@ -80,7 +80,8 @@ def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG):
         b = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             tel = T.classify_telemetry(b.filter(F.col("topic") == "telemetry").select("seq", "value"))
-            rep = R.classify_reports(b.filter(F.col("topic") == "reports").select("seq", "value"))
+            rep = R.classify_reports(b.filter(F.col("topic") == "reports").select("seq", "value"),
+                                     position_only=True)
             states_dir = C.batch_dir(f"{out}/aircraft_states", batch_id)
             reports_dir = C.batch_dir(f"{out}/reports", batch_id)
             W.write_split(tel, "outcome", T.ACCEPTED, T.state_columns(tag), states_dir,

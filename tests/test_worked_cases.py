@@ -278,3 +278,17 @@ def test_zone_id_can_be_widened(spark):
     row = df.select(Z.zone_id(F.col("t"), F.col("o")).alias("a"),
                     Z.zone_id(F.col("t"), F.col("o"), F.col("lat")).alias("b")).first()
     assert (row.a, row.b) == ("CAT_None", "CAT_None_1.5")
+
+
+def test_enrichment_takes_other_report_fields_as_given(spark):
+    # Made-up report whose type is a number: the enrichment only needs its position.
+    rep = _messages(spark, [(1, {"turbulence_type": 5, "time_observed": "t1", "latitude": 40,
+                                 "longitude": -100, "turbulence_intensity": "MOD"})])
+    tel = _messages(spark, [(2, _flight(40.25, -100.25))])
+    assert R.decode_reports(rep).count() == 0
+    reports = R.decode_reports(rep, position_only=True)
+    assert [r.turbulence_type for r in reports.collect()] == ["5"]
+    states = T.aircraft_states(T.decode_telemetry(tel))
+    got = E.enrich_with_hazards(states, Z.zone_intervals(reports, 1.0)).collect()
+    assert [r.active_hazards for r in got] == [["MOD"]]
+    assert [r.zone_id for r in Z.report_zones(reports).collect()] == ["5_t1"]
