@@ -1,7 +1,8 @@
 """Stream zone upkeep: upsert report zones into a zone table keyed by zone id.
 
 Micro-batch n merges its accepted reports into zone snapshot n-1 and writes
-snapshot n; snapshot n-1 stays until n is committed.  Rejected reports are
+snapshot n; snapshot n-1 stays until n is committed.  A report is rejected
+only when it is not an object or lacks a numeric position; rejects are
 quarantined per batch.  Zones never expire.
 """
 
@@ -28,7 +29,7 @@ def zones_batch(out: str):
         spark = batch.sparkSession
         for name in ['zones']:
             keep.setdefault(name, V.Retention(spark, f"{out}/{name}"))
-        rep = R.classify_reports(batch.select("seq", "value")).persist()
+        rep = R.classify_reports(batch.select("seq", "value"), position_only=True).persist()
         try:
             W.write_table(rep.filter(F.col("outcome").isin(*R.REJECT_REASONS))
                           .select("seq", "value", F.col("outcome").alias("reason")),
