@@ -1,8 +1,8 @@
 """Table and message writers.
 
 Tables are Parquet folders.  A job that splits its input into accepted rows
-and rejects writes both tables from one pass over the input: the classified
-rows are persisted (memory, spilling to disk) for the two writes, so the
+and rejects writes both tables from one pass over the input: the output
+columns are persisted (memory, spilling to disk) for the two writes, so the
 JSON is parsed once; a lost executor only recomputes its own partitions.
 """
 
@@ -24,6 +24,26 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     w.parquet(path)
 
 
+def _split_projection(classified: DataFrame, status: str, accepted: str,
+                      accepted_cols: Sequence, reject_cols: Sequence):
+    """One projection holding both outputs: accepted-only columns are null in
+    reject rows and reject-only columns (such as the raw text) null in
+    accepted rows.  Returns it with the two lists of output names."""
+    c = classified.withColumn("reason", F.col(status))
+    acc_names = c.select(*accepted_cols).columns
+    rej_names = c.select(*reject_cols).columns
+    is_acc = F.col(status) == accepted
+    exprs = []
+    for col, name in zip(accepted_cols, acc_names):
+        col = F.col(col) if isinstance(col, str) else col
+        exprs.append((col if name in rej_names else F.when(is_acc, col)).alias(name))
+    for col, name in zip(reject_cols, rej_names):
+        if name not in acc_names:
+            col = F.col(col) if isinstance(col, str) else col
+            exprs.append(F.when(~is_acc, col).alias(name))
+    return c.select(*exprs, F.col(status).alias("__status")), acc_names, rej_names
+
+
 def write_split(classified: DataFrame, status: str, accepted: str,
                 accepted_cols: Sequence, accepted_path: str, reasons: Sequence[str],
                 reject_cols: Sequence, rejects_path: str, mode: str = "overwrite") -> None:
@@ -31,16 +51,22 @@ def write_split(classified: DataFrame, status: str, accepted: str,
 
     ``status`` holds ``accepted`` for accepted rows and one of ``reasons``
     for rejects; rows with any other status (dropped, skipped) are in neither.
-    ``reject_cols`` may refer to the reason as column ``reason``.
+    ``reject_cols`` may refer to the reason as column ``reason``; columns named
+    in both lists must be the same expression.  The input is decoded once:
+    only the output columns are cached between the two writes (raw text is
+    kept for reject rows alone), so the cache is the size of the output.
     """
-    c = (classified.withColumn("reason", F.col(status))
+    u, acc_names, rej_names = _split_projection(classified, status, accepted, accepted_cols,
+                                                reject_cols)
+    u = (u.filter(F.col("__status").isin(accepted, *reasons))
          .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        write_table(c.filter(F.col(status) == accepted).select(*accepted_cols), accepted_path, mode)
-        write_table(c.filter(F.col(status).isin(*reasons)).select(*reject_cols), rejects_path,
+        write_table(u.filter(F.col("__status") == accepted).select(*acc_names), accepted_path,
+                    mode)
+        write_table(u.filter(F.col("__status") != accepted).select(*rej_names), rejects_path,
                     mode)
     finally:
-        c.unpersist()
+        u.unpersist()
 
 
 def write_accepted_and_rejects(classified: DataFrame, out: str, name: str, accepted: str,
