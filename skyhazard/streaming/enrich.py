@@ -69,8 +69,12 @@ def update_exposure(previous: DataFrame, enriched: DataFrame) -> DataFrame:
                  F.sum("entries").alias("entries")))
 
 
-def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG):
-    """The ``foreachBatch`` function of the enrichment stream writing below ``out``."""
+def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG, echo_rows: int = 0):
+    """The ``foreachBatch`` function of the enrichment stream writing below ``out``.
+
+    ``echo_rows`` > 0 also prints that many enriched positions of each batch
+    to the console, for watching a running stream.
+    """
     keep = {}
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -97,6 +101,8 @@ def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG):
         prev = C.previous_snapshot(spark, f"{out}/zones", "zones", batch_id, ZONE_STATE)
         enriched_dir = C.batch_dir(f"{out}/enriched", batch_id)
         W.write_table(E.enrich_with_hazards(states, batch_versions(prev, reports)), enriched_dir)
+        if echo_rows > 0:
+            spark.read.parquet(enriched_dir).orderBy("seq").show(echo_rows, truncate=False)
         W.write_table(update_zone_state(prev, reports), f"{out}/zones/v={batch_id}/zones")
         V.commit(spark, f"{out}/zones", batch_id)
         keep["zones"].committed(batch_id)
@@ -109,10 +115,10 @@ def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG):
 
 
 def run_enrichment(spark: SparkSession, telemetry: DataFrame, reports: DataFrame, out: str,
-                   tag: str = T.DEFAULT_TAG) -> None:
+                   tag: str = T.DEFAULT_TAG, echo_rows: int = 0) -> None:
     """Run the enrichment stream over all available messages, checkpointed below ``out``."""
     stream = C.tagged_union(telemetry=telemetry, reports=reports)
-    C.run(stream, enrichment_batch(out, tag), f"{out}/_checkpoint", "enrich_positions")
+    C.run(stream, enrichment_batch(out, tag, echo_rows), f"{out}/_checkpoint", "enrich_positions")
 
 
 def _run_on_tables(spark: SparkSession, root: str, name: str) -> str:
