@@ -89,8 +89,7 @@ def classify_items(items: DataFrame, lenient_keys: bool = False,
                .when(~turb, SKIPPED)
                .when(null_geometry, "null_geometry")
                .otherwise(ACCEPTED))
-    coords = F.try_variant_get(it, "$.geometry", "variant")
-    has_coords = J.has_key(coords, "coordinates")
+    has_coords = J.has_key(geometry, "coordinates")
 
     def coord(i):
         value = F.try_variant_get(it, f"$.geometry.coordinates[{i}]", "double")
