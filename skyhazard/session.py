@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # SQL settings the jobs rely on: UTC for epoch conversions, adaptive execution
-# for runtime join selection, partition coalescing and skew splitting.
+# for runtime join selection, partition coalescing and skew splitting, and JSON
+# objects with a repeated key kept (last value wins) rather than rejected.
 SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -292,3 +292,9 @@ def test_enrichment_takes_other_report_fields_as_given(spark):
     got = E.enrich_with_hazards(states, Z.zone_intervals(reports, 1.0)).collect()
     assert [r.active_hazards for r in got] == [["MOD"]]
     assert [r.zone_id for r in Z.report_zones(reports).collect()] == ["5_t1"]
+
+
+def test_repeated_json_key_keeps_the_last_value(spark):
+    tel = _messages(spark, [(1, '{"icao24": "a", "icao24": "b", "latitude": 1.5}')])
+    rows = T.decode_telemetry(tel).collect()
+    assert [(r.icao24, r.latitude) for r in rows] == [("b", 1.5)]
