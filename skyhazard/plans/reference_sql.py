@@ -223,7 +223,8 @@ SELECT seq, zone_id, hazard_type,
         {{'lon': longitude - 0.5, 'lat': latitude + 0.5}}] AS geometry
 FROM zone_rows"""
 
-CURRENT_ZONES_SQL = f"""WITH {REPORT_OUTCOMES},
+def _current_zones(outcomes):
+    return f"""WITH {outcomes},
 last AS (
   SELECT *, min(seq) OVER (PARTITION BY zone_id) AS first_seq,
          count(*) OVER (PARTITION BY zone_id) AS versions
@@ -238,6 +239,11 @@ SELECT zone_id, hazard_type,
        first_seq, seq AS last_seq, versions
 FROM last"""
 
+
+CURRENT_ZONES_SQL = _current_zones(REPORT_OUTCOMES)
+# The zone stream only requires a numeric position of a report.
+MAINTAIN_ZONES_SQL = _current_zones(ENRICH_REPORT_OUTCOMES)
+
 ZONES_AS_OF_SQL = f"""WITH {REPORT_OUTCOMES},
 cut AS (SELECT (min(seq) + max(seq)) // 2 AS at_seq FROM report_messages),
 before AS (SELECT z.* FROM zone_rows z, cut WHERE z.seq < cut.at_seq)
@@ -669,11 +675,24 @@ SELECT min(seq) AS first_seq, source, type, arg_min(geometry, seq) AS geometry,
 FROM c GROUP BY source, type, g, p"""
 
 
+TRACK_AIRCRAFT_SQL = f"""WITH {TELEMETRY_OUTCOMES},
+p AS (
+  SELECT seq, icao24, lat, lon, alt, velocity, last_contact,
+         CASE WHEN row_number() OVER w = 1 THEN 0.0 ELSE lag(last_contact) OVER w END
+           AS previous_contact
+  FROM states WINDOW w AS (PARTITION BY icao24 ORDER BY seq)
+)
+SELECT icao24, seq, lat, lon, alt, velocity, last_contact, 'spark' AS processed_by,
+       previous_contact
+FROM p QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY seq DESC) = 1"""
+
+
 def value_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL whose JSON text and number spelling compare by value only."""
     return {
         "state_vectors": STATE_VECTORS_SQL,
         "ingest_advisories": INGEST_ADVISORIES_SQL,
+        "ingest_advisories_stream": INGEST_ADVISORIES_SQL,
     }
 
 
@@ -716,4 +735,10 @@ def reference_sql() -> dict[str, str]:
         "ingest_counts": INGEST_COUNTS_SQL,
         "enrich_flights_asof": ENRICH_FLIGHTS_ASOF_SQL,
         "advisory_dedup": ADVISORY_DEDUP_SQL,
+        "enrich_positions_stream": ENRICH_POSITIONS_BATCH_SQL,
+        "hazard_exposure_stream": HAZARD_EXPOSURE_BY_AIRCRAFT_SQL,
+        "maintain_zones_stream": MAINTAIN_ZONES_SQL,
+        "track_aircraft_stream": TRACK_AIRCRAFT_SQL,
+        "ingest_flight_snapshots_stream": INGEST_FLIGHT_SNAPSHOTS_SQL,
+        "publish_pilot_reports_stream": PUBLISH_PILOT_REPORTS_SQL,
     }
