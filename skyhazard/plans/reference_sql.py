@@ -687,12 +687,22 @@ SELECT icao24, seq, lat, lon, alt, velocity, last_contact, 'spark' AS processed_
 FROM p QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY seq DESC) = 1"""
 
 
+PUBLISH_TELEMETRY_SQL = ("SELECT seq, CAST(to_json({"
+                         + ", ".join(f"'{n}': {n}" for n, _ in _FLIGHT)
+                         + "}) AS VARCHAR) AS value FROM flights")
+
+PILOT_REPORT_ITEMS_SQL = f"""WITH {PIREP_ITEMS}
+SELECT response_seq, fetched_at, item_index, CAST(item AS VARCHAR) AS item FROM pr_items"""
+
+
 def value_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL whose JSON text and number spelling compare by value only."""
     return {
         "state_vectors": STATE_VECTORS_SQL,
         "ingest_advisories": INGEST_ADVISORIES_SQL,
         "ingest_advisories_stream": INGEST_ADVISORIES_SQL,
+        "publish_telemetry": PUBLISH_TELEMETRY_SQL,
+        "pilot_report_items": PILOT_REPORT_ITEMS_SQL,
     }
 
 
