@@ -46,6 +46,33 @@ def ring_bounds(ring: Column) -> tuple[Column, Column, Column, Column]:
     return F.array_min(lons), F.array_min(lats), F.array_max(lons), F.array_max(lats)
 
 
+def ring_edges(ring: Column) -> Column:
+    """The ring's edges as ``(ax, ay, bx, by)``, the last vertex joined back to the first."""
+    n = F.size(ring)
+    return F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
+        F.element_at(ring, i + 1)["lon"].alias("ax"), F.element_at(ring, i + 1)["lat"].alias("ay"),
+        F.element_at(ring, F.pmod(i + 1, n) + 1)["lon"].alias("bx"),
+        F.element_at(ring, F.pmod(i + 1, n) + 1)["lat"].alias("by")))
+
+
+def edges_contain(edges: Column, x: Column, y: Column) -> Column:
+    """Strict point-in-ring test over precomputed edges (see ``ring_contains``)."""
+    def cross(e):
+        return (e["bx"] - e["ax"]) * (y - e["ay"]) - (e["by"] - e["ay"]) * (x - e["ax"])
+
+    def on_edge(e):
+        return ((cross(e) == 0)
+                & (x >= F.least(e["ax"], e["bx"])) & (x <= F.greatest(e["ax"], e["bx"]))
+                & (y >= F.least(e["ay"], e["by"])) & (y <= F.greatest(e["ay"], e["by"])))
+
+    def crosses(e):
+        return ((e["ay"] > y) != (e["by"] > y)) & ((cross(e) > 0) == (e["by"] > e["ay"]))
+
+    crossings = F.size(F.filter(edges, crosses))
+    return F.coalesce((F.size(edges) >= 3) & ~F.exists(edges, on_edge)
+                      & (F.pmod(crossings, F.lit(2)) == 1), F.lit(False))
+
+
 def ring_contains(ring: Column, x: Column, y: Column) -> Column:
     """Strict point-in-ring test by ray crossing, with boundary points outside.
 
@@ -56,28 +83,4 @@ def ring_contains(ring: Column, x: Column, y: Column) -> Column:
     ``(cross > 0) == (by > ay)``.  Inside means not on the boundary and an odd
     number of crossed edges.  Rings with fewer than 3 vertices contain nothing.
     """
-    n = F.size(ring)
-    idx = F.sequence(F.lit(0), n - 1)
-
-    def edge(i):
-        a = F.element_at(ring, i + 1)
-        b = F.element_at(ring, F.pmod(i + 1, n) + 1)
-        return a, b
-
-    def cross(a, b):
-        return (b["lon"] - a["lon"]) * (y - a["lat"]) - (b["lat"] - a["lat"]) * (x - a["lon"])
-
-    def on_edge(i):
-        a, b = edge(i)
-        return ((cross(a, b) == 0)
-                & (x >= F.least(a["lon"], b["lon"])) & (x <= F.greatest(a["lon"], b["lon"]))
-                & (y >= F.least(a["lat"], b["lat"])) & (y <= F.greatest(a["lat"], b["lat"])))
-
-    def crosses(i):
-        a, b = edge(i)
-        return (((a["lat"] > y) != (b["lat"] > y))
-                & ((cross(a, b) > 0) == (b["lat"] > a["lat"])))
-
-    crossings = F.size(F.filter(idx, crosses))
-    return F.coalesce((n >= 3) & ~F.exists(idx, on_edge) & (F.pmod(crossings, F.lit(2)) == 1),
-                      F.lit(False))
+    return edges_contain(ring_edges(ring), x, y)

@@ -59,15 +59,17 @@ def box_cells(boxes: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame
 def ring_cells(rings: DataFrame, ring: str = "ring", cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Each ring once per cell of its bounding box, with the box in ``x_lo..y_hi``.
 
-    Rings with fewer than 3 vertices or a non-finite vertex contain nothing
-    and are left out.
+    The ring's edges are computed once here (``__edges``), before the rows
+    are replicated per cell and joined.  Rings with fewer than 3 vertices or
+    a non-finite vertex contain nothing and are left out.
     """
     r = F.col(ring)
     finite = F.forall(r, lambda p: G.is_finite(p["lon"]) & G.is_finite(p["lat"]))
     x_lo, y_lo, x_hi, y_hi = G.ring_bounds(r)
     z = (rings.filter(r.isNotNull() & (F.size(r) >= 3) & finite)
          .withColumn("x_lo", x_lo).withColumn("x_hi", x_hi)
-         .withColumn("y_lo", y_lo).withColumn("y_hi", y_hi))
+         .withColumn("y_lo", y_lo).withColumn("y_hi", y_hi)
+         .withColumn("__edges", G.ring_edges(r)))
     return (z.withColumn("cx", F.explode(G.cells_between(F.col("x_lo"), F.col("x_hi"), cell_deg)))
              .withColumn("cy", F.explode(G.cells_between(F.col("y_lo"), F.col("y_hi"), cell_deg))))
 
@@ -91,10 +93,14 @@ def join_points_in_squares(points: DataFrame, cells: DataFrame, x: str, y: str,
 
 
 def join_points_in_rings(points: DataFrame, cells: DataFrame, x: str, y: str,
-                         ring: str = "ring", condition: Column | None = None) -> DataFrame:
-    """Pairs of a point and a ring strictly containing it (box test, then ray crossing)."""
+                         condition: Column | None = None) -> DataFrame:
+    """Pairs of a point (from ``point_cells``) and a ring (from ``ring_cells``) strictly containing it.
+
+    Box test first, then ray crossing over the ring's precomputed edges.
+    """
     cond = _box(F.col(x), F.col(y))
     if condition is not None:
         cond = cond & condition
     joined = points.join(cells, ["cx", "cy"]).filter(cond)
-    return joined.filter(G.ring_contains(F.col(ring), F.col(x), F.col(y))).drop("cx", "cy")
+    return (joined.filter(G.edges_contain(F.col("__edges"), F.col(x), F.col(y)))
+            .drop("cx", "cy", "__edges"))

@@ -72,7 +72,7 @@ def advisories_at(flights: DataFrame, advisories: DataFrame, cell_deg: float = 1
     pts = S.point_cells(flights.select("seq", "icao24", "longitude", "latitude",
                                        "ingestion_timestamp"), "longitude", "latitude", cell_deg)
     t = F.col("ingestion_timestamp")
-    m = S.join_points_in_rings(pts, rings, "longitude", "latitude", "ring",
+    m = S.join_points_in_rings(pts, rings, "longitude", "latitude",
                                (F.col("first_ingested") <= t) & (t <= F.col("last_ingested")))
     return m.select("seq", "icao24", "advisory_seq", "source", "type")
 
