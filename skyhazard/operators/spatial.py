@@ -94,8 +94,9 @@ def join_points_in_squares(points: DataFrame, cells: DataFrame, x: str, y: str,
 
 def join_points_in_rings(points: DataFrame, cells: DataFrame, x: str, y: str,
                          condition: Column | None = None) -> DataFrame:
-    """Pairs of a point (from ``point_cells``) and a ring (from ``ring_cells``) strictly containing it.
+    """Pairs of a point and a ring strictly containing it.
 
+    ``points`` come from ``point_cells`` and ``cells`` from ``ring_cells``.
     Box test first, then ray crossing over the ring's precomputed edges.
     """
     cond = _box(F.col(x), F.col(y))
