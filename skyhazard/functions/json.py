@@ -91,7 +91,10 @@ _FITS = {"string": ("STRING",), "bigint": _INTEGER_TYPES,
 
 
 def type_name(v: Column) -> Column:
-    """Spark's type name of a variant value (``BIGINT``, ``STRING``, ``VOID`` ...); NULL if absent."""
+    """Spark's type name of a variant value (``BIGINT``, ``STRING``, ``VOID`` ...).
+
+    NULL when the value is absent.
+    """
     return F.schema_of_variant(v)
 
 

@@ -48,7 +48,10 @@ def response_shapes(responses: DataFrame) -> DataFrame:
 
 
 def points_polygon(s: Column) -> Column:
-    """Vertices ``[lat, lon]`` from ``"lat,lon lat,lon ..."``; NULL if a token is bad or < 3 vertices."""
+    """Vertices ``[lat, lon]`` from ``"lat,lon lat,lon ..."``.
+
+    NULL when a token is bad or there are fewer than 3 vertices.
+    """
     tokens = X.py_split(s)
     verts = F.transform(tokens, lambda t: F.split(t, ",", -1))
     ok = F.forall(verts, lambda p: (F.size(p) == 2) & X.to_number(F.get(p, 0)).isNotNull()
@@ -70,7 +73,10 @@ def latlonpairs_polygon(s: Column) -> Column:
 
 
 def item_geometry(item: Column) -> Column:
-    """Polygon JSON text from ``points`` (when a string) else ``latlonpairs``; ``null`` otherwise."""
+    """Polygon JSON text from ``points`` (when a string), else from ``latlonpairs``.
+
+    The text ``null`` when neither gives a ring.
+    """
     pts = J.field(item, "points")
     llp = J.field(item, "latlonpairs")
     is_str_pts = J.type_name(pts) == "STRING"

@@ -42,7 +42,10 @@ def _parsed(responses: DataFrame) -> DataFrame:
 
 
 def explode_items(responses: DataFrame) -> DataFrame:
-    """One row per element of each JSON-array payload: response_seq, fetched_at, item_index, item."""
+    """One row per element of each JSON-array payload.
+
+    Columns: response_seq, fetched_at, item_index and item (a variant).
+    """
     d = _parsed(responses).filter(F.col("__k") == J.ARRAY)
     return (d.select(F.col("seq").alias("response_seq"), "fetched_at",
                      F.posexplode(J.array_items(F.col("__v"))).alias("item_index", "item"))
@@ -118,7 +121,8 @@ def classify_items(items: DataFrame, lenient_keys: bool = False,
 
 
 def report_box_filter(reports: DataFrame, min_lat: float = REPORT_BOX["min_lat"],
-                      max_lat: float = REPORT_BOX["max_lat"], min_lon: float = REPORT_BOX["min_lon"],
+                      max_lat: float = REPORT_BOX["max_lat"],
+                      min_lon: float = REPORT_BOX["min_lon"],
                       max_lon: float = REPORT_BOX["max_lon"]) -> DataFrame:
     """Keep reports inside the polled box, edges included; null positions fail."""
     return reports.filter(in_box(F.col("latitude"), F.col("longitude"),

@@ -56,7 +56,8 @@ def box_cells(boxes: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame
              .withColumn("cy", F.explode(G.cells_between(F.col("y_lo"), F.col("y_hi"), cell_deg))))
 
 
-def ring_cells(rings: DataFrame, ring: str = "ring", cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+def ring_cells(rings: DataFrame, ring: str = "ring",
+               cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Each ring once per cell of its bounding box, with the box in ``x_lo..y_hi``.
 
     The ring's edges are computed once here (``__edges``), before the rows

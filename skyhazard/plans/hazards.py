@@ -25,7 +25,8 @@ def zone_versions_by_time(reports: DataFrame, width: float) -> DataFrame:
     hazard order key is the id's first report as (time, seq).
     """
     r = reports.filter(F.col("ingestion_timestamp").isNotNull())
-    z = r.select("seq", Z.zone_id(F.col("turbulence_type"), F.col("time_observed")).alias("zone_id"),
+    zid = Z.zone_id(F.col("turbulence_type"), F.col("time_observed"))
+    z = r.select("seq", zid.alias("zone_id"),
                  F.col("turbulence_intensity").alias("hazard_type"), "latitude", "longitude",
                  F.col("ingestion_timestamp").alias("valid_from"))
     firsts = z.groupBy("zone_id").agg(F.min(F.struct("valid_from", "seq")).alias("first_report"))

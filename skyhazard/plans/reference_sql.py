@@ -270,7 +270,8 @@ flagged AS (
 runs AS (
   SELECT *, sum(starts) OVER (PARTITION BY zone_id ORDER BY valid_from) AS run FROM flagged
 )
-SELECT min(valid_from) AS valid_from, zone_id, list(valid_to ORDER BY valid_from DESC)[1] AS valid_to,
+SELECT min(valid_from) AS valid_from, zone_id,
+       list(valid_to ORDER BY valid_from DESC)[1] AS valid_to,
        any_value(hazard_type) AS hazard_type, any_value(latitude) AS latitude,
        any_value(longitude) AS longitude, count(*) AS reports, min(first_seq) AS first_seq
 FROM runs GROUP BY zone_id, run"""
@@ -320,7 +321,8 @@ t AS (
   SELECT seq, time_observed, ingestion_timestamp,
          epoch(try_strptime(time_observed, '%Y-%m-%dT%H:%M:%SZ')) AS obs
   FROM reports_decoded
-  WHERE regexp_full_match(time_observed, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+  WHERE regexp_full_match(time_observed,
+                          '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
 )
 SELECT seq, time_observed, ingestion_timestamp, ingestion_timestamp - obs AS age_s
 FROM t WHERE obs BETWEEN ingestion_timestamp - 3600 AND ingestion_timestamp"""
@@ -379,7 +381,8 @@ sv_normalized AS (
 STATE_VECTORS_SQL = f"""WITH {STATE_VECTORS}
 SELECT response_seq, fetched_at, vector_index, slot_count,
   CASE WHEN json_type(v) = 'ARRAY' THEN
-    [CASE WHEN json_type(v, '$[' || j || ']') = 'VARCHAR' THEN json_extract_string(v, '$[' || j || ']')
+    [CASE WHEN json_type(v, '$[' || j || ']') = 'VARCHAR'
+            THEN json_extract_string(v, '$[' || j || ']')
           WHEN json_type(v, '$[' || j || ']') = 'NULL' THEN NULL
           ELSE CAST(json_extract(v, '$[' || j || ']') AS VARCHAR) END
      FOR j IN range(CAST(json_array_length(v) AS BIGINT))] END AS slots
