@@ -17,6 +17,7 @@ from skyhazard.operators import flights as FL
 from skyhazard.operators import pireps as P
 from skyhazard.operators import reports as R
 from skyhazard.operators import tracking as K
+from skyhazard.plans import quality as Q
 from skyhazard.sinks import writers as W
 from skyhazard.session import new_workspace
 from skyhazard.sources import read_table
@@ -64,9 +65,12 @@ def ingest_flights(responses: DataFrame, out: str, mode: str = "append", part: s
     W.write_split(c, "outcome", FL.ACCEPTED, FL.NORMALIZED_COLUMNS, f"{out}/flights{part}",
                   FL.REJECT_REASONS, FL.REJECT_COLUMNS, f"{out}/state_vector_rejects{part}",
                   mode=mode)
-    accepted = c.sparkSession.read.parquet(f"{out}/flights{part}")
-    counts = accepted.groupBy("response_seq").agg(F.count(F.lit(1)).alias("accepted"))
-    W.write_table(counts, f"{out}/ingest_counts{part}", mode="overwrite")
+    spark = c.sparkSession
+    accepted = spark.read.parquet(f"{out}/flights{part}")
+    counts = Q.counts_from_outputs(FL.distinct_responses(responses), F.lit("states"),
+                                   Q.state_items(), accepted,
+                                   [spark.read.parquet(f"{out}/state_vector_rejects{part}")])
+    W.write_table(counts, f"{out}/ingest_counts{part}", mode=mode)
     if database:
         W.write_jdbc(accepted, **database)
 
@@ -145,7 +149,13 @@ def publish_reports(responses: DataFrame, out: str, mode: str = "append", part:
                   P.ITEM_REJECT_REASONS, P.REJECT_COLUMNS, f"{out}/pirep_item_rejects{part}",
                   mode=mode)
     W.write_table(P.response_rejects(responses), f"{out}/pirep_response_rejects{part}", mode=mode)
-    reports = responses.sparkSession.read.parquet(f"{out}/reports{part}")
+    spark = responses.sparkSession
+    reports = spark.read.parquet(f"{out}/reports{part}")
+    counts = Q.counts_from_outputs(
+        responses, F.lit("pireps"), Q.pirep_items(), reports,
+        [spark.read.parquet(f"{out}/pirep_item_rejects{part}"),
+         spark.read.parquet(f"{out}/pirep_response_rejects{part}")])
+    W.write_table(counts, f"{out}/ingest_counts{part}", mode=mode)
     msgs = W.json_messages(reports.drop("response_seq", "item_index"), key=None)
     W.publish(msgs, f"{out}/report_messages{part}", format="text", mode=mode)
 
@@ -195,8 +205,15 @@ def ingest_advisory_responses(responses: DataFrame, out: str, mode: str = "appen
                       f"{out}/advisory_rejects{part}", mode=mode)
     finally:
         c.unpersist()
+    spark = responses.sparkSession
+    accepted = (spark.read.parquet(f"{out}/isigmet{part}")
+                .unionByName(spark.read.parquet(f"{out}/gairmet{part}")))
+    rejects = [spark.read.parquet(f"{out}/isigmet_rejects{part}"),
+               spark.read.parquet(f"{out}/advisory_rejects{part}")]
+    counts = Q.counts_from_outputs(responses, F.col("source"), Q.advisory_items(), accepted,
+                                   rejects)
+    W.write_table(counts, f"{out}/ingest_counts{part}", mode=mode)
     if database:
-        spark = responses.sparkSession
         for table in ("isigmet", "gairmet"):
             W.write_jdbc(spark.read.parquet(f"{out}/{table}{part}"), table=table, **database)
 

@@ -31,6 +31,45 @@ def _per_response(responses: DataFrame, feed, items, outcomes: DataFrame,
                     F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected")))
 
 
+def counts_from_outputs(responses: DataFrame, feed, items, accepted: DataFrame,
+                        rejects: list[DataFrame]) -> DataFrame:
+    """Per-response counts of an ingestion run, from the tables it has written.
+
+    ``accepted`` and ``rejects`` hold ``response_seq``; ``items`` is an
+    expression over the response (an array length on the raw payload, which
+    needs no second decode).  Responses without rows still appear.
+    """
+    acc = accepted.groupBy("response_seq").agg(F.count(F.lit(1)).alias("accepted"))
+    rej = None
+    for r in rejects:
+        r = r.select("response_seq")
+        rej = r if rej is None else rej.unionByName(r)
+    rej = rej.groupBy("response_seq").agg(F.count(F.lit(1)).alias("rejected"))
+    base = responses.select(feed.alias("feed"), "seq", "fetched_at",
+                            F.coalesce(items, F.lit(0)).cast("long").alias("items"))
+    return (base.join(acc, base["seq"] == acc["response_seq"], "left").drop("response_seq")
+            .join(rej, base["seq"] == rej["response_seq"], "left")
+            .select("feed", "seq", "fetched_at", "items",
+                    F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
+                    F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected")))
+
+
+def state_items():
+    """Vectors in a state response's ``states`` array, read with Spark's JSON tokenizer."""
+    return F.json_array_length(F.get_json_object(F.col("payload"), "$.states"))
+
+
+def pirep_items():
+    """Items of a pilot-report response's top-level array."""
+    return F.json_array_length(F.col("payload"))
+
+
+def advisory_items():
+    """Items of an advisory response: its top-level array, else its ``features`` array."""
+    return F.coalesce(F.json_array_length(F.col("payload")),
+                      F.json_array_length(F.get_json_object(F.col("payload"), "$.features")))
+
+
 def _size_or_zero(arr):
     return F.coalesce(F.size(arr), F.lit(0)).cast("long")
 

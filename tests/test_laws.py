@@ -142,3 +142,22 @@ def test_ingestion_streams_equal_batch(spark, scratch):
     got = (C.read_batches(spark, f"{out}/isigmet", SI.ADVISORY_ROWS)
            .unionByName(C.read_batches(spark, f"{out}/gairmet", SI.ADVISORY_ROWS)))
     assert _rows(got) == _rows(ingest.ingest_advisories(spark, root))
+
+
+def test_ingestion_jobs_count_what_they_wrote(spark, scratch):
+    from skyhazard.plans import quality
+    root = data_dir("sf0.01")
+    out = os.path.join(scratch, "ingest")
+    ingest.ingest_flights(read_table(spark, root, "state_responses"), out)
+    ingest.publish_reports(read_table(spark, root, "pirep_responses"), out)
+    ingest.ingest_advisory_responses(read_table(spark, root, "advisory_responses"), out)
+    written = {(r.feed, r.seq): r for r in spark.read.parquet(f"{out}/ingest_counts").collect()}
+    want = {(r.feed, r.seq): r for r in quality.ingest_counts(spark, root).collect()}
+    assert set(written) == set(want)
+    for key, w in want.items():
+        got = written[key]
+        assert (got.items, got.rejected) == (w.items, w.rejected)
+        if key[0] != "states":
+            assert got.accepted == w.accepted
+    flights = spark.read.parquet(f"{out}/flights")
+    assert sum(r.accepted for k, r in written.items() if k[0] == "states") == flights.count()
