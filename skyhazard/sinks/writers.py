@@ -71,7 +71,7 @@ def write_split(classified: DataFrame, status: str, accepted: str,
 
 def write_accepted_and_rejects(classified: DataFrame, out: str, name: str, accepted: str,
                                reasons: Sequence[str], accepted_cols: Sequence[str]) -> None:
-    """Messages: accepted rows to ``out/name`` and ``(seq, value, reason)`` to ``out/name_rejects``."""
+    """Messages: accepted rows to ``out/name``, ``(seq, value, reason)`` to ``out/name_rejects``."""
     write_split(classified, "outcome", accepted, accepted_cols, f"{out}/{name}", reasons,
                 ["seq", "value", "reason"], f"{out}/{name}_rejects")
 

@@ -83,7 +83,8 @@ def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG, echo_rows: int = 0):
             keep.setdefault(name, V.Retention(spark, f"{out}/{name}"))
         b = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            tel = T.classify_telemetry(b.filter(F.col("topic") == "telemetry").select("seq", "value"))
+            tel = T.classify_telemetry(
+                b.filter(F.col("topic") == "telemetry").select("seq", "value"))
             rep = R.classify_reports(b.filter(F.col("topic") == "reports").select("seq", "value"),
                                      position_only=True)
             states_dir = C.batch_dir(f"{out}/aircraft_states", batch_id)

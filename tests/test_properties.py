@@ -40,7 +40,8 @@ def model(events):
     return out
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(event, min_size=1, max_size=40))
 def test_enrichment_equals_sequential_model(spark, events):
     tel, rep = [], []

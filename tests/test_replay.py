@@ -14,7 +14,8 @@ from tests.conftest import data_dir
 
 
 def _batches(spark, root):
-    tel = read_table(spark, root, "telemetry").select(F.lit("telemetry").alias("topic"), "seq", "value")
+    tel = (read_table(spark, root, "telemetry")
+           .select(F.lit("telemetry").alias("topic"), "seq", "value"))
     rep = read_table(spark, root, "report_messages").select(F.lit("reports").alias("topic"), "seq",
                                                             "value")
     both = tel.unionByName(rep)

@@ -86,7 +86,8 @@ def test_zone_ids_and_versions(spark):
 
 def test_compaction_merges_only_consecutive_equal_versions(spark):
     rows = [(1, "A", "x", 1.0, 1.0, 2), (2, "A", "x", 1.0, 1.0, 3), (3, "A", "y", 1.0, 1.0, 4),
-            (4, "A", "x", 1.0, 1.0, None), (5, "B", None, 2.0, 2.0, 6), (6, "B", None, 2.0, 2.0, None)]
+            (4, "A", "x", 1.0, 1.0, None), (5, "B", None, 2.0, 2.0, 6),
+            (6, "B", None, 2.0, 2.0, None)]
     v = (spark.createDataFrame(rows, "valid_from bigint, zone_id string, hazard_type string, "
                                      "latitude double, longitude double, valid_to bigint")
          .withColumn("first_seq", F.min("valid_from").over(Window.partitionBy("zone_id"))))
@@ -215,7 +216,8 @@ def test_advisory_items(spark):
     assert rows[(3, 1)].type == "UNKNOWN" and rows[(3, 1)].geometry == "null"
     assert rows[(3, 1)].properties == "null"
     assert not [k for k in rows if k[0] == 4]
-    rej = sorted((r.response_seq, r.item_index, r.reason) for r in A.advisory_rejects(resp).collect())
+    rej = sorted((r.response_seq, r.item_index, r.reason)
+                 for r in A.advisory_rejects(resp).collect())
     assert rej == [(2, 6, "not_object"), (3, 2, "null_properties")]
 
 
