@@ -23,9 +23,16 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import regex
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyhazard.llm.batches import text_slices
 
 # Most words remembered by one encoder; the cache is emptied when it is full.
 CACHE_WORDS = 300_000
@@ -368,6 +375,28 @@ def _split_pattern(d: dict) -> str:
     raise ValueError("the vocabulary has no word-splitting pattern")
 
 
+def _round_trip(batches: Iterator[pa.RecordBatch], spec: Broadcast) -> Iterator[pa.RecordBatch]:
+    encoder = shared_encoder(spec.value)
+    decoder = Decoder(spec.value)
+    for b in text_slices(batches, "text"):
+        ids = encoder.encode_bytes(b.column("text").to_pylist())
+        text = [b"".join(decoder.library_text(np.frombuffer(x, "<u4"))) for x in ids]
+        yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(ids, pa.binary()), pa.array(text, pa.binary())],
+                                         names=["id", "ids", "decoded"])
+
+
+def encode_and_decode(docs: DataFrame, spec: Broadcast, id_column: str = "doc_id",
+                      text_column: str = "text") -> DataFrame:
+    """Per row: id, ``ids`` (little-endian unsigned 32-bit) and ``decoded``, their text in UTF-8.
+
+    ``spec`` is the broadcast vocabulary file.  A null or empty text has no ids
+    and decodes to an empty text.
+    """
+    narrow = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return (narrow.mapInArrow(partial(_round_trip, spec=spec), "id long, ids binary, decoded binary")
+            .withColumnRenamed("id", id_column))
+
+
 _ENCODERS: dict[int, Encoder] = {}
 
 
