@@ -38,7 +38,8 @@ class Rule(NamedTuple):
 # Path rules, and domains that are blocked with their subdomains where no rule fits.
 RULES = (Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("example.org", "/en/1", "block"),
          Rule("com", "/fr/", "allow"), Rule("com", "/de/", "block"))
-BLOCKED_DOMAINS = ("ads-track.example.com", "casino-win.example.com")
+BLOCKED_DOMAINS = tuple(f"{name}.example.{end}" for end in ("com", "net", "org") for name in (
+    "ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"))
 
 
 def with_url_parts(urls: DataFrame, url: str = "url") -> DataFrame:
