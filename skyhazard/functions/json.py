@@ -1,7 +1,7 @@
 """JSON helpers over Spark's VARIANT type.
 
 Messages and landed responses arrive as JSON text.  They are parsed once with
-``try_parse_json`` (invalid text gives SQL NULL) and fields are read with
+``parse`` (invalid text gives SQL NULL) and fields are read with
 ``try_variant_get``.  An absent key gives SQL NULL while an explicit JSON
 ``null`` gives a variant null, so the two stay distinguishable, which the
 "default only when the key is absent" rules depend on.
@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Kinds reported by json_kind().
+# Texts from this size on may not fit into a VARIANT.
+MOST_BYTES = 128 << 20
+
+# Kinds reported by top_kind().
 STRING, INTEGER, NUMBER, BOOLEAN, NULL, OBJECT, ARRAY = (
     "string", "integer", "number", "boolean", "null", "object", "array")
 
@@ -22,8 +25,20 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL for NULL, empty or invalid text."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Parse JSON text into a VARIANT; NULL for NULL, empty or invalid text.
+
+    Spark's parser stops after the first value and ignores what follows, so the
+    text is parsed as the first item of an array that a mark closes: anything
+    after the value makes the array invalid or moves the mark.  A document too
+    large for a VARIANT stops the job instead of counting as invalid.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    mark = F.xxhash64(t)
+    both = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(both, "$[1]", "bigint") == mark
+    return (F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+            .when(both.isNull() & (F.octet_length(t) >= MOST_BYTES),
+                  F.raise_error(F.lit("a JSON document is too large to parse")).cast("variant")))
 
 
 def path(key: str) -> str:
@@ -46,25 +61,6 @@ def has_key(v: Column, key: str) -> Column:
     return F.coalesce(field(v, key).isNotNull(), F.lit(False))
 
 
-def json_kind(v: Column) -> Column:
-    """The JSON kind of a variant value, or NULL when ``v`` is SQL NULL.
-
-    Integers written without fraction or exponent are ``integer``; other
-    numbers are ``number``.  Spark stores ``5.0`` as a decimal, so it is a
-    ``number``, as in Python's json module.
-    """
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(s == "STRING", STRING)
-            .when(s.isin(*_INTEGER_TYPES), INTEGER)
-            .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), NUMBER)
-            .when(s == "BOOLEAN", BOOLEAN)
-            .when(s == "VOID", NULL)
-            .when(s.startswith("OBJECT"), OBJECT)
-            .when(s.startswith("ARRAY"), ARRAY)
-            .otherwise("other"))
-
-
 def top_kind(text: Column | str, v: Column) -> Column:
     """Kind of a whole JSON document from its first non-blank character.
 
@@ -110,17 +106,6 @@ def type_fits(name: Column, sql_type: str) -> Column:
     return ok
 
 
-def kind_fits(kind: Column, sql_type: str) -> Column:
-    """Whether a present, non-null JSON value of ``kind`` fits a column of ``sql_type``.
-
-    Strings fit text, integers fit BIGINT, any number fits DOUBLE and booleans
-    fit BOOLEAN.  A JSON null fits every type.
-    """
-    allowed = {"string": [STRING], "bigint": [INTEGER], "double": [INTEGER, NUMBER],
-               "boolean": [BOOLEAN]}[sql_type]
-    return kind.isNull() | (kind == NULL) | kind.isin(*allowed)
-
-
 def array_items(v: Column, json_path: str = "$") -> Column:
     """The elements of the array at ``json_path`` as variants; NULL if it is not an array."""
     return F.try_variant_get(v, json_path, "array<variant>")
@@ -138,4 +123,4 @@ def canonical(text: Column | str) -> Column:
     is not JSON is kept as given so it still compares exactly.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.to_json(F.try_parse_json(t)), t)
+    return F.coalesce(F.to_json(parse(t)), t)

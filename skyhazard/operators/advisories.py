@@ -188,3 +188,21 @@ def advisory_dedup(advisories: DataFrame) -> DataFrame:
                     F.col("__r.geometry").alias("geometry"),
                     F.col("__r.properties").alias("properties"), "polls", "first_ingested",
                     "last_ingested"))
+
+
+def with_validity(advisories: DataFrame) -> DataFrame:
+    """Add ``valid_from`` and ``valid_to``, as the top level of ``properties`` states them.
+
+    ``validTimeFrom`` or else ``validTime`` starts the window and
+    ``validTimeTo`` ends it.  What isn't a JSON number counts as missing.
+    """
+    df = with_settled_column(advisories, "__p", J.parse("properties"))
+
+    def number(key: str) -> Column:
+        v = J.field(F.col("__p"), key)
+        kind = J.type_name(v)
+        return F.when(~kind.isin("VOID", "STRING", "BOOLEAN") & J.type_fits(kind, "double"),
+                      J.get(F.col("__p"), key, "double"))
+
+    return (df.withColumn("valid_from", F.coalesce(number("validTimeFrom"), number("validTime")))
+            .withColumn("valid_to", number("validTimeTo")).drop("__p"))

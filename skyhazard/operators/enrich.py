@@ -99,9 +99,12 @@ def hazard_counts(enriched: DataFrame, key: str = "seq") -> DataFrame:
 
 
 def zone_hits(matches: DataFrame, key: str = "seq") -> DataFrame:
-    """Per zone id: positions inside one of its current versions, and distinct aircraft."""
+    """Per zone id: positions inside one of its current versions, and distinct aircraft.
+
+    One version of an id is current at a time, so a position meets an id once.
+    """
     return (matches.groupBy("zone_id")
-            .agg(F.count_distinct(key).alias("positions"),
+            .agg(F.count(key).alias("positions"),
                  F.count_distinct("icao24").alias("aircraft")))
 
 

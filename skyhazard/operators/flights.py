@@ -164,11 +164,11 @@ def distinct_aircraft_per_hour(flights: DataFrame, lg_k: int = 14) -> DataFrame:
 
     Uses mergeable HLL sketches (``hll_sketch_agg``), so per-hour state is a
     few kilobytes whatever the data size; small hours are counted exactly by
-    the sketch's list mode.
+    the sketch's list mode.  The sketch skips empty text, hence the prefix.
     """
     return (flights.groupBy(hour_start(F.col("ingestion_timestamp")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("icao24", lg_k))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("_"), "icao24"), lg_k))
                  .cast("double").alias("aircraft")))
 
 

@@ -56,13 +56,15 @@ def box_cells(boxes: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame
              .withColumn("cy", F.explode(G.cells_between(F.col("y_lo"), F.col("y_hi"), cell_deg))))
 
 
-def ring_cells(rings: DataFrame, ring: str = "ring",
-               cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+def ring_cells(rings: DataFrame, ring: str = "ring", cell_deg: float = DEFAULT_CELL_DEG,
+               span: tuple[float, float, float, float] | None = None) -> DataFrame:
     """Each ring once per cell of its bounding box, with the box in ``x_lo..y_hi``.
 
     The ring's edges are computed once here (``__edges``), before the rows
     are replicated per cell and joined.  Rings with fewer than 3 vertices or
-    a non-finite vertex contain nothing and are left out.
+    a non-finite vertex contain nothing and are left out.  ``span``, the points'
+    least and greatest x and y, keeps a far vertex from making cells that no
+    point lies in.
     """
     r = F.col(ring)
     finite = F.forall(r, lambda p: G.is_finite(p["lon"]) & G.is_finite(p["lat"]))
@@ -71,8 +73,15 @@ def ring_cells(rings: DataFrame, ring: str = "ring",
          .withColumn("x_lo", x_lo).withColumn("x_hi", x_hi)
          .withColumn("y_lo", y_lo).withColumn("y_hi", y_hi)
          .withColumn("__edges", G.ring_edges(r)))
-    return (z.withColumn("cx", F.explode(G.cells_between(F.col("x_lo"), F.col("x_hi"), cell_deg)))
-             .withColumn("cy", F.explode(G.cells_between(F.col("y_lo"), F.col("y_hi"), cell_deg))))
+    box = [F.col(c) for c in ("x_lo", "x_hi", "y_lo", "y_hi")]
+    if span:
+        limits = [F.lit(float(v)) for v in span]
+        z = z.filter((box[0] <= limits[1]) & (box[1] >= limits[0])
+                     & (box[2] <= limits[3]) & (box[3] >= limits[2]))
+        box = [F.greatest(box[0], limits[0]), F.least(box[1], limits[1]),
+               F.greatest(box[2], limits[2]), F.least(box[3], limits[3])]
+    return (z.withColumn("cx", F.explode(G.cells_between(box[0], box[1], cell_deg)))
+             .withColumn("cy", F.explode(G.cells_between(box[2], box[3], cell_deg))))
 
 
 def _box(x: Column, y: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyhazard.functions import ordered as O
@@ -54,27 +54,36 @@ def enrich_flights_asof(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advisories_in_force(advisories: DataFrame) -> DataFrame:
-    """Distinct advisories with their ring and the span of polls that returned them."""
-    d = A.advisory_dedup(advisories)
+    """Distinct advisories with their ring and when they hold (``in_force_from``, ``in_force_to``).
+
+    The window stated in the properties decides.  Without a stated start an
+    advisory holds from the first poll that returned it, and without a stated
+    end until its source is polled next after the last one that did.
+    """
+    d = A.with_validity(A.advisory_dedup(advisories))
+    polls = advisories.select("source", F.col("ingested_at").alias("last_ingested")).distinct()
+    polls = polls.withColumn("next_poll", F.lead("last_ingested").over(
+        Window.partitionBy("source").orderBy("last_ingested")))
+    windows = d.join(polls, ["source", "last_ingested"], "left").select(
+        F.col("first_seq").alias("seq"), F.coalesce("valid_from", "first_ingested").alias("in_force_from"),
+        F.coalesce("valid_to", "next_poll", "last_ingested").alias("in_force_to"))
     rings = A.advisory_rings(d.withColumnRenamed("first_seq", "seq"))
-    return (rings.join(d.select(F.col("first_seq").alias("seq"), "first_ingested", "last_ingested"),
-                       "seq")
-            .withColumnRenamed("seq", "advisory_seq"))
+    return rings.join(windows, "seq").withColumnRenamed("seq", "advisory_seq")
 
 
 def advisories_at(flights: DataFrame, advisories: DataFrame, cell_deg: float = 1.0) -> DataFrame:
     """Flight positions inside advisories in force at their ingestion time.
 
-    An advisory is in force from the first to the last poll that returned it
-    (feeds return the whole active set on every poll).  Containment is
-    strict, against the advisory's single ring.
+    Containment is strict, against the advisory's single ring.
     """
-    rings = S.ring_cells(advisories_in_force(advisories), "ring", cell_deg)
     pts = S.point_cells(flights.select("seq", "icao24", "longitude", "latitude",
                                        "ingestion_timestamp"), "longitude", "latitude", cell_deg)
+    span = pts.agg(F.min("longitude"), F.max("longitude"), F.min("latitude"), F.max("latitude")).first()
+    rings = S.ring_cells(advisories_in_force(advisories), "ring", cell_deg,
+                         span if span[0] is not None else None)
     t = F.col("ingestion_timestamp")
     m = S.join_points_in_rings(pts, rings, "longitude", "latitude",
-                               (F.col("first_ingested") <= t) & (t <= F.col("last_ingested")))
+                               (F.col("in_force_from") <= t) & (t <= F.col("in_force_to")))
     return m.select("seq", "icao24", "advisory_seq", "source", "type")
 
 

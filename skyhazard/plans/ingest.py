@@ -19,7 +19,7 @@ from skyhazard.operators import reports as R
 from skyhazard.operators import tracking as K
 from skyhazard.plans import quality as Q
 from skyhazard.sinks import writers as W
-from skyhazard.session import new_workspace
+from skyhazard.session import new_workspace, run_part
 from skyhazard.sources import read_table
 
 
@@ -53,10 +53,12 @@ def ingest_flights(responses: DataFrame, out: str, mode: str = "append", part: s
 
     Rejected vectors go to ``out/state_vector_rejects`` and accepted rows per
     response to ``out/ingest_counts``.  Nothing is de-duplicated on write.
-    ``part`` names a sub-folder (such as one micro-batch) to write into.
+    ``part`` names a sub-folder (such as one micro-batch) to write into; without
+    it each run gets its own, and counts and inserts only its own rows.
     With ``database`` (keyword arguments of ``write_jdbc``: url, table,
     properties ...) the accepted rows are also appended to that table.
     """
+    part = part or run_part()
     c = FL.classified_vectors(responses)
     c = c.withColumn("outcome", F.when(
         (F.col("outcome") == FL.ACCEPTED)
@@ -79,7 +81,7 @@ def ingest_flight_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Saved state-vector responses to flight rows in the US box, appended to a flights table."""
     out = new_workspace(spark, "ingest_flight_snapshots")
     ingest_flights(read_table(spark, root, "state_responses"), out)
-    return spark.read.parquet(f"{out}/flights")
+    return spark.read.parquet(f"{out}/flights").drop("run")
 
 
 def flights_in_box(spark: SparkSession, root: str) -> DataFrame:
@@ -139,6 +141,7 @@ def publish_reports(responses: DataFrame, out: str, mode: str = "append", part:
     unkeyed JSON messages with null fields included, ``out/pirep_rejects``
     the rejects.
     """
+    part = part or run_part()
     c = P.classify_items(P.explode_items(responses))
     box = P.REPORT_BOX
     c = c.withColumn("outcome", F.when(
@@ -164,7 +167,7 @@ def publish_pilot_reports(spark: SparkSession, root: str) -> DataFrame:
     """Saved pilot-report responses to turbulence report messages inside the report box."""
     out = new_workspace(spark, "publish_pilot_reports")
     publish_reports(read_table(spark, root, "pirep_responses"), out)
-    return spark.read.parquet(f"{out}/reports")
+    return spark.read.parquet(f"{out}/reports").drop("run")
 
 
 def fresh_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -194,6 +197,7 @@ def ingest_advisory_responses(responses: DataFrame, out: str, mode: str = "appen
     ``write_jdbc``) both tables are also appended to the database tables
     ``isigmet`` and ``gairmet``, created if absent.
     """
+    part = part or run_part()
     c = A.classified_items(responses)
     c = c.persist()
     try:
@@ -222,7 +226,8 @@ def ingest_advisories(spark: SparkSession, root: str) -> DataFrame:
     """Saved advisory responses normalized and appended to the isigmet and gairmet tables."""
     out = new_workspace(spark, "ingest_advisories")
     ingest_advisory_responses(read_table(spark, root, "advisory_responses"), out)
-    return spark.read.parquet(f"{out}/isigmet").unionByName(spark.read.parquet(f"{out}/gairmet"))
+    return (spark.read.parquet(f"{out}/isigmet").unionByName(spark.read.parquet(f"{out}/gairmet"))
+            .drop("run"))
 
 
 def advisory_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -238,6 +243,11 @@ def advisory_rings(spark: SparkSession, root: str) -> DataFrame:
     return A.advisory_rings(read_table(spark, root, "advisories"))
 
 
+def advisory_validity(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored advisory with the validity window that its properties state."""
+    return A.with_validity(read_table(spark, root, "advisories"))
+
+
 def advisory_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Advisories re-appended on every poll collapsed with poll count and time span."""
     return A.advisory_dedup(read_table(spark, root, "advisories"))

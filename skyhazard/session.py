@@ -42,3 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/skyhazard/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_part() -> str:
+    """A sub-folder of a table for the rows of one run."""
+    return f"/run={uuid.uuid4().hex[:12]}"

@@ -95,7 +95,7 @@ def test_advisories_at_positions_equals_brute_force(spark):
         for f in flights:
             if f.longitude is None or f.latitude is None or f.longitude == 0 or f.latitude == 0:
                 continue
-            if a.first_ingested <= f.ingestion_timestamp <= a.last_ingested and _inside(
+            if a.in_force_from <= f.ingestion_timestamp <= a.in_force_to and _inside(
                     ring, f.longitude, f.latitude):
                 want.add((f.seq, a.advisory_seq))
     got = [(r.seq, r.advisory_seq) for r in hazards.advisories_at_positions(spark, root).collect()]
