@@ -134,14 +134,14 @@ def flights_in_box(flights: DataFrame, min_lat: float = US_BOX["min_lat"],
 def flight_dedup(flights: DataFrame) -> DataFrame:
     """Collapse rows that agree on everything but seq and ingestion time, with a copy count.
 
-    Keeps the lowest-seq row of each group whole.  Grouping is null-safe and
+    Keeps the lowest-seq row of each group.  Grouping is null-safe and
     partially aggregated before the shuffle.
     """
     content = [c for c in FLIGHT_COLUMNS if c != "ingestion_timestamp"]
-    first = F.min_by(F.struct("seq", *FLIGHT_COLUMNS), "seq")
     return (flights.groupBy(*content)
-            .agg(first.alias("__r"), F.count(F.lit(1)).alias("copies"))
-            .select(*[F.col("__r." + c).alias(c) for c in ["seq", *FLIGHT_COLUMNS]], "copies"))
+            .agg(F.min_by("ingestion_timestamp", "seq").alias("ingestion_timestamp"),
+                 F.min("seq").alias("seq"), F.count(F.lit(1)).alias("copies"))
+            .select("seq", *FLIGHT_COLUMNS, "copies"))
 
 
 def telemetry_messages(flights: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 The tracker remembers, per ``icao24`` (case matters), the state from the
 last-arrived message (highest seq), replaced whole, nulls included, even when
 it is older by ``last_contact`` than what came before.  Latest-per-key is an
-aggregate (``max_by`` over a struct) and so runs with partial aggregation; the
+aggregate (``max_by``) and so runs with partial aggregation; the
 ordered scans (previous contact, running newest contact) use the skew-safe
 bucketed helpers because one aircraft can hold a large share of all rows.
 """
@@ -20,20 +20,25 @@ STATE_COLUMNS = ["lat", "lon", "alt", "velocity", "last_contact"]
 
 
 def latest_aircraft_state(states: DataFrame) -> DataFrame:
-    """One row per icao24 from its highest-seq state, with the number of messages."""
-    last = F.max_by(F.struct("seq", *STATE_COLUMNS), "seq")
-    return (states.groupBy("icao24")
-            .agg(last.alias("__s"), F.count(F.lit(1)).alias("messages"))
-            .select("icao24", *[F.col("__s." + c).alias(c) for c in ["seq", *STATE_COLUMNS]],
-                    "messages"))
+    """One row per icao24 from its highest-seq state, with the number of messages.
+
+    One ``max_by`` per number keeps this a hash aggregate; over a struct it would sort all rows.
+    """
+    return states.groupBy("icao24").agg(
+        F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in STATE_COLUMNS],
+        F.count(F.lit(1)).alias("messages"))
 
 
 def current_positions(flights: DataFrame) -> DataFrame:
-    """The highest-seq flights row of every non-null icao24, all columns taken whole."""
-    last = F.max_by(F.struct("seq", *FLIGHT_COLUMNS), "seq")
-    return (flights.filter(F.col("icao24").isNotNull()).groupBy("icao24")
-            .agg(last.alias("__r"))
-            .select(*[F.col("__r." + c).alias(c) for c in ["seq", *FLIGHT_COLUMNS]]))
+    """The highest-seq flights row of every non-null icao24, all columns taken whole.
+
+    The highest seqs are found from two columns and joined back; of rows stored
+    twice under one seq, one stays.
+    """
+    last = (flights.filter(F.col("icao24").isNotNull()).groupBy("icao24")
+            .agg(F.max("seq").alias("seq")))
+    return (flights.join(last, ["icao24", "seq"]).dropDuplicates(["icao24", "seq"])
+            .select("seq", *FLIGHT_COLUMNS))
 
 
 def previous_contact(states: DataFrame, width: float) -> DataFrame:
@@ -69,8 +74,6 @@ def merge_latest_state(current: DataFrame, updates: DataFrame) -> DataFrame:
              .drop("__stored"))
     batch = latest_aircraft_state(fresh)
     both = current.unionByName(batch)
-    last = F.max_by(F.struct("seq", *STATE_COLUMNS), "seq")
-    return (both.groupBy("icao24")
-            .agg(last.alias("__s"), F.sum("messages").alias("messages"))
-            .select("icao24", *[F.col("__s." + c).alias(c) for c in ["seq", *STATE_COLUMNS]],
-                    "messages"))
+    return both.groupBy("icao24").agg(
+        F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in STATE_COLUMNS],
+        F.sum("messages").alias("messages"))

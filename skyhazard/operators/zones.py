@@ -133,29 +133,27 @@ def compact_zone_versions(reports: DataFrame) -> DataFrame:
     return compact_versions(zone_versions(reports, width), width)
 
 
-def current_zones(reports: DataFrame) -> DataFrame:
-    """The last-arrived version of every zone id, with the id's first arrival.
+def last_versions(reports: DataFrame) -> DataFrame:
+    """The last-arrived version of every zone id, with the id's first arrival and version count.
 
-    One aggregate with partial aggregation: ``max_by`` over a struct replaces
-    the zone whole, nulls included.
+    The ids' highest seqs are found first and joined back, so that the text of
+    the reports is neither sorted nor carried through the aggregation.
     """
     z = _zone_rows(reports)
-    last = F.max_by(F.struct("hazard_type", "latitude", "longitude", "seq"), "seq")
-    return (z.groupBy("zone_id")
-            .agg(last.alias("__z"), F.min("seq").alias("first_seq"),
-                 F.count(F.lit(1)).alias("versions"))
-            .select("zone_id", F.col("__z.hazard_type").alias("hazard_type"),
-                    G.square(F.col("__z.longitude"), F.col("__z.latitude")).alias("geometry"),
-                    "first_seq", F.col("__z.seq").alias("last_seq"), "versions"))
+    last = z.groupBy("zone_id").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("seq"),
+                                    F.count(F.lit(1)).alias("versions"))
+    return (z.join(last, ["zone_id", "seq"]).dropDuplicates(["zone_id", "seq"])
+            .select("zone_id", "hazard_type", "latitude", "longitude", "first_seq",
+                    F.col("seq").alias("last_seq"), "versions"))
+
+
+def current_zones(reports: DataFrame) -> DataFrame:
+    """The last version of every zone id as a square, replaced whole, nulls included."""
+    return last_versions(reports).select(
+        "zone_id", "hazard_type", G.square(F.col("longitude"), F.col("latitude")).alias("geometry"),
+        "first_seq", "last_seq", "versions")
 
 
 def zones_as_of(reports: DataFrame, at_seq: int) -> DataFrame:
     """Zones current just before arrival point ``at_seq`` (reports with seq < at_seq)."""
-    z = _zone_rows(reports.filter(F.col("seq") < F.lit(at_seq)))
-    last = F.max_by(F.struct("hazard_type", "latitude", "longitude", "seq"), "seq")
-    return (z.groupBy("zone_id")
-            .agg(last.alias("__z"), F.min("seq").alias("first_seq"))
-            .select("zone_id", F.col("__z.hazard_type").alias("hazard_type"),
-                    F.col("__z.latitude").alias("latitude"),
-                    F.col("__z.longitude").alias("longitude"),
-                    "first_seq", F.col("__z.seq").alias("last_seq")))
+    return last_versions(reports.filter(F.col("seq") < F.lit(at_seq))).drop("versions")

@@ -46,7 +46,9 @@ def enrich_flights(flights: DataFrame, reports: DataFrame, width: float) -> Data
 def enrich_flights_asof(spark: SparkSession, root: str) -> DataFrame:
     """Backfill: every stored flight row tagged with the zones known at its ingestion time."""
     out = new_workspace(spark, "enrich_flights_asof")
-    reports = R.decode_reports(read_table(spark, root, "report_messages"), position_only=True)
+    W.write_table(R.decode_reports(read_table(spark, root, "report_messages"), position_only=True),
+                  f"{out}/reports")
+    reports = spark.read.parquet(f"{out}/reports")
     width = O.bucket_width(reports.select("ingestion_timestamp"), "ingestion_timestamp")
     W.write_table(enrich_flights(read_table(spark, root, "flights"), reports, width),
                   f"{out}/enriched_flights")

@@ -156,7 +156,7 @@ def compact_zone_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def current_zones(spark: SparkSession, root: str) -> DataFrame:
     """The last-arrived version of every zone id."""
-    return Z.current_zones(_decoded_reports(spark, root))
+    return Z.current_zones(stage_reports(spark, root, new_workspace(spark, "current_zones")))
 
 
 def zones_as_of(spark: SparkSession, root: str, at_seq: int | None = None) -> DataFrame:
@@ -164,7 +164,7 @@ def zones_as_of(spark: SparkSession, root: str, at_seq: int | None = None) -> Da
     if at_seq is None:
         lo, hi = _reports(spark, root).agg(F.min("seq"), F.max("seq")).first()
         at_seq = ((lo or 0) + (hi or 0)) // 2
-    return Z.zones_as_of(_decoded_reports(spark, root), at_seq)
+    return Z.zones_as_of(stage_reports(spark, root, new_workspace(spark, "zones_as_of")), at_seq)
 
 
 # --- enrichment ---------------------------------------------------------------------
@@ -264,4 +264,5 @@ def zone_hits(spark: SparkSession, root: str) -> DataFrame:
 def aircraft_in_current_zones(spark: SparkSession, root: str) -> DataFrame:
     """Current zones containing each aircraft's latest position (arrival order ignored)."""
     latest = K.latest_aircraft_state(_states(spark, root))
-    return E.zones_containing(latest, Z.current_zones(_decoded_reports(spark, root)))
+    reports = stage_reports(spark, root, new_workspace(spark, "aircraft_in_current_zones"))
+    return E.zones_containing(latest, Z.current_zones(reports))

@@ -1,10 +1,8 @@
 """Versioned snapshot folders: ``<base>/v=<n>/...`` with a commit marker per version.
 
-Streaming state that outgrows memory (zone tables, latest states, counts)
-is kept as one immutable snapshot per micro-batch on the shared folder.
-Version n is written from version n-1 and the batch; a replayed batch
-rewrites the same version with the same content, and the previous version
-stays until the new one is committed.
+A table that merges change lives on the shared folder as immutable versions.
+Version n is written from version n-1 and a batch of changes, and readers see
+it once it is committed.
 """
 
 from __future__ import annotations
@@ -48,25 +46,3 @@ def commit(spark: SparkSession, base: str, version: int) -> None:
 def exists(spark: SparkSession, path: str) -> bool:
     _, p, fs = _fs(spark, path)
     return bool(fs.exists(p))
-
-
-class Retention:
-    """Removes snapshot versions this job wrote earlier in the same run.
-
-    After version n commits, versions below n-1 that this object recorded as
-    written are deleted; version n-1 stays as the fallback until n+1 commits.
-    Versions written by other runs are never touched.
-    """
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base
-        self.written: set[int] = set()
-
-    def committed(self, version: int) -> None:
-        self.written.add(version)
-        jvm, _, fs = _fs(self.spark, self.base)
-        for v in sorted(self.written):
-            if v < version - 1:
-                fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.base}/v={v}"), True)
-                self.written.discard(v)

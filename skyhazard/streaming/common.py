@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skyhazard.sinks import versions as V
 from skyhazard.sources.tables import spread
@@ -43,28 +44,16 @@ def run(stream: DataFrame, process, checkpoint: str, name: str) -> None:
         raise exc
 
 
-def read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
-    """All micro-batch outputs under ``base`` (empty with ``schema`` when there are none)."""
-    if not V.exists(spark, base):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(base).drop("batch")
-
-
-def read_latest(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
-    """Table ``name`` of the latest committed snapshot under ``base``."""
-    v = V.latest_version(spark, base)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{base}/v={v}/{name}")
-
+def read_batches(spark: SparkSession, base: str, schema: str | StructType,
+                 before: int | None = None) -> DataFrame:
+    """All micro-batch outputs under ``base`` (empty with ``schema`` when there are none).
 
-def previous_snapshot(spark: SparkSession, base: str, name: str, batch_id: int,
-                      schema: str) -> DataFrame:
-    """Table ``name`` of the latest snapshot committed before ``batch_id``."""
-    v = V.latest_version(spark, base, below=batch_id)
-    if v is None:
+    ``before`` leaves out that micro-batch and later ones, as a replayed batch must.
+    """
+    if not V.exists(spark, base):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{base}/v={v}/{name}")
+    rows = spark.read.parquet(base)
+    return (rows if before is None else rows.filter(F.col("batch") < before)).drop("batch")
 
 
 def tagged_union(**streams: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Stream enrichment: tag each position on arrival with the zones known at that moment.
-
-Both topics are merged into one tagged stream.  For micro-batch n the job
-loads zone snapshot n-1 (one current version per id with its first arrival),
-treats it as earlier than the batch, builds zone versions from the snapshot
-plus the batch's reports, runs the batch as-of join for the batch's
-positions, and writes the enriched positions, the rejects, zone snapshot n
-and running per-aircraft exposure counts n.  Zones never expire; state
-grows with the number of zone ids, on storage rather than in memory.
+"""Stream enrichment: tag each position with the zones known at the moment it arrived.
+
+Both topics are merged into one tagged stream.  Each micro-batch adds its decoded
+positions and reports to tables that keep all of them, and tags its positions
+with the zone versions that all reports so far define.  Topics may land unevenly:
+when a report comes in after positions that arrived later than it, those inside
+one of its zone's squares are tagged again, and readers take the last tags of a
+position.  The result is therefore the same for any micro-batch split.
+
+All tables only grow: a batch writes its own folders, a replayed one writes them
+again, and nothing is rewritten.  Exposure counts are kept as one signed change
+per batch and aircraft, which readers add up.
 """
 
 from __future__ import annotations
@@ -26,47 +29,56 @@ from skyhazard.sinks import writers as W
 from skyhazard.sources import read_topic_stream
 from skyhazard.streaming import common as C
 
-ZONE_STATE = ("zone_id string, hazard_type string, latitude double, longitude double, "
-              "first_seq bigint, last_seq bigint, versions bigint")
 EXPOSURE = "icao24 string, positions bigint, exposed bigint, entries bigint"
 ENRICHED = ("seq bigint, icao24 string, lat double, lon double, alt double, velocity double, "
             "last_contact double, processed_by string, active_hazards array<string>")
 
 
-def update_zone_state(previous: DataFrame, reports: DataFrame) -> DataFrame:
-    """Zone state after a batch of decoded reports: last version per id, first arrival, count."""
-    rows = (previous.select("zone_id", "hazard_type", "latitude", "longitude", "first_seq",
-                            F.col("last_seq").alias("seq"), "versions")
-            .unionByName(Z._zone_rows(reports).select(
-                "zone_id", "hazard_type", "latitude", "longitude",
-                F.col("seq").alias("first_seq"), "seq", F.lit(1).cast("long").alias("versions"))))
-    last = F.max_by(F.struct("hazard_type", "latitude", "longitude", "seq"), "seq")
-    return (rows.groupBy("zone_id")
-            .agg(last.alias("__z"), F.min("first_seq").alias("first_seq"),
-                 F.sum("versions").alias("versions"))
-            .select("zone_id", "__z.hazard_type", "__z.latitude", "__z.longitude", "first_seq",
-                    F.col("__z.seq").alias("last_seq"), "versions"))
-
-
-def batch_versions(previous: DataFrame, reports: DataFrame) -> DataFrame:
-    """Compacted zone versions from a zone snapshot (as earlier versions) and a batch of reports."""
-    rows = (previous.select("zone_id", "hazard_type", "latitude", "longitude",
-                            F.col("last_seq").alias("seq"), F.col("first_seq").alias("__first"))
-            .unionByName(Z._zone_rows(reports).withColumn("__first", F.col("seq"))))
-    width = O.bucket_width(rows.select("seq"), "seq")
-    firsts = rows.groupBy("zone_id").agg(F.min("__first").alias("first_seq"))
-    z = (rows.join(firsts, "zone_id")
-         .select("zone_id", "hazard_type", "latitude", "longitude",
-                 F.col("seq").alias("valid_from"), "first_seq"))
-    return Z.run_intervals(z, width)
-
-
-def update_exposure(previous: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Running per-aircraft exposure counts after a batch of enriched positions."""
-    return (previous.unionByName(E.exposure_by_aircraft(enriched))
-            .groupBy("icao24")
-            .agg(F.sum("positions").alias("positions"), F.sum("exposed").alias("exposed"),
-                 F.sum("entries").alias("entries")))
+def positions_to_revise(earlier: DataFrame, reports: DataFrame, new_reports: DataFrame) -> DataFrame:
+    """Those of the ``earlier`` positions whose tags ``new_reports`` can change.
+
+    A late report can add its own square, end the version before it, and move its
+    zone in the order of hazards.  All of this concerns only positions that arrived
+    after it and lie in a square of any of the zone's ``reports``.
+    """
+    since = Z._zone_rows(new_reports).groupBy("zone_id").agg(F.min("seq").alias("valid_from"))
+    squares = (Z._zone_rows(reports).select("zone_id", "latitude", "longitude").distinct()
+               .join(since, "zone_id")
+               .withColumn("hazard_type", F.lit(None).cast("string"))
+               .withColumn("valid_to", F.lit(None).cast("long"))
+               .withColumn("first_seq", F.col("valid_from")))
+    touched = E.hazard_matches(earlier, squares).select("seq").distinct()
+    return earlier.join(touched, "seq", "left_semi")
+
+
+def last_tags(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Every position that the stream below ``out`` has tagged, with its last tags.
+
+    ``before`` leaves out what that micro-batch and later ones wrote.
+    """
+    first = C.read_batches(spark, f"{out}/enriched", ENRICHED, before)
+    if not V.exists(spark, f"{out}/revised"):
+        return first
+    revised = spark.read.parquet(f"{out}/revised")
+    if before is not None:
+        revised = revised.filter(F.col("batch") < before)
+    newest = revised.groupBy("seq").agg(F.max("batch").alias("batch"))
+    revised = revised.join(newest, ["seq", "batch"]).drop("batch")
+    return first.join(revised, "seq", "left_anti").unionByName(revised)
+
+
+def exposure_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per-aircraft exposure counts of the stream below ``out``: the sum of all batches' changes."""
+    return _add_up(C.read_batches(spark, f"{out}/exposure_changes", EXPOSURE))
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("icao24").agg(
+        *[F.sum(c).alias(c) for c in ("positions", "exposed", "entries")])
+
+
+def _negative(counts: DataFrame) -> DataFrame:
+    return counts.select("icao24", *[(-F.col(c)).alias(c) for c in ("positions", "exposed", "entries")])
 
 
 def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG, echo_rows: int = 0):
@@ -75,20 +87,16 @@ def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG, echo_rows: int = 0):
     ``echo_rows`` > 0 also prints that many enriched positions of each batch
     to the console, for watching a running stream.
     """
-    keep = {}
-
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        for name in ['zones', 'counts']:
-            keep.setdefault(name, V.Retention(spark, f"{out}/{name}"))
+        states_dir = C.batch_dir(f"{out}/aircraft_states", batch_id)
+        reports_dir = C.batch_dir(f"{out}/reports", batch_id)
         b = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             tel = T.classify_telemetry(
                 b.filter(F.col("topic") == "telemetry").select("seq", "value"))
             rep = R.classify_reports(b.filter(F.col("topic") == "reports").select("seq", "value"),
                                      position_only=True)
-            states_dir = C.batch_dir(f"{out}/aircraft_states", batch_id)
-            reports_dir = C.batch_dir(f"{out}/reports", batch_id)
             W.write_split(tel, "outcome", T.ACCEPTED, T.state_columns(tag), states_dir,
                           T.REJECT_REASONS, ["seq", "value", "reason"],
                           C.batch_dir(f"{out}/telemetry_rejects", batch_id))
@@ -97,21 +105,32 @@ def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG, echo_rows: int = 0):
                           C.batch_dir(f"{out}/report_rejects", batch_id))
         finally:
             b.unpersist()
-        states = spark.read.parquet(states_dir)
-        reports = spark.read.parquet(reports_dir)
-        prev = C.previous_snapshot(spark, f"{out}/zones", "zones", batch_id, ZONE_STATE)
+
+        new_reports = spark.read.parquet(reports_dir)
+        reports = C.read_batches(spark, f"{out}/reports", new_reports.schema, batch_id + 1)
+        versions = Z.zone_intervals(reports, O.bucket_width(reports.select("seq"), "seq"))
         enriched_dir = C.batch_dir(f"{out}/enriched", batch_id)
-        W.write_table(E.enrich_with_hazards(states, batch_versions(prev, reports)), enriched_dir)
+        states = spark.read.parquet(states_dir)
+        W.write_table(E.enrich_with_hazards(states, versions), enriched_dir)
+        enriched = spark.read.parquet(enriched_dir)
         if echo_rows > 0:
-            spark.read.parquet(enriched_dir).orderBy("seq").show(echo_rows, truncate=False)
-        W.write_table(update_zone_state(prev, reports), f"{out}/zones/v={batch_id}/zones")
-        V.commit(spark, f"{out}/zones", batch_id)
-        keep["zones"].committed(batch_id)
-        prev_counts = C.previous_snapshot(spark, f"{out}/counts", "counts", batch_id, EXPOSURE)
-        W.write_table(update_exposure(prev_counts, spark.read.parquet(enriched_dir)),
-                      f"{out}/counts/v={batch_id}/counts")
-        V.commit(spark, f"{out}/counts", batch_id)
-        keep["counts"].committed(batch_id)
+            enriched.orderBy("seq").show(echo_rows, truncate=False)
+        changes = E.exposure_by_aircraft(enriched)
+
+        # Normally no earlier position arrived after a new report, and file statistics show it.
+        first_report = new_reports.agg(F.min("seq")).first()[0]
+        if first_report is not None:
+            earlier = (C.read_batches(spark, f"{out}/aircraft_states", states.schema, batch_id)
+                       .filter(F.col("seq") > first_report))
+            if not earlier.isEmpty():
+                revised_dir = C.batch_dir(f"{out}/revised", batch_id)
+                again = positions_to_revise(earlier, reports, new_reports)
+                W.write_table(E.enrich_with_hazards(again, versions), revised_dir)
+                revised = spark.read.parquet(revised_dir)
+                old = last_tags(spark, out, batch_id).join(revised, "seq", "left_semi")
+                changes = (changes.unionByName(E.exposure_by_aircraft(revised))
+                           .unionByName(_negative(E.exposure_by_aircraft(old))))
+        W.write_table(_add_up(changes), C.batch_dir(f"{out}/exposure_changes", batch_id))
     return process
 
 
@@ -132,11 +151,9 @@ def _run_on_tables(spark: SparkSession, root: str, name: str) -> str:
 
 def enrich_positions_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every enriched position written by the enrichment stream over the two topics."""
-    out = _run_on_tables(spark, root, "enrich_positions_stream")
-    return C.read_batches(spark, f"{out}/enriched", ENRICHED)
+    return last_tags(spark, _run_on_tables(spark, root, "enrich_positions_stream"))
 
 
 def hazard_exposure_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-aircraft exposure counts maintained by the enrichment stream."""
-    out = _run_on_tables(spark, root, "hazard_exposure_stream")
-    return C.read_latest(spark, f"{out}/counts", "counts", EXPOSURE)
+    return exposure_counts(spark, _run_on_tables(spark, root, "hazard_exposure_stream"))

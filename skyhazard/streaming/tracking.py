@@ -1,76 +1,68 @@
 """Stream tracking: emit a state row per telemetry message and keep the latest state.
 
-For micro-batch n the job emits the batch's state rows, then merges the
-batch into latest-state snapshot n-1: each aircraft's row is replaced whole
-by its highest-seq message, with ``previous_contact`` (the last_contact of
-the message just before it, from the batch or the stored state).  State
-never expires.
+Each micro-batch emits its state rows and writes one row for every aircraft it
+holds: the state of the highest-seq message, taken whole, and the message just
+before it.  Readers merge the rows of all batches, so a batch never rewrites
+other aircraft and the order in which messages land makes no difference.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhazard.functions import ordered as O
 from skyhazard.operators import telemetry as T
 from skyhazard.session import new_workspace
-from skyhazard.sinks import versions as V
 from skyhazard.sinks import writers as W
 from skyhazard.sources import read_topic_stream
 from skyhazard.streaming import common as C
 
-LATEST = ("icao24 string, seq bigint, lat double, lon double, alt double, velocity double, "
-          "last_contact double, processed_by string, previous_contact double, messages bigint")
-STATE_COLS = ["seq", "lat", "lon", "alt", "velocity", "last_contact", "processed_by",
-              "previous_contact"]
-
-
-def merge_latest(previous: DataFrame, states: DataFrame) -> DataFrame:
-    """Latest state per aircraft after a batch of state rows."""
-    rows = (previous.select("icao24", "seq", "last_contact", F.lit(True).alias("__stored"))
-            .unionByName(states.select("icao24", "seq", "last_contact",
-                                       F.lit(False).alias("__stored"))))
-    width = O.bucket_width(rows.select("seq"), "seq")
-    prev = (O.previous_value(rows, ["icao24"], ["seq"], "last_contact", "previous_contact",
-                             width, default=0.0)
-            .filter(~F.col("__stored")).select("seq", "previous_contact"))
-    batch = (states.join(prev, "seq")
-             .groupBy("icao24")
-             .agg(F.max_by(F.struct(*STATE_COLS), "seq").alias("__s"),
-                  F.count(F.lit(1)).alias("messages")))
-    stored = previous.select("icao24", F.struct(*STATE_COLS).alias("__s"), "messages")
-    return (stored.unionByName(batch).groupBy("icao24")
-            .agg(F.max_by("__s", "__s.seq").alias("__s"), F.sum("messages").alias("messages"))
-            .select("icao24", *[F.col("__s." + c).alias(c) for c in STATE_COLS], "messages"))
+STATE_COLS = ["seq", "lat", "lon", "alt", "velocity", "last_contact", "processed_by"]
+CHANGES = ("icao24 string, seq bigint, lat double, lon double, alt double, velocity double, "
+           "last_contact double, processed_by string, "
+           "before struct<seq: bigint, last_contact: double>, messages bigint")
+
+
+def latest_of_batch(states: DataFrame) -> DataFrame:
+    """Per aircraft: its last state, the message before that one, and the number of messages."""
+    width = O.bucket_width(states.select("seq"), "seq")
+    rows = O.previous_value(states, ["icao24"], ["seq"], F.struct("seq", "last_contact"), "before", width)
+    last = states.groupBy("icao24").agg(F.max("seq").alias("seq"), F.count(F.lit(1)).alias("messages"))
+    return rows.join(last, ["icao24", "seq"]).dropDuplicates(["icao24"]).select("icao24", *STATE_COLS, "before", "messages")
+
+
+def latest_states(spark: SparkSession, out: str) -> DataFrame:
+    """The latest-state table of the stream below ``out``, with ``previous_contact`` and ``messages``.
+
+    ``previous_contact`` is the last_contact of the message just before the last one (0 if none).
+    """
+    changes = C.read_batches(spark, f"{out}/latest_changes", CHANGES)
+    last = changes.groupBy("icao24").agg(F.max("seq").alias("last_seq"), F.sum("messages").alias("messages"))
+    rows = changes.drop("messages").join(last, "icao24")
+    is_last = F.col("seq") == F.col("last_seq")
+    # The message before the last one is in the same batch or the last of another batch.
+    other = (rows.select("icao24", F.when(is_last, F.col("before"))
+                         .otherwise(F.struct("seq", "last_contact")).alias("m"))
+             .filter(F.col("m").isNotNull()).groupBy("icao24")
+             .agg(F.max_by("m.last_contact", "m.seq").alias("previous_contact"),
+                  F.lit(True).alias("has_previous")))
+    return (rows.filter(is_last).join(other, "icao24", "left")
+            .select("icao24", *STATE_COLS,
+                    F.when(F.col("has_previous"), F.col("previous_contact")).otherwise(0.0)
+                    .alias("previous_contact"), "messages"))
 
 
 def tracking_batch(out: str, tag: str = T.DEFAULT_TAG):
     """The ``foreachBatch`` function of the tracking stream writing below ``out``."""
-    keep = {}
-
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        for name in ['latest']:
-            keep.setdefault(name, V.Retention(spark, f"{out}/{name}"))
-        tel = T.classify_telemetry(batch.select("seq", "value")).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            W.write_table(tel.filter(F.col("outcome").isin(*T.REJECT_REASONS))
-                          .select("seq", "value", F.col("outcome").alias("reason")),
-                          C.batch_dir(f"{out}/telemetry_rejects", batch_id))
-            states_dir = C.batch_dir(f"{out}/states", batch_id)
-            W.write_table(T.aircraft_states(
-                tel.filter(F.col("outcome") == T.ACCEPTED).select("seq", *T.FLIGHT_COLUMNS), tag),
-                states_dir)
-            prev = C.previous_snapshot(spark, f"{out}/latest", "latest", batch_id, LATEST)
-            W.write_table(merge_latest(prev, spark.read.parquet(states_dir)),
-                          f"{out}/latest/v={batch_id}/latest")
-            V.commit(spark, f"{out}/latest", batch_id)
-            keep["latest"].committed(batch_id)
-        finally:
-            tel.unpersist()
+        states_dir = C.batch_dir(f"{out}/states", batch_id)
+        W.write_split(T.classify_telemetry(batch.select("seq", "value")), "outcome", T.ACCEPTED,
+                      T.state_columns(tag), states_dir, T.REJECT_REASONS, ["seq", "value", "reason"],
+                      C.batch_dir(f"{out}/telemetry_rejects", batch_id))
+        W.write_table(latest_of_batch(spark.read.parquet(states_dir)),
+                      C.batch_dir(f"{out}/latest_changes", batch_id))
     return process
 
 
@@ -85,4 +77,4 @@ def track_aircraft_stream(spark: SparkSession, root: str) -> DataFrame:
     """The latest-state table kept by the tracking stream over the telemetry topic."""
     out = new_workspace(spark, "track_aircraft_stream")
     run_tracking(spark, read_topic_stream(spark, "telemetry", root=root), out)
-    return C.read_latest(spark, f"{out}/latest", "latest", LATEST).drop("messages")
+    return latest_states(spark, out).drop("messages")

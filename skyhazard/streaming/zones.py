@@ -1,7 +1,8 @@
-"""Stream zone upkeep: upsert report zones into a zone table keyed by zone id.
+"""Stream zone upkeep: a zone table keyed by zone id, kept from report messages.
 
-Micro-batch n merges its accepted reports into zone snapshot n-1 and writes
-snapshot n; snapshot n-1 stays until n is committed.  A report is rejected
+Each micro-batch writes one row for every zone that its accepted reports touch,
+and readers merge the rows of all batches, so a batch never rewrites other zones
+and the order in which messages land makes no difference.  A report is rejected
 only when it is not an object or lacks a numeric position; rejects are
 quarantined per batch.  Zones never expire.
 """
@@ -13,34 +14,27 @@ from pyspark.sql import functions as F
 
 from skyhazard.functions import geometry as G
 from skyhazard.operators import reports as R
+from skyhazard.operators import zones as Z
 from skyhazard.session import new_workspace
-from skyhazard.sinks import versions as V
 from skyhazard.sinks import writers as W
 from skyhazard.sources import read_topic_stream
 from skyhazard.streaming import common as C
-from skyhazard.streaming.enrich import ZONE_STATE, update_zone_state
+
+ZONE_CHANGES = ("zone_id string, hazard_type string, latitude double, longitude double, "
+                "first_seq bigint, last_seq bigint, versions bigint")
 
 
 def zones_batch(out: str):
     """The ``foreachBatch`` function of the zone stream writing below ``out``."""
-    keep = {}
-
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        for name in ['zones']:
-            keep.setdefault(name, V.Retention(spark, f"{out}/{name}"))
-        rep = R.classify_reports(batch.select("seq", "value"), position_only=True).persist()
-        try:
-            W.write_table(rep.filter(F.col("outcome").isin(*R.REJECT_REASONS))
-                          .select("seq", "value", F.col("outcome").alias("reason")),
-                          C.batch_dir(f"{out}/report_rejects", batch_id))
-            reports = rep.filter(F.col("outcome") == R.ACCEPTED).select("seq", *R.REPORT_COLUMNS)
-            prev = C.previous_snapshot(spark, f"{out}/zones", "zones", batch_id, ZONE_STATE)
-            W.write_table(update_zone_state(prev, reports), f"{out}/zones/v={batch_id}/zones")
-            V.commit(spark, f"{out}/zones", batch_id)
-            keep["zones"].committed(batch_id)
-        finally:
-            rep.unpersist()
+        reports_dir = C.batch_dir(f"{out}/reports", batch_id)
+        W.write_split(R.classify_reports(batch.select("seq", "value"), position_only=True),
+                      "outcome", R.ACCEPTED, ["seq", *R.REPORT_COLUMNS], reports_dir,
+                      R.REJECT_REASONS, ["seq", "value", "reason"],
+                      C.batch_dir(f"{out}/report_rejects", batch_id))
+        W.write_table(Z.last_versions(spark.read.parquet(reports_dir)),
+                      C.batch_dir(f"{out}/zone_changes", batch_id))
     return process
 
 
@@ -49,15 +43,21 @@ def run_zones(spark: SparkSession, reports: DataFrame, out: str) -> None:
     C.run(reports.select("seq", "value"), zones_batch(out), f"{out}/_checkpoint", "maintain_zones")
 
 
-def zone_table(state: DataFrame) -> DataFrame:
-    """Zone state as the zone table: square geometry instead of the centre."""
-    return state.select("zone_id", "hazard_type",
-                        G.square(F.col("longitude"), F.col("latitude")).alias("geometry"),
-                        "first_seq", "last_seq", "versions")
+def zone_table(spark: SparkSession, out: str) -> DataFrame:
+    """The zone table of the stream below ``out``: the last version of every zone."""
+    changes = C.read_batches(spark, f"{out}/zone_changes", ZONE_CHANGES)
+    zones = changes.groupBy("zone_id").agg(
+        F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"),
+        F.sum("versions").alias("versions"))
+    last = changes.select("zone_id", "last_seq", "hazard_type", "latitude", "longitude")
+    return (zones.join(last, ["zone_id", "last_seq"]).dropDuplicates(["zone_id", "last_seq"])
+            .select("zone_id", "hazard_type",
+                    G.square(F.col("longitude"), F.col("latitude")).alias("geometry"),
+                    "first_seq", "last_seq", "versions"))
 
 
 def maintain_zones_stream(spark: SparkSession, root: str) -> DataFrame:
     """The zone table kept by the zone stream over the report topic."""
     out = new_workspace(spark, "maintain_zones_stream")
     run_zones(spark, read_topic_stream(spark, "report_messages", root=root), out)
-    return zone_table(C.read_latest(spark, f"{out}/zones", "zones", ZONE_STATE))
+    return zone_table(spark, out)

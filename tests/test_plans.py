@@ -36,3 +36,8 @@ def test_ordered_scans_split_hot_keys(spark):
 def test_latest_state_aggregates_before_the_shuffle(spark):
     plan = _plan(messages.latest_aircraft_state(spark, data_dir("sf0.001")))
     assert "partial_max_by" in plan
+
+
+def test_latest_and_distinct_rows_are_found_without_sorting(spark):
+    for query in (messages.latest_aircraft_state, ingest.flight_dedup):
+        assert "SortAggregate" not in _plan(query(spark, data_dir("sf0.001")))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from skyhazard.plans import state as ST
 from skyhazard.sources import read_table
-from skyhazard.streaming import common as C
 from skyhazard.streaming import enrich as SE
 from skyhazard.streaming import tracking as STR
 from skyhazard.streaming import zones as SZ
@@ -25,14 +24,11 @@ def _batches(spark, root):
 
 
 def _snapshot(spark, out):
-    enriched = sorted(tuple(r) for r in C.read_batches(spark, f"{out}/enriched", SE.ENRICHED)
+    enriched = sorted(tuple(r) for r in SE.last_tags(spark, out)
                       .select("seq", "icao24", F.array_join("active_hazards", ",", "null"))
                       .collect())
-    counts = sorted(tuple(r) for r in C.read_latest(spark, f"{out}/counts", "counts",
-                                                    SE.EXPOSURE).collect())
-    zones = sorted(tuple(r) for r in C.read_latest(spark, f"{out}/zones", "zones",
-                                                   SE.ZONE_STATE).collect())
-    return enriched, counts, zones
+    counts = sorted(tuple(r) for r in SE.exposure_counts(spark, out).collect())
+    return enriched, counts
 
 
 def test_replayed_enrichment_batch_changes_nothing(spark, scratch):
@@ -60,10 +56,8 @@ def test_replayed_tracking_and_zone_batches_change_nothing(spark, scratch):
         zones(rep[i], i)
 
     def state():
-        return (sorted(tuple(r) for r in C.read_latest(spark, f"{tout}/latest", "latest",
-                                                       STR.LATEST).collect()),
-                sorted(tuple(r) for r in C.read_latest(spark, f"{zout}/zones", "zones",
-                                                       SE.ZONE_STATE).collect()))
+        return (sorted(map(str, STR.latest_states(spark, tout).collect())),
+                sorted(map(str, SZ.zone_table(spark, zout).collect())))
     before = state()
     track(tel[1], 1)
     zones(rep[1], 1)

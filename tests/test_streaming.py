@@ -2,11 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyhazard.plans import messages
 from skyhazard.sources import read_table, read_topic_stream
-from skyhazard.streaming import common as C
 from skyhazard.streaming import enrich as SE
 from skyhazard.streaming import tracking as ST
 from skyhazard.streaming import zones as SZ
@@ -66,14 +66,52 @@ def test_enrichment_stream_equals_batch_across_restart(spark, scratch):
     SE.run_enrichment(spark, *stream(1), out)
 
     cols = ["seq", "icao24", "lat", "lon", "last_contact", "active_hazards"]
-    got = C.read_batches(spark, f"{out}/enriched", SE.ENRICHED)
+    got = SE.last_tags(spark, out)
     want = messages.enriched_positions(spark, root)
     assert _rows(got, cols) == _rows(want, cols)
-    counts = C.read_latest(spark, f"{out}/counts", "counts", SE.EXPOSURE)
+    counts = SE.exposure_counts(spark, out)
     cc = ["icao24", "positions", "exposed", "entries"]
     assert _rows(counts, cc) == _rows(messages.hazard_exposure_by_aircraft(spark, root), cc)
 
 
+@pytest.mark.parametrize("order", ["reports first", "positions first", "uneven"])
+def test_enrichment_does_not_depend_on_which_topic_lands_first(spark, scratch, order):
+    root = data_dir("sf0.001")
+    tel = read_table(spark, root, "telemetry").select(F.lit("telemetry").alias("topic"), "seq", "value")
+    rep = read_table(spark, root, "report_messages").select(F.lit("reports").alias("topic"), "seq", "value")
+    middle = _cuts(spark, root, 2)[0]
+    batches = {
+        "reports first": [rep, tel],
+        "positions first": [tel, rep],
+        "uneven": [tel.filter(F.col("seq") < middle).unionByName(rep.filter(F.col("seq") >= middle)),
+                   rep.filter(F.col("seq") < middle), tel.filter(F.col("seq") >= middle)],
+    }[order]
+    process = SE.enrichment_batch(scratch)
+    for n, batch in enumerate(batches):
+        process(batch, n)
+    cols = ["seq", "icao24", "active_hazards"]
+    assert _rows(SE.last_tags(spark, scratch), cols) == _rows(messages.enriched_positions(spark, root), cols)
+    cols = ["icao24", "positions", "exposed", "entries"]
+    assert _rows(SE.exposure_counts(spark, scratch), cols) == _rows(
+        messages.hazard_exposure_by_aircraft(spark, root), cols)
+
+
+def test_a_batch_writes_only_the_aircraft_and_zones_it_holds(spark, scratch):
+    # Made-up messages of two aircraft; the second batch lands late.
+    def telemetry(*rows):
+        return spark.createDataFrame(
+            [(s, '{"icao24": "%s", "ingestion_timestamp": %d}' % (a, t)) for s, a, t in rows], "seq long, value string")
+
+    process = ST.tracking_batch(scratch)
+    process(telemetry((1, "a", 10), (5, "a", 50), (6, "b", 60)), 0)
+    process(telemetry((3, "a", 30), (4, "a", 40)), 1)
+    written = spark.read.parquet(os.path.join(scratch, "latest_changes")).filter("batch = 1")
+    assert [r.icao24 for r in written.collect()] == ["a"]
+    got = ST.latest_states(spark, scratch)
+    assert _rows(got, ["icao24", "seq", "last_contact", "previous_contact", "messages"]) == [
+        ("a", 5, 50.0, 40.0, 4), ("b", 6, 60.0, 0.0, 1)]
+
+
 def test_tracking_and_zone_streams_equal_batch(spark, scratch):
     root = data_dir("sf0.001")
     landing = os.path.join(scratch, "landing")
@@ -82,7 +120,7 @@ def test_tracking_and_zone_streams_equal_batch(spark, scratch):
     out = os.path.join(scratch, "track")
     ST.run_tracking(spark, read_topic_stream(spark, "telemetry", root=landing,
                                              max_files_per_trigger=1), out)
-    latest = C.read_latest(spark, f"{out}/latest", "latest", ST.LATEST)
+    latest = ST.latest_states(spark, out)
     want = messages.latest_aircraft_state(spark, root)
     cols = ["icao24", "seq", "lat", "lon", "last_contact", "messages"]
     assert _rows(latest, cols) == _rows(want, cols)
@@ -92,7 +130,7 @@ def test_tracking_and_zone_streams_equal_batch(spark, scratch):
     zout = os.path.join(scratch, "zones")
     SZ.run_zones(spark, read_topic_stream(spark, "report_messages", root=landing,
                                           max_files_per_trigger=1), zout)
-    zones = SZ.zone_table(C.read_latest(spark, f"{zout}/zones", "zones", SE.ZONE_STATE))
+    zones = SZ.zone_table(spark, zout)
     zc = ["zone_id", "hazard_type", "first_seq", "last_seq", "versions"]
     assert _rows(zones, zc) == _rows(messages.current_zones(spark, root), zc)
 
@@ -103,6 +141,6 @@ def test_topic_folder_is_streamed(spark, scratch):
     read_table(spark, root, "report_messages").repartition(3).write.parquet(folder)
     out = os.path.join(scratch, "zones")
     SZ.run_zones(spark, read_topic_stream(spark, "report_messages", root=scratch), out)
-    zones = SZ.zone_table(C.read_latest(spark, f"{out}/zones", "zones", SE.ZONE_STATE))
+    zones = SZ.zone_table(spark, out)
     zc = ["zone_id", "hazard_type", "first_seq", "last_seq", "versions"]
     assert _rows(zones, zc) == _rows(messages.current_zones(spark, root), zc)
