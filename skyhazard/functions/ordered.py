@@ -30,14 +30,19 @@ def bucket_width(df: DataFrame, col: str, min_buckets: int = MIN_BUCKETS,
     The range of ``col`` is cut into ``max(min_buckets, rows / rows_per_bucket)``
     ranges, so that even a key holding a large share of all rows contributes
     at most about ``rows_per_bucket`` rows to one (key, range) task as the data
-    grows.  Runs one aggregate (min, max, count) over ``df``; pass a table with
+    grows.  The middle 98 percent of the rows bound the width, so a few stray
+    values do not stretch it.  Runs one aggregate over ``df``; pass a table with
     only the ordering column for a cheap scan.
     """
-    lo, hi, n = df.agg(F.min(col), F.max(col), F.count(F.lit(1))).first()
-    if lo is None or hi is None or hi <= lo:
+    ends, lo, hi, n = df.agg(F.percentile_approx(col, [0.01, 0.99], 1000), F.min(col), F.max(col),
+                             F.count(F.lit(1))).first()
+    if lo is None or hi <= lo:
         return 1.0
+    span = hi - lo
+    if ends[1] > ends[0]:
+        span, hi = min(span, (ends[1] - ends[0]) / 0.98), ends[1]
     buckets = max(min_buckets, -(-n // rows_per_bucket))
-    return float(hi - lo) / buckets + 1e-9 * abs(float(hi))
+    return float(span) / buckets + 1e-9 * abs(float(hi))
 
 
 def _with_bucket(df: DataFrame, order: Sequence[str], width: float) -> DataFrame:

@@ -99,11 +99,18 @@ def current_positions(spark: SparkSession, root: str) -> DataFrame:
     return K.current_positions(read_table(spark, root, "flights"))
 
 
-def publish_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    """Stored flight rows as JSON telemetry messages, written as message files."""
+def publish_telemetry(spark: SparkSession, root: str, topic: dict | None = None) -> DataFrame:
+    """Stored flight rows as JSON telemetry messages, written as message files.
+
+    With ``topic`` (``topic`` and ``options`` of ``writers.publish``) they are also
+    sent to that Kafka topic.
+    """
     out = new_workspace(spark, "publish_telemetry")
     W.publish(FL.telemetry_messages(read_table(spark, root, "flights")), f"{out}/telemetry")
-    return spark.read.parquet(f"{out}/telemetry")
+    messages = spark.read.parquet(f"{out}/telemetry")
+    if topic:
+        W.publish(messages, format="kafka", **topic)
+    return messages
 
 
 def approx_distinct_aircraft_per_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -134,12 +141,14 @@ def pirep_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/pirep_rejects")
 
 
-def publish_reports(responses: DataFrame, out: str, mode: str = "append", part: str = "") -> None:
+def publish_reports(responses: DataFrame, out: str, mode: str = "append", part: str = "",
+                    topic: dict | None = None) -> None:
     """Publish turbulence reports as JSON messages; rows and rejects written beside them.
 
     ``out/reports`` holds the typed rows, ``out/report_messages`` the
     unkeyed JSON messages with null fields included, ``out/pirep_rejects``
-    the rejects.
+    the rejects.  With ``topic`` (``topic`` and ``options`` of ``writers.publish``)
+    the messages are also sent to that Kafka topic.
     """
     part = part or run_part()
     c = P.classify_items(P.explode_items(responses))
@@ -161,6 +170,8 @@ def publish_reports(responses: DataFrame, out: str, mode: str = "append", part:
     W.write_table(counts, f"{out}/ingest_counts{part}", mode=mode)
     msgs = W.json_messages(reports.drop("response_seq", "item_index"), key=None)
     W.publish(msgs, f"{out}/report_messages{part}", format="text", mode=mode)
+    if topic:
+        W.publish(msgs, format="kafka", **topic)
 
 
 def publish_pilot_reports(spark: SparkSession, root: str) -> DataFrame:

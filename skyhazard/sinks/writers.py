@@ -106,7 +106,7 @@ def json_messages(df: DataFrame, key: str | None = "seq") -> DataFrame:
     return df.select(*cols, value.alias("value"))
 
 
-def publish(messages: DataFrame, target: str, *, format: str = "parquet",
+def publish(messages: DataFrame, target: str = "", *, format: str = "parquet",
             topic: str | None = None, options: dict | None = None, mode: str = "append") -> None:
     """Publish ``(seq, value)`` messages: to a Kafka topic (unkeyed) or as files at ``target``."""
     if format == "kafka":

@@ -8,7 +8,7 @@ rather than inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhazard import schemas
@@ -70,23 +70,35 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def arrival_seq(timestamp: Column, partition: Column, offset: Column, place: int) -> Column:
+    """One arrival order over the partitions of two topics, as a BIGINT.
+
+    Milliseconds decide first, then ``place`` (0 or 1, the topic), the partition
+    and the offset.  Values differ as long as a partition takes at most 4,096
+    messages in a millisecond.  More than 512 partitions stop the job.
+    """
+    known = F.when(partition < 512, partition.cast("long")).otherwise(
+        F.raise_error(F.lit("a topic may have at most 512 partitions")).cast("long"))
+    return (F.unix_millis(timestamp) * F.lit(1 << 22) + F.lit(place << 21)
+            + known * F.lit(1 << 12) + F.pmod(offset, F.lit(1 << 12))).cast("long")
+
+
 def read_topic_stream(spark: SparkSession, topic: str, *, format: str = "parquet",
                       root: str | None = None, starting_offsets: str = "earliest",
-                      options: dict | None = None,
+                      options: dict | None = None, place: int = 0,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A message topic as a stream of ``(seq, value)`` text messages.
 
     With ``format="kafka"`` the topic is read from the brokers in ``options``
-    starting at ``starting_offsets``; ``seq`` is then the broker timestamp in
-    milliseconds with the low 20 bits of the offset, which sorts in append
-    order when the topic is stamped with the broker's append time.  Otherwise the topic's
-    landed Parquet files in ``root`` are read.
+    starting at ``starting_offsets``; ``seq`` is then made by ``arrival_seq``, which
+    sorts in append order when topics are stamped with the broker's append time.  Give
+    positions ``place=1``, so that reports of the same millisecond come before them.
+    Otherwise the topic's landed Parquet files in ``root`` are read.
     """
     if format == "kafka":
         df = (spark.readStream.format("kafka").options(**(options or {}))
               .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-        seq = (F.unix_millis(F.col("timestamp")) * F.lit(1 << 20)
-               + F.pmod(F.col("offset"), F.lit(1 << 20)))
+        seq = arrival_seq(F.col("timestamp"), F.col("partition"), F.col("offset"), place)
         return df.select(seq.alias("seq"), F.col("value").cast("string").alias("value"))
     return read_table_stream(spark, root, topic, max_files_per_trigger)
 

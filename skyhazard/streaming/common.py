@@ -35,9 +35,9 @@ def start(stream: DataFrame, process, checkpoint: str, name: str,
     return w.start()
 
 
-def run(stream: DataFrame, process, checkpoint: str, name: str) -> None:
-    """Process all available input and wait for the query to finish."""
-    q = start(stream, process, checkpoint, name)
+def run(stream: DataFrame, process, checkpoint: str, name: str, every: str | None = None) -> None:
+    """Process all available input and return, or with ``every`` (such as "10 seconds") run until stopped."""
+    q = start(stream, process, checkpoint, name, every is None, every)
     q.awaitTermination()
     exc = q.exception()
     if exc is not None:

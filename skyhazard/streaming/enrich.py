@@ -135,10 +135,11 @@ def enrichment_batch(out: str, tag: str = T.DEFAULT_TAG, echo_rows: int = 0):
 
 
 def run_enrichment(spark: SparkSession, telemetry: DataFrame, reports: DataFrame, out: str,
-                   tag: str = T.DEFAULT_TAG, echo_rows: int = 0) -> None:
-    """Run the enrichment stream over all available messages, checkpointed below ``out``."""
+                   tag: str = T.DEFAULT_TAG, echo_rows: int = 0, every: str | None = None) -> None:
+    """Run the enrichment stream, checkpointed below ``out``; with ``every``, until stopped."""
     stream = C.tagged_union(telemetry=telemetry, reports=reports)
-    C.run(stream, enrichment_batch(out, tag, echo_rows), f"{out}/_checkpoint", "enrich_positions")
+    C.run(stream, enrichment_batch(out, tag, echo_rows), f"{out}/_checkpoint", "enrich_positions",
+          every)
 
 
 def _run_on_tables(spark: SparkSession, root: str, name: str) -> str:

@@ -4,6 +4,7 @@ Each micro-batch runs the batch ingestion job into its own ``batch=<id>``
 folders, overwriting them on replay, so a restart neither loses nor repeats
 rows.  State-vector responses stored twice under one seq are de-duplicated
 across batches by the stream itself (state keyed by seq, in the checkpoint).
+With ``every`` (such as "10 seconds") a stream runs until it is stopped.
 """
 
 from __future__ import annotations
@@ -26,25 +27,28 @@ ADVISORY_ROWS = ("response_seq bigint, item_index int, type string, geometry str
                  "properties string, source string, ingested_at double")
 
 
-def run_flight_ingestion(spark: SparkSession, responses: DataFrame, out: str) -> None:
+def run_flight_ingestion(spark: SparkSession, responses: DataFrame, out: str,
+                         every: str | None = None) -> None:
     """Ingest state-vector responses as they land, into ``out/flights/batch=<id>``."""
     def process(batch, batch_id):
         I.ingest_flights(batch, out, mode="overwrite", part=f"/batch={batch_id}")
-    C.run(responses.dropDuplicates(["seq"]), process, f"{out}/_checkpoint", "ingest_flights")
+    C.run(responses.dropDuplicates(["seq"]), process, f"{out}/_checkpoint", "ingest_flights", every)
 
 
-def run_report_publishing(spark: SparkSession, responses: DataFrame, out: str) -> None:
+def run_report_publishing(spark: SparkSession, responses: DataFrame, out: str,
+                          topic: dict | None = None, every: str | None = None) -> None:
     """Publish pilot reports from responses as they land, into ``out/reports/batch=<id>``."""
     def process(batch, batch_id):
-        I.publish_reports(batch, out, mode="overwrite", part=f"/batch={batch_id}")
-    C.run(responses, process, f"{out}/_checkpoint", "publish_reports")
+        I.publish_reports(batch, out, mode="overwrite", part=f"/batch={batch_id}", topic=topic)
+    C.run(responses, process, f"{out}/_checkpoint", "publish_reports", every)
 
 
-def run_advisory_ingestion(spark: SparkSession, responses: DataFrame, out: str) -> None:
+def run_advisory_ingestion(spark: SparkSession, responses: DataFrame, out: str,
+                           every: str | None = None) -> None:
     """Normalize advisory responses as they land, into ``out/isigmet`` and ``out/gairmet``."""
     def process(batch, batch_id):
         I.ingest_advisory_responses(batch, out, mode="overwrite", part=f"/batch={batch_id}")
-    C.run(responses, process, f"{out}/_checkpoint", "ingest_advisories")
+    C.run(responses, process, f"{out}/_checkpoint", "ingest_advisories", every)
 
 
 def ingest_flight_snapshots_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -67,10 +67,10 @@ def tracking_batch(out: str, tag: str = T.DEFAULT_TAG):
 
 
 def run_tracking(spark: SparkSession, telemetry: DataFrame, out: str,
-                 tag: str = T.DEFAULT_TAG) -> None:
-    """Run the tracking stream over all available telemetry, checkpointed below ``out``."""
+                 tag: str = T.DEFAULT_TAG, every: str | None = None) -> None:
+    """Run the tracking stream, checkpointed below ``out``; with ``every``, until stopped."""
     C.run(telemetry.select("seq", "value"), tracking_batch(out, tag), f"{out}/_checkpoint",
-          "track_aircraft")
+          "track_aircraft", every)
 
 
 def track_aircraft_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -38,9 +38,10 @@ def zones_batch(out: str):
     return process
 
 
-def run_zones(spark: SparkSession, reports: DataFrame, out: str) -> None:
-    """Run the zone stream over all available report messages, checkpointed below ``out``."""
-    C.run(reports.select("seq", "value"), zones_batch(out), f"{out}/_checkpoint", "maintain_zones")
+def run_zones(spark: SparkSession, reports: DataFrame, out: str, every: str | None = None) -> None:
+    """Run the zone stream, checkpointed below ``out``; with ``every``, until stopped."""
+    C.run(reports.select("seq", "value"), zones_batch(out), f"{out}/_checkpoint", "maintain_zones",
+          every)
 
 
 def zone_table(spark: SparkSession, out: str) -> DataFrame:

@@ -9,6 +9,7 @@ import json
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from skyhazard.functions import ordered as O
 from skyhazard.operators import enrich as E
 from skyhazard.operators import reports as R
 from skyhazard.operators import telemetry as T
@@ -64,3 +65,9 @@ def test_enrichment_equals_sequential_model(spark, events):
     cells = {r.seq: r.active_hazards for r in E.enrich_with_hazards(
         states, Z.zone_intervals(reports, width), cell_deg=0.25).collect()}
     assert cells == got
+
+
+def test_a_stray_value_does_not_stretch_the_ranges(spark):
+    df = spark.range(1000, 11000).selectExpr("cast(id as double) AS t")
+    stray = df.unionByName(spark.createDataFrame([(0.0,), (1e12,)], "t double"))
+    assert O.bucket_width(stray, "t") < 1.1 * O.bucket_width(df, "t")

@@ -34,6 +34,22 @@ def test_second_run_counts_and_inserts_only_its_own_rows(spark, scratch, monkeyp
     assert spark.read.parquet(f"{scratch}/ingest_counts").agg(F.sum("accepted")).first()[0] == 3
 
 
+def test_reports_can_go_to_a_topic(spark, scratch, monkeypatch):
+    sent = []
+    files = writers.publish
+
+    def publish(messages, target="", **how):
+        if how.get("format") == "kafka":
+            sent.append((how["topic"], messages.count()))
+        else:
+            files(messages, target, **how)
+
+    monkeypatch.setattr(writers, "publish", publish)
+    df = spark.createDataFrame([(1, 1.0, REPORT % 1)], "seq long, fetched_at double, payload string")
+    ingest.publish_reports(df, scratch, topic={"topic": "reports", "options": {}})
+    assert sent == [("reports", 1)]
+
+
 def test_second_run_publishes_only_its_own_reports(spark, scratch):
     for seq in (1, 2):
         df = spark.createDataFrame([(seq, 1.0, REPORT % seq)], "seq long, fetched_at double, payload string")

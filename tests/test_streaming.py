@@ -1,12 +1,15 @@
 """Stream jobs equal their batch queries for any micro-batch split and across restarts."""
 
 import os
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyhazard.plans import messages
 from skyhazard.sources import read_table, read_topic_stream
+from skyhazard.sources.tables import arrival_seq
 from skyhazard.streaming import enrich as SE
 from skyhazard.streaming import tracking as ST
 from skyhazard.streaming import zones as SZ
@@ -144,3 +147,33 @@ def test_topic_folder_is_streamed(spark, scratch):
     zones = SZ.zone_table(spark, out)
     zc = ["zone_id", "hazard_type", "first_seq", "last_seq", "versions"]
     assert _rows(zones, zc) == _rows(messages.current_zones(spark, root), zc)
+
+
+def test_stream_runs_until_stopped(spark, scratch):
+    root = data_dir("sf0.001")
+    messages_in = read_topic_stream(spark, "report_messages", root=root)
+    job = threading.Thread(target=SZ.run_zones, args=(spark, messages_in, scratch, "1 second"))
+    job.start()
+    end = time.time() + 60
+    while time.time() < end and not os.path.exists(os.path.join(scratch, "_checkpoint", "commits", "0")):
+        time.sleep(0.5)
+    assert job.is_alive()
+    for query in spark.streams.active:
+        query.stop()
+    job.join(30)
+    assert not job.is_alive()
+    assert SZ.zone_table(spark, scratch).count() > 0
+
+
+def test_arrival_order_of_topic_messages_is_unique(spark):
+    # Made-up messages: equal times and offsets in two partitions of two topics.
+    rows = spark.sql("""SELECT timestamp_millis(1780000000000 + t) AS t, p, o
+                        FROM (SELECT explode(array(0, 1)) AS t), (SELECT explode(array(0, 1)) AS p),
+                             (SELECT explode(array(7L, 8L)) AS o)""")
+    reports, positions = (rows.select("t", arrival_seq(F.col("t"), F.col("p"), F.col("o"), k).alias("seq"))
+                          for k in (0, 1))
+    assert reports.unionByName(positions).distinct().count() == 16
+    last_report = {r.t: r.m for r in reports.groupBy("t").agg(F.max("seq").alias("m")).collect()}
+    first_position = {r.t: r.m for r in positions.groupBy("t").agg(F.min("seq").alias("m")).collect()}
+    early, late = sorted(last_report)
+    assert last_report[early] < first_position[early] < last_report[late] < first_position[late]
