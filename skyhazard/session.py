@@ -28,7 +28,7 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Written tables, stream checkpoints and zone snapshots live below it, so
+    Written tables, stream checkpoints and stream state live below it, so
     they survive the loss of any executor.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
