@@ -73,7 +73,7 @@ def window_hashes(words: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.nda
     count = np.diff(starts)
     full = np.zeros(len(words), _U)
     for k in range(n):
-        full[:len(words) - k] += words[k:] * _POWERS_OF_PLACE[k]
+        full[:max(len(words) - k, 0)] += words[k:] * _POWERS_OF_PLACE[k]
     keep = np.zeros(len(words) + 1, np.int64)
     runs = np.maximum(count - n + 1, (count > 0).astype(np.int64))
     np.add.at(keep, starts[:-1], runs > 0)

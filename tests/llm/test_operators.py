@@ -61,6 +61,14 @@ def test_similar_documents_equal_brute_force(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_equal_short_texts_in_several_partitions_are_linked(spark):
+    texts = ["one two", "one two three", "alone here"]
+    rows = [(k, texts[k % 2] if k < 8 else texts[2]) for k in range(9)]
+    spread = spark.createDataFrame(spark.sparkContext.parallelize(rows, 9), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.ngram_components(spread).collect()}
+    assert got == {k: (1, k % 2 if k < 8 else k) for k in range(9)}
+
+
 def test_similar_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_join, "CELL_ROWS", 20)
     monkeypatch.setattr(embedding_join, "BLOCK_ROWS", 15)
