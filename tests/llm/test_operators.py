@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skyhazard.llm import (bpe, embedding_join, ngram_join, packing, quality_attention, quality_rules, queries,
                            sharding, token_rollups, training_order, url_filter)
 
@@ -69,6 +70,13 @@ def test_equal_short_texts_in_several_partitions_are_linked(spark):
     assert got == {k: (1, k % 2 if k < 8 else k) for k in range(9)}
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(0, "one two three")] * 3 + [(1, "one two three")] * 2 + [(2, "alone here")] * 2 + [(None, "no id"), (None, "none")]
+    spread = spark.createDataFrame(spark.sparkContext.parallelize(rows, 9), "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, spread, "").collect()]
+    assert sorted(kept, key=str) == [(0, "one two three"), (2, "alone here"), (None, "no id"), (None, "none")]
+
+
 def test_similar_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_join, "CELL_ROWS", 20)
     monkeypatch.setattr(embedding_join, "BLOCK_ROWS", 15)
