@@ -18,6 +18,8 @@ from skyhazard.session import new_workspace
 from skyhazard.sources.tables import table_path
 
 VOCABULARY = "word_bpe_49k.json"
+# Batches in which the documents' token counts are committed.
+COUNT_BATCHES = 3
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,10 +48,21 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version."""
-    store = new_workspace(spark, "token_totals")
-    counts = token_rollups.count_tokens(_table(spark, root, "documents"), vocabulary(spark))
-    token_rollups.commit_batch(store, "documents", token_rollups.inserts(counts))
+    """Documents and tokens by source, language and tokenizer version.
+
+    The documents come in batches.  Each is first counted in characters, which is quick, and
+    then revised to the vocabulary's tokens.  Every revision is delivered twice and counts once.
+    """
+    store, spec = new_workspace(spark, "token_totals"), vocabulary(spark)
+    docs = _table(spark, root, "documents")
+    for k in range(COUNT_BATCHES):
+        batch = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(COUNT_BATCHES)) == k)
+        first = batch.select("source", "lang", F.lit("characters").alias("tokenizer"),
+                             F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("tokens"))
+        token_rollups.commit_batch(store, f"first-{k}", token_rollups.inserts(first))
+        revised = token_rollups.revisions(first, token_rollups.count_tokens(batch, spec))
+        for _ in range(2):
+            token_rollups.commit_batch(store, f"revised-{k}", revised)
     return token_rollups.totals(spark, store)
 
 

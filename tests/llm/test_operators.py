@@ -134,6 +134,18 @@ def test_repeated_batches_change_no_totals(spark, docs, scratch):
     assert [tuple(r) for r in token_rollups.totals(spark, scratch).collect()] == [("s", None, "v2", 1, 6)]
 
 
+def test_totals_over_revised_and_repeated_batches_equal_a_plain_sum(spark, docs, scratch, monkeypatch):
+    table = docs.select("doc_id", "text", F.when(F.col("doc_id") % 3 > 0, "s").alias("source"), F.lit("en").alias("lang"))
+    table.write.parquet(f"{scratch}/documents.parquet")
+    commit, done = token_rollups.commit_batch, []
+    monkeypatch.setattr(token_rollups, "commit_batch", lambda *a: done.append(commit(*a)))
+    got = queries.count_tokens(spark, scratch).collect()
+    want = (token_rollups.count_tokens(table, queries.vocabulary(spark)).groupBy(*token_rollups.KEYS)
+            .agg(F.count("*"), F.sum("tokens")).collect())
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+    assert done == [True, True, False] * queries.COUNT_BATCHES
+
+
 def test_training_order_holds_every_token_once(spark, docs):
     spec = queries.vocabulary(spark)
     _, rows = training_order.write_training_order(docs, spec, length=64)
