@@ -67,6 +67,16 @@ def matching_rule(rules: Sequence[Rule]) -> Column:
     return out if out is not None else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
+def mark_listed(hosts: DataFrame, blocked: DataFrame) -> DataFrame:
+    """``(key, listed)`` of distinct ``hosts(key)``: whether a host or a domain above it is in ``blocked(domain)``."""
+    labels = F.split("key", "[.]")
+    ends = F.transform(F.sequence(F.lit(1), F.size(labels)),
+                       lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    found = blocked.select("domain").distinct().withColumn("found", F.lit(True))
+    return (hosts.select("key", F.explode(ends).alias("domain")).join(found, "domain", "left")
+            .groupBy("key").agg(F.coalesce(F.max("found"), F.lit(False)).alias("listed")))
+
+
 class Level(NamedTuple):
     bits: int
     words: list[int]
@@ -119,14 +129,18 @@ def is_listed(key: Column, levels: list[Level]) -> Column:
     return out
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, blocked: Sequence[str] = BLOCKED_DOMAINS,
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES,
+               blocked: DataFrame | Sequence[str] = BLOCKED_DOMAINS,
                id_column: str = "page_id", url_column: str = "url") -> DataFrame:
-    """Id, host, path, the rule that fits (or null) and the verdict of every row."""
+    """Id, host, path, the rule that fits (or null) and the verdict of every row.
+
+    ``blocked`` is a DataFrame with a column ``domain``, or a short list of domains.
+    """
     parts = with_url_parts(pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url")))
-    listed = F.lit(False)
-    for domain in blocked:
-        listed = listed | within(F.col("key"), domain)
-    levels = build_cascade(parts.select(F.col("host").alias("key")).distinct().withColumn("listed", listed))
+    if not isinstance(blocked, DataFrame):
+        names = F.array(*map(F.lit, blocked)).cast("array<string>")
+        blocked = pages.sparkSession.range(1).select(F.explode(names).alias("domain"))
+    levels = build_cascade(mark_listed(parts.select(F.col("host").alias("key")).distinct(), blocked))
     rule = matching_rule(rules)
     own = F.when(is_listed(F.col("host"), levels), "block").otherwise("allow")
     return parts.select(F.col("id").alias(id_column), "host", "path", rule["rule"].alias("rule"),

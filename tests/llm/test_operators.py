@@ -125,6 +125,15 @@ def test_url_verdicts(spark):
     assert all(got[k + 3] == (h, "/p", None, "block" if h in listed else "allow") for k, h in enumerate(hosts))
 
 
+def test_long_block_list_covers_subdomains(spark):
+    blocked = spark.range(50_000).select(F.format_string("d%d.example.net", "id").alias("domain"))
+    hosts = {"d7.example.net": "block", "a.b.d49999.example.net": "block", "xd7.example.net": "allow",
+             "example.net": "allow", "d50000.example.net": "allow", "d7.example.net.": "allow"}
+    pages = spark.createDataFrame([(k, f"http://{h}/p") for k, h in enumerate(hosts)], "page_id long, url string")
+    got = url_filter.judge_urls(pages, blocked=blocked).collect()
+    assert {r.host: r.verdict for r in got} == hosts
+
+
 def test_repeated_batches_change_no_totals(spark, docs, scratch):
     counts = spark.createDataFrame([("s", None, "v1", 5), ("s", None, "v1", 7)], "source string, lang string, tokenizer string, tokens long")
     new = counts.limit(1).withColumns({"tokenizer": F.lit("v2"), "tokens": F.lit(6)})
