@@ -116,11 +116,27 @@ def to_text(v: Column) -> Column:
     return F.coalesce(F.to_json(v), F.lit("null"))
 
 
+# The tokens of JSON text: a string, a number, or what stands between them.
+_TOKENS = r'''("[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++)'''
+
+
+def _plain_number(token: Column) -> Column:
+    """One spelling for each number: whole ones without fraction or exponent, others as a DOUBLE prints."""
+    value = token.try_cast("double")
+    whole = F.regexp_like(token, F.lit("^-?[0-9]+$"))
+    short = (value == F.floor(value)) & (F.abs(value) < F.lit(1e18))
+    return (F.when(token == "-0", "0").when(whole, token)
+            .when(short, F.floor(value).cast("string")).otherwise(value.cast("string")))
+
+
 def canonical(text: Column | str) -> Column:
     """Canonical JSON text for comparing documents by value.
 
-    Keys are sorted and spacing and decimal spelling are normalised; text that
-    is not JSON is kept as given so it still compares exactly.
+    Keys are sorted, spacing is dropped and equal numbers are spelled alike
+    (``100``, ``100.0`` and ``1e2``); text that is not JSON is kept as given, so
+    it still compares exactly.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.to_json(parse(t)), t)
+    tokens = F.regexp_extract_all(F.to_json(parse(t)), F.lit(_TOKENS), 1)
+    plain = F.transform(tokens, lambda k: F.when(F.regexp_like(k, F.lit("^-?[0-9]")), _plain_number(k)).otherwise(k))
+    return F.coalesce(F.array_join(plain, ""), t)

@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from skyhazard.functions import geometry as G
 from skyhazard.functions import json as J
 from skyhazard.functions.columns import with_settled_column
+from skyhazard.functions import slots as L
 from skyhazard.functions import text as X
+from skyhazard.operators import spatial as S
 
 ISIGMET, GAIRMET = "ISIGMET", "GAIRMET"
 ACCEPTED = "accepted"
 REJECT_REASONS = ("not_object", "null_properties")
 MIN_VERTICES = 3
+# Shortest slot of time in which reports and advisories are brought together.
+SLOT_S = 21_600.0
 
 OUTPUT = ["response_seq", "item_index", "type", "geometry", "properties", "source",
           "ingested_at"]
@@ -206,3 +210,50 @@ def with_validity(advisories: DataFrame) -> DataFrame:
 
     return (df.withColumn("valid_from", F.coalesce(number("validTimeFrom"), number("validTime")))
             .withColumn("valid_to", number("validTimeTo")).drop("__p"))
+
+
+def warned_areas(advisories: DataFrame) -> DataFrame:
+    """Distinct advisories that have a ring, with the ring and the window in which they hold.
+
+    A window without a stated start or end takes the first or last poll that returned the advisory.
+    """
+    d = with_validity(advisory_dedup(advisories))
+    windows = d.select(F.col("first_seq").alias("seq"), F.coalesce("valid_from", "first_ingested").alias("valid_from"),
+                       F.coalesce("valid_to", "last_ingested").alias("valid_to"))
+    rings = advisory_rings(d.withColumnRenamed("first_seq", "seq")).filter("ring IS NOT NULL")
+    return rings.join(windows, "seq").withColumnRenamed("seq", "first_seq")
+
+
+def confirmed_by_reports(areas: DataFrame, reports: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+    """Each of the ``areas`` with the number of ``reports`` in it and their distinct intensities.
+
+    ``areas`` come from ``warned_areas``; ``reports`` hold longitude, latitude,
+    turbulence_intensity and ``time`` (epoch seconds).  A report counts if its time is
+    in the window, ends included, and its point strictly inside the ring.  The join
+    is on a grid cell and a slot of time that fits the window's length.
+    """
+    points = S.point_cells(reports.filter("time IS NOT NULL"), "longitude", "latitude", cell_deg)
+    *span, first, last = points.agg(F.min("longitude"), F.max("longitude"), F.min("latitude"), F.max("latitude"),
+                                    F.min("time"), F.max("time")).first()
+    if first is None:
+        found = areas.select("first_seq").limit(0).withColumns(
+            {"n": F.lit(0).cast("long"), "seen": F.array().cast("array<string>")})
+    else:
+        # Only the part of a window in which there are reports needs slots.
+        start = F.greatest("valid_from", F.lit(float(first)))
+        end = F.least("valid_to", F.lit(float(last)))
+        slots = areas.filter(start <= end).withColumn("level", L.level_of(end - start, SLOT_S))
+        levels = L.levels_in_use(slots)
+        slots = slots.withColumn("slot", F.explode(L.slots_between(start, end, F.col("level"), SLOT_S)))
+        rings = S.ring_cells(slots.select("first_seq", "ring", "valid_from", "valid_to", "level", "slot"), "ring",
+                             cell_deg, span).drop("ring")
+        points = L.at_levels(points, levels).withColumn("slot", L.slot_of(F.col("time"), F.col("level"), SLOT_S))
+        inside = S.join_points_in_rings(points, rings, "longitude", "latitude",
+                                        F.col("time").between(F.col("valid_from"), F.col("valid_to")),
+                                        also=("level", "slot"))
+        found = inside.groupBy("first_seq").agg(F.count("*").alias("n"),
+                                                F.array_sort(F.collect_set("turbulence_intensity")).alias("seen"))
+    return (areas.join(found, "first_seq", "left")
+            .select("first_seq", "source", "type", "valid_from", "valid_to",
+                    F.coalesce("n", F.lit(0)).alias("reports"),
+                    F.coalesce("seen", F.array().cast("array<string>")).alias("intensities")))

@@ -103,15 +103,16 @@ def join_points_in_squares(points: DataFrame, cells: DataFrame, x: str, y: str,
 
 
 def join_points_in_rings(points: DataFrame, cells: DataFrame, x: str, y: str,
-                         condition: Column | None = None) -> DataFrame:
+                         condition: Column | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of a point and a ring strictly containing it.
 
     ``points`` come from ``point_cells`` and ``cells`` from ``ring_cells``.
-    Box test first, then ray crossing over the ring's precomputed edges.
+    Box test first, then ray crossing over the ring's precomputed edges.  Both
+    sides must also agree in the columns ``also``.
     """
     cond = _box(F.col(x), F.col(y))
     if condition is not None:
         cond = cond & condition
-    joined = points.join(cells, ["cx", "cy"]).filter(cond)
+    joined = points.join(cells, ["cx", "cy", *also]).filter(cond)
     return (joined.filter(G.edges_contain(F.col("__edges"), F.col(x), F.col(y)))
             .drop("cx", "cy", "__edges"))

@@ -1,4 +1,4 @@
-"""Hazard tagging of stored flight rows: turbulence zones as of ingestion time, advisories."""
+"""Flights against hazards: zones as of ingestion time, advisories, zones ahead, and flown tracks."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from skyhazard.functions import ordered as O
 from skyhazard.operators import advisories as A
+from skyhazard.operators import courses as P
 from skyhazard.operators import enrich as E
 from skyhazard.operators import reports as R
 from skyhazard.operators import spatial as S
+from skyhazard.operators import tracking as K
+from skyhazard.operators import tracks as TR
 from skyhazard.operators import zones as Z
+from skyhazard.plans import messages as M
 from skyhazard.sinks import writers as W
 from skyhazard.session import new_workspace
 from skyhazard.sources import read_table
@@ -92,3 +96,28 @@ def advisories_at(flights: DataFrame, advisories: DataFrame, cell_deg: float = 1
 def advisories_at_positions(spark: SparkSession, root: str) -> DataFrame:
     """Flight positions tagged with the advisories in force whose polygons contain them."""
     return advisories_at(read_table(spark, root, "flights"), read_table(spark, root, "advisories"))
+
+
+def verify_advisories(spark: SparkSession, root: str) -> DataFrame:
+    """How many pilot reports, and of which intensities, each advisory was confirmed by while it was valid."""
+    out = new_workspace(spark, "verify_advisories")
+    W.write_table(A.warned_areas(read_table(spark, root, "advisories")), f"{out}/areas")
+    reports = R.report_dedup(R.decode_reports(read_table(spark, root, "report_messages")))
+    W.write_table(reports.select("longitude", "latitude", "turbulence_intensity",
+                                 R.observed_epoch(F.col("time_observed")).alias("time")), f"{out}/reports")
+    return A.confirmed_by_reports(spark.read.parquet(f"{out}/areas"), spark.read.parquet(f"{out}/reports"))
+
+
+def upcoming_hazards(spark: SparkSession, root: str, horizon_s: float = P.HORIZON_S) -> DataFrame:
+    """The first turbulence zone that each aircraft enters soon if it keeps its course, and the time left."""
+    out = new_workspace(spark, "upcoming_hazards")
+    flights = M.stage_flights(spark, root, out)
+    W.write_table(P.courses(K.current_positions(flights), horizon_s), f"{out}/courses")
+    zones = Z.current_zones(M.stage_reports(spark, root, out, position_only=True))
+    return P.first_ahead(P.zones_ahead(spark.read.parquet(f"{out}/courses"), zones, horizon_s))
+
+
+def flight_tracks(spark: SparkSession, root: str, gap_s: float = TR.GAP_S) -> DataFrame:
+    """Every aircraft's flown tracks, rebuilt from the stored positions."""
+    flights = read_table(spark, root, "flights")
+    return TR.flight_tracks(flights, O.bucket_width(flights.select("time_position"), "time_position"), gap_s)

@@ -92,10 +92,11 @@ def stage_flights(spark: SparkSession, root: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/flights")
 
 
-def stage_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
+def stage_reports(spark: SparkSession, root: str, out: str, position_only: bool = False) -> DataFrame:
     """Decoded reports written to ``out/reports``; rejects beside them."""
-    W.write_accepted_and_rejects(R.classify_reports(_reports(spark, root)), out, "reports",
-                                 R.ACCEPTED, R.REJECT_REASONS, ["seq", *REPORT_COLUMNS])
+    classified = R.classify_reports(_reports(spark, root), position_only=position_only)
+    W.write_accepted_and_rejects(classified, out, "reports", R.ACCEPTED, R.REJECT_REASONS,
+                                 ["seq", *REPORT_COLUMNS])
     return spark.read.parquet(f"{out}/reports")
 
 
@@ -155,8 +156,11 @@ def compact_zone_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_zones(spark: SparkSession, root: str) -> DataFrame:
-    """The last-arrived version of every zone id."""
-    return Z.current_zones(stage_reports(spark, root, new_workspace(spark, "current_zones")))
+    """The last-arrived version of every zone id.
+
+    Only a report without a numeric position is rejected, as in the zone stream.
+    """
+    return Z.current_zones(stage_reports(spark, root, new_workspace(spark, "current_zones"), True))
 
 
 def zones_as_of(spark: SparkSession, root: str, at_seq: int | None = None) -> DataFrame:
@@ -169,10 +173,6 @@ def zones_as_of(spark: SparkSession, root: str, at_seq: int | None = None) -> Da
 
 # --- enrichment ---------------------------------------------------------------------
 
-STATE_COLUMNS = ["seq", "icao24", "lat", "lon", "alt", "velocity", "last_contact",
-                 "processed_by"]
-
-
 def _versions(spark, root):
     reports = R.decode_reports(_reports(spark, root), position_only=True)
     return Z.zone_intervals(reports, _width(spark, root, "report_messages"))
@@ -264,5 +264,5 @@ def zone_hits(spark: SparkSession, root: str) -> DataFrame:
 def aircraft_in_current_zones(spark: SparkSession, root: str) -> DataFrame:
     """Current zones containing each aircraft's latest position (arrival order ignored)."""
     latest = K.latest_aircraft_state(_states(spark, root))
-    reports = stage_reports(spark, root, new_workspace(spark, "aircraft_in_current_zones"))
+    reports = stage_reports(spark, root, new_workspace(spark, "aircraft_in_current_zones"), True)
     return E.zones_containing(latest, Z.current_zones(reports))
