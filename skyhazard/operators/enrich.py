@@ -21,21 +21,24 @@ from skyhazard.functions import ordered as O
 from skyhazard.operators import spatial as S
 
 
-def _valid_at(at: Column) -> Column:
-    return ((F.col("valid_from") < at)
-            & (F.col("valid_to").isNull() | (at <= F.col("valid_to"))))
+def _valid_at(at: Column, ties_count: bool = False) -> Column:
+    start, end = F.col("valid_from"), F.col("valid_to")
+    if ties_count:
+        return (start <= at) & (end.isNull() | (at < end))
+    return (start < at) & (end.isNull() | (at <= end))
 
 
 def hazard_matches(positions: DataFrame, versions: DataFrame, *, key: str = "seq",
                    at: str = "seq", x: str = "lon", y: str = "lat",
                    carry: tuple[str, ...] = (), order_key: str = "first_seq",
                    cell_deg: float = S.DEFAULT_CELL_DEG,
-                   zero_is_missing: bool = True) -> DataFrame:
+                   zero_is_missing: bool = True, ties_count: bool = False) -> DataFrame:
     """One row per (position, zone version) where the version was current and contains it.
 
     ``versions`` needs zone_id, hazard_type, latitude, longitude, valid_from,
-    valid_to and ``order_key``.  Returns ``key``, ``carry`` columns, zone_id,
-    hazard_type and ``order_key``.
+    valid_to and ``order_key``.  With ``ties_count`` a position also sees the reports
+    of its own moment.  Returns ``key``, ``carry`` columns, zone_id, hazard_type and
+    ``order_key``.
     """
     pts = S.point_cells(positions.select(key, *carry, *{at, x, y} - {key, *carry}),
                         x, y, cell_deg, zero_is_missing)
@@ -44,17 +47,17 @@ def hazard_matches(positions: DataFrame, versions: DataFrame, *, key: str = "seq
                         F.col("longitude").alias("__zlon"), "valid_from", "valid_to",
                         F.col(order_key).alias("__order")),
         lon="__zlon", lat="__zlat", cell_deg=cell_deg)
-    m = S.join_points_in_squares(pts, cells, x, y, _valid_at(F.col(at)))
+    m = S.join_points_in_squares(pts, cells, x, y, _valid_at(F.col(at), ties_count))
     return m.select(key, *carry, "zone_id", "hazard_type", F.col("__order").alias(order_key))
 
 
 def enrich_with_hazards(positions: DataFrame, versions: DataFrame, *, key: str = "seq",
                         at: str = "seq", x: str = "lon", y: str = "lat",
                         order_key: str = "first_seq", cell_deg: float = S.DEFAULT_CELL_DEG,
-                        zero_is_missing: bool = True) -> DataFrame:
+                        zero_is_missing: bool = True, ties_count: bool = False) -> DataFrame:
     """``positions`` plus ``active_hazards``: a left as-of spatial join, one row per position."""
     m = hazard_matches(positions, versions, key=key, at=at, x=x, y=y, order_key=order_key,
-                       cell_deg=cell_deg, zero_is_missing=zero_is_missing)
+                       cell_deg=cell_deg, zero_is_missing=zero_is_missing, ties_count=ties_count)
     hits = (m.groupBy(key)
             .agg(F.sort_array(F.collect_list(F.struct(order_key, "hazard_type"))).alias("__h")))
     hazards = F.transform(F.col("__h"), lambda e: e["hazard_type"])

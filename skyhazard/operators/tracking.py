@@ -57,23 +57,3 @@ def out_of_order_positions(flights: DataFrame, width: float) -> DataFrame:
     return (d.filter(F.col("last_contact") < F.col("newest_before"))
             .select("seq", "icao24", "last_contact", "newest_before",
                     (F.col("newest_before") - F.col("last_contact")).alias("lag_s")))
-
-
-def merge_latest_state(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert a batch of states into a latest-state table.
-
-    ``current`` has the latest_aircraft_state columns; ``updates`` are state
-    rows.  A stored row is replaced whole only by an update with a higher
-    seq; new aircraft are inserted; nothing is deleted.  ``messages`` adds the
-    batch's message count.  Updates with a seq at or below the stored one
-    (a replayed batch) leave the stored row and count unchanged.
-    """
-    stored_seq = current.select("icao24", F.col("seq").alias("__stored"))
-    fresh = (updates.join(stored_seq, "icao24", "left")
-             .filter(F.col("__stored").isNull() | (F.col("seq") > F.col("__stored")))
-             .drop("__stored"))
-    batch = latest_aircraft_state(fresh)
-    both = current.unionByName(batch)
-    return both.groupBy("icao24").agg(
-        F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in STATE_COLUMNS],
-        F.sum("messages").alias("messages"))

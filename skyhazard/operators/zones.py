@@ -127,6 +127,24 @@ def zone_intervals(reports: DataFrame, width: float) -> DataFrame:
     return run_intervals(z.join(firsts, "zone_id").drop("seq"), width)
 
 
+def zone_versions_by_time(reports: DataFrame, width: float) -> DataFrame:
+    """Zone versions ordered by (ingestion_timestamp, seq), compacted.
+
+    A version is current at time t when valid_from < t <= valid_to, where
+    valid_from is its report's ingestion time and valid_to the next report
+    of the same id.  Reports without an ingestion time never count.  The
+    hazard order key is the id's first report as (time, seq).
+    """
+    r = reports.filter(F.col("ingestion_timestamp").isNotNull())
+    zid = zone_id(F.col("turbulence_type"), F.col("time_observed"))
+    z = r.select("seq", zid.alias("zone_id"),
+                 F.col("turbulence_intensity").alias("hazard_type"), "latitude", "longitude",
+                 F.col("ingestion_timestamp").alias("valid_from"))
+    firsts = z.groupBy("zone_id").agg(F.min(F.struct("valid_from", "seq")).alias("first_report"))
+    return run_intervals(z.join(firsts, "zone_id"), width, order=("valid_from", "seq"),
+                           order_key="first_report")
+
+
 def compact_zone_versions(reports: DataFrame) -> DataFrame:
     """Zone versions of decoded reports with re-sent identical versions merged."""
     width = O.bucket_width(reports.select("seq"), "seq")

@@ -20,27 +20,9 @@ from skyhazard.session import new_workspace
 from skyhazard.sources import read_table
 
 
-def zone_versions_by_time(reports: DataFrame, width: float) -> DataFrame:
-    """Zone versions ordered by (ingestion_timestamp, seq), compacted.
-
-    A version is current at time t when valid_from < t <= valid_to, where
-    valid_from is its report's ingestion time and valid_to the next report
-    of the same id.  Reports without an ingestion time never count.  The
-    hazard order key is the id's first report as (time, seq).
-    """
-    r = reports.filter(F.col("ingestion_timestamp").isNotNull())
-    zid = Z.zone_id(F.col("turbulence_type"), F.col("time_observed"))
-    z = r.select("seq", zid.alias("zone_id"),
-                 F.col("turbulence_intensity").alias("hazard_type"), "latitude", "longitude",
-                 F.col("ingestion_timestamp").alias("valid_from"))
-    firsts = z.groupBy("zone_id").agg(F.min(F.struct("valid_from", "seq")).alias("first_report"))
-    return Z.run_intervals(z.join(firsts, "zone_id"), width, order=("valid_from", "seq"),
-                           order_key="first_report")
-
-
 def enrich_flights(flights: DataFrame, reports: DataFrame, width: float) -> DataFrame:
     """``seq, icao24, active_hazards`` for every flights row, as of its ingestion time."""
-    versions = zone_versions_by_time(reports, width)
+    versions = Z.zone_versions_by_time(reports, width)
     positions = flights.select("seq", "icao24", "longitude", "latitude", "ingestion_timestamp")
     out = E.enrich_with_hazards(positions, versions, key="seq", at="ingestion_timestamp",
                                 x="longitude", y="latitude", order_key="first_report")

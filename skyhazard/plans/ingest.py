@@ -142,8 +142,8 @@ def pirep_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_reports(responses: DataFrame, out: str, mode: str = "append", part: str = "",
-                    topic: dict | None = None) -> None:
-    """Publish turbulence reports as JSON messages; rows and rejects written beside them.
+                    topic: dict | None = None, box: dict = P.REPORT_BOX) -> None:
+    """Publish turbulence reports inside ``box`` as JSON messages; rows and rejects written beside them.
 
     ``out/reports`` holds the typed rows, ``out/report_messages`` the
     unkeyed JSON messages with null fields included, ``out/pirep_rejects``
@@ -152,7 +152,6 @@ def publish_reports(responses: DataFrame, out: str, mode: str = "append", part:
     """
     part = part or run_part()
     c = P.classify_items(P.explode_items(responses))
-    box = P.REPORT_BOX
     c = c.withColumn("outcome", F.when(
         (F.col("outcome") == P.ACCEPTED)
         & ~F.coalesce(FL.in_box(F.col("latitude"), F.col("longitude"), **box), F.lit(False)),

@@ -1,10 +1,7 @@
 """A latest-aircraft-state table kept up to date by merging message batches.
 
-Without a table format that rewrites files in place, the table is a series
-of immutable versions ``<table>/v=<n>``; a merge writes version n+1 from
-version n plus the batch, and readers take the highest version.  Each
-version records the batch ids merged into it, so a replayed batch is
-detected and leaves the table unchanged.
+A merge writes only the latest state of the aircraft in its batch, and readers take
+the newest of all batches (see ``sinks.changes``).
 """
 
 from __future__ import annotations
@@ -14,41 +11,34 @@ from pyspark.sql import functions as F
 
 from skyhazard.operators import telemetry as T
 from skyhazard.operators import tracking as K
-from skyhazard.sinks import versions as V
-from skyhazard.sinks import writers as W
+from skyhazard.sinks import changes as L
 
+STATES = ("icao24 string, seq bigint, lat double, lon double, alt double, velocity double, last_contact double, "
+          "messages bigint")
 
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    """Highest fully written version of the state table, or None."""
-    return V.latest_version(spark, table)
 
-
-def _states(messages: DataFrame) -> DataFrame:
-    return T.aircraft_states(T.decode_telemetry(messages))
-
-
-def create_state_table(messages: DataFrame, table: str) -> None:
-    """Version 0 of the state table from a batch of telemetry messages."""
-    W.write_table(K.latest_aircraft_state(_states(messages)), f"{table}/v=0/state")
-    spark = messages.sparkSession
-    W.write_table(spark.createDataFrame([], "batch_id long"), f"{table}/v=0/merged")
-    V.commit(spark, table, 0)
+def merge_states(changes: DataFrame) -> DataFrame:
+    """The highest-seq state of every aircraft, taken whole, and the sum of its messages."""
+    return changes.groupBy("icao24").agg(
+        F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in K.STATE_COLUMNS],
+        F.sum("messages").alias("messages"))
 
 
 def read_state_table(spark: SparkSession, table: str) -> DataFrame:
     """The current rows of the state table."""
-    return spark.read.parquet(f"{table}/v={latest_version(spark, table)}/state")
+    return L.read_merged(spark, table, STATES, merge_states)
 
 
 def merge_batch(spark: SparkSession, table: str, messages: DataFrame, batch_id: int) -> bool:
-    """Merge one batch of telemetry messages; returns False when it was already merged."""
-    v = latest_version(spark, table)
-    merged = spark.read.parquet(f"{table}/v={v}/merged")
-    if merged.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    """Merge one batch of telemetry messages; returns False when it was already merged.
+
+    Ids must rise from batch to batch.
+    """
+    done = L.written_batches(spark, table)
+    if batch_id in done:
         return False
-    current = spark.read.parquet(f"{table}/v={v}/state")
-    W.write_table(K.merge_latest_state(current, _states(messages)), f"{table}/v={v + 1}/state")
-    W.write_table(merged.unionByName(spark.createDataFrame([(batch_id,)], "batch_id long")),
-                  f"{table}/v={v + 1}/merged")
-    V.commit(spark, table, v + 1)
+    if done and batch_id < done[-1]:
+        raise ValueError(f"batch {batch_id} comes after batch {done[-1]}")
+    states = T.aircraft_states(T.decode_telemetry(messages))
+    L.write_changes(K.latest_aircraft_state(states), table, batch_id, STATES, merge_states)
     return True

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skyhazard.sinks import versions as V
+from skyhazard.sinks.changes import exists
 from skyhazard.sources.tables import spread
 
 
@@ -50,7 +50,7 @@ def read_batches(spark: SparkSession, base: str, schema: str | StructType,
 
     ``before`` leaves out that micro-batch and later ones, as a replayed batch must.
     """
-    if not V.exists(spark, base):
+    if not exists(spark, base):
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(base)
     return (rows if before is None else rows.filter(F.col("batch") < before)).drop("batch")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyhazard.functions import ordered as O
 from skyhazard.operators import telemetry as T
 from skyhazard.session import new_workspace
+from skyhazard.sinks import changes as L
 from skyhazard.sinks import writers as W
 from skyhazard.sources import read_topic_stream
 from skyhazard.streaming import common as C
@@ -32,25 +33,31 @@ def latest_of_batch(states: DataFrame) -> DataFrame:
     return rows.join(last, ["icao24", "seq"]).dropDuplicates(["icao24"]).select("icao24", *STATE_COLS, "before", "messages")
 
 
-def latest_states(spark: SparkSession, out: str) -> DataFrame:
-    """The latest-state table of the stream below ``out``, with ``previous_contact`` and ``messages``.
+def merge_latest(changes: DataFrame) -> DataFrame:
+    """One row per aircraft from the rows of several batches.
 
-    ``previous_contact`` is the last_contact of the message just before the last one (0 if none).
+    The message before the last one is in the same batch or the last of another batch.
     """
-    changes = C.read_batches(spark, f"{out}/latest_changes", CHANGES)
     last = changes.groupBy("icao24").agg(F.max("seq").alias("last_seq"), F.sum("messages").alias("messages"))
     rows = changes.drop("messages").join(last, "icao24")
     is_last = F.col("seq") == F.col("last_seq")
-    # The message before the last one is in the same batch or the last of another batch.
     other = (rows.select("icao24", F.when(is_last, F.col("before"))
                          .otherwise(F.struct("seq", "last_contact")).alias("m"))
              .filter(F.col("m").isNotNull()).groupBy("icao24")
-             .agg(F.max_by("m.last_contact", "m.seq").alias("previous_contact"),
-                  F.lit(True).alias("has_previous")))
-    return (rows.filter(is_last).join(other, "icao24", "left")
-            .select("icao24", *STATE_COLS,
-                    F.when(F.col("has_previous"), F.col("previous_contact")).otherwise(0.0)
-                    .alias("previous_contact"), "messages"))
+             .agg(F.struct(F.max("m.seq").alias("seq"), F.max_by("m.last_contact", "m.seq").alias("last_contact"))
+                  .alias("before")))
+    return (rows.filter(is_last).drop("before").dropDuplicates(["icao24"]).join(other, "icao24", "left")
+            .select("icao24", *STATE_COLS, "before", "messages"))
+
+
+def latest_states(spark: SparkSession, out: str) -> DataFrame:
+    """The latest-state table of the stream below ``out``, with ``previous_contact`` and ``messages``.
+
+    ``previous_contact`` is the last_contact of the message just before the last one (0 if none).
+    """
+    rows = L.read_merged(spark, f"{out}/latest_changes", CHANGES, merge_latest)
+    previous = F.when(F.col("before").isNotNull(), F.col("before.last_contact")).otherwise(0.0)
+    return rows.select("icao24", *STATE_COLS, previous.alias("previous_contact"), "messages")
 
 
 def tracking_batch(out: str, tag: str = T.DEFAULT_TAG):
@@ -61,8 +68,8 @@ def tracking_batch(out: str, tag: str = T.DEFAULT_TAG):
         W.write_split(T.classify_telemetry(batch.select("seq", "value")), "outcome", T.ACCEPTED,
                       T.state_columns(tag), states_dir, T.REJECT_REASONS, ["seq", "value", "reason"],
                       C.batch_dir(f"{out}/telemetry_rejects", batch_id))
-        W.write_table(latest_of_batch(spark.read.parquet(states_dir)),
-                      C.batch_dir(f"{out}/latest_changes", batch_id))
+        L.write_changes(latest_of_batch(spark.read.parquet(states_dir)), f"{out}/latest_changes", batch_id,
+                        CHANGES, merge_latest)
     return process
 
 

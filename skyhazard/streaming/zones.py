@@ -16,6 +16,7 @@ from skyhazard.functions import geometry as G
 from skyhazard.operators import reports as R
 from skyhazard.operators import zones as Z
 from skyhazard.session import new_workspace
+from skyhazard.sinks import changes as L
 from skyhazard.sinks import writers as W
 from skyhazard.sources import read_topic_stream
 from skyhazard.streaming import common as C
@@ -33,8 +34,8 @@ def zones_batch(out: str):
                       "outcome", R.ACCEPTED, ["seq", *R.REPORT_COLUMNS], reports_dir,
                       R.REJECT_REASONS, ["seq", "value", "reason"],
                       C.batch_dir(f"{out}/report_rejects", batch_id))
-        W.write_table(Z.last_versions(spark.read.parquet(reports_dir)),
-                      C.batch_dir(f"{out}/zone_changes", batch_id))
+        L.write_changes(Z.last_versions(spark.read.parquet(reports_dir)), f"{out}/zone_changes", batch_id,
+                        ZONE_CHANGES, merge_zones)
     return process
 
 
@@ -44,17 +45,21 @@ def run_zones(spark: SparkSession, reports: DataFrame, out: str, every: str | No
           every)
 
 
-def zone_table(spark: SparkSession, out: str) -> DataFrame:
-    """The zone table of the stream below ``out``: the last version of every zone."""
-    changes = C.read_batches(spark, f"{out}/zone_changes", ZONE_CHANGES)
+def merge_zones(changes: DataFrame) -> DataFrame:
+    """The last version of every zone from the rows of several batches."""
     zones = changes.groupBy("zone_id").agg(
         F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"),
         F.sum("versions").alias("versions"))
     last = changes.select("zone_id", "last_seq", "hazard_type", "latitude", "longitude")
-    return (zones.join(last, ["zone_id", "last_seq"]).dropDuplicates(["zone_id", "last_seq"])
-            .select("zone_id", "hazard_type",
-                    G.square(F.col("longitude"), F.col("latitude")).alias("geometry"),
-                    "first_seq", "last_seq", "versions"))
+    return (zones.join(last, ["zone_id", "last_seq"]).dropDuplicates(["zone_id"])
+            .select("zone_id", "hazard_type", "latitude", "longitude", "first_seq", "last_seq", "versions"))
+
+
+def zone_table(spark: SparkSession, out: str) -> DataFrame:
+    """The zone table of the stream below ``out``: the last version of every zone."""
+    return L.read_merged(spark, f"{out}/zone_changes", ZONE_CHANGES, merge_zones).select(
+        "zone_id", "hazard_type", G.square(F.col("longitude"), F.col("latitude")).alias("geometry"),
+        "first_seq", "last_seq", "versions")
 
 
 def maintain_zones_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -69,7 +69,7 @@ def test_replayed_merge_changes_nothing(spark, scratch):
     lo, hi = telemetry.agg(F.min("seq"), F.max("seq")).first()
     mid = (lo + hi) // 2
     table = os.path.join(scratch, "state")
-    ST.create_state_table(telemetry.filter(F.col("seq") < mid), table)
+    ST.merge_batch(spark, table, telemetry.filter(F.col("seq") < mid), batch_id=0)
     update = telemetry.filter(F.col("seq") >= mid)
     assert ST.merge_batch(spark, table, update, batch_id=7)
     before = sorted(tuple(r) for r in ST.read_state_table(spark, table).collect())
