@@ -41,6 +41,41 @@ def parse(text: Column | str) -> Column:
                   F.raise_error(F.lit("a JSON document is too large to parse")).cast("variant")))
 
 
+# Readers of whole documents refuse what the JSON grammar doesn't know, as ``parse`` does.
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def document(text: Column | str, member: str) -> Column:
+    """A landed document of any size as ``struct(kind, items)``.
+
+    ``items`` holds the elements of a top-level array, or of the array ``member`` of a
+    top-level object (NULL if it has none).  Each element is a VARIANT of its own, so
+    only an element and not the document must fit into one.  ``kind`` is as in
+    ``top_kind``, NULL for NULL, empty or invalid text.  As in ``parse``, a mark behind
+    the text shows that nothing follows the value.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    mark = F.xxhash64(t)
+    array = F.from_json(F.concat(F.lit("["), t, F.lit(",["), mark.cast("string"), F.lit("]]")),
+                        "array<array<variant>>", _STRICT)
+    object_ = F.from_json(F.concat(F.lit("["), t, F.lit(',{"__mark":'), mark.cast("string"), F.lit("}]")),
+                          f"array<struct<`{member}`:array<variant>,__mark:bigint>>", _STRICT)
+
+    def opened(kind: str, items: Column | None = None) -> Column:
+        items = F.lit(None) if items is None else items
+        return F.struct(F.lit(kind).alias("kind"), items.cast("array<variant>").alias("items"))
+
+    # One-element transforms read each parsed document once.
+    from_array = F.transform(F.array(array), lambda d: F.when(
+        (F.size(d) == 2) & (F.try_variant_get(F.get(F.get(d, 1), 0), "$", "bigint") == mark), opened(ARRAY, F.get(d, 0))))
+    from_object = F.transform(F.array(object_), lambda d: F.when(
+        (F.size(d) == 2) & (F.get(d, 1)["__mark"] == mark), opened(OBJECT, F.get(d, 0)[member])))
+    first = F.regexp_extract(t, r"^[ \t\n\r]*(.)", 1)
+    other = top_kind(t, parse(t))
+    return (F.when(first == "[", F.get(from_array, 0)).when(first == "{", F.get(from_object, 0))
+            .otherwise(F.when(other.isNotNull(), F.struct(other.alias("kind"), F.lit(None).cast("array<variant>").alias("items")))))
+
+
 def path(key: str) -> str:
     """JSON path of a top-level key, quoted so keys such as ``turb-int`` work."""
     return '$["' + key.replace('"', '\\"') + '"]'

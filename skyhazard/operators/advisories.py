@@ -34,19 +34,16 @@ REJECT_COLUMNS = ["response_seq", "item_index", "reason"]
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    d = responses.withColumn("__v", J.parse("payload"))
-    return d.withColumn("__k", J.top_kind("payload", F.col("__v")))
+    return with_settled_column(responses, "__d", J.document("payload", "features"))
 
 
 def response_shapes(responses: DataFrame) -> DataFrame:
     """Per response: shape (invalid, array, object or other) and the number of items."""
     d = _parsed(responses)
-    k, v = F.col("__k"), F.col("__v")
-    features = J.array_items(v, "$.features")
-    shape = (F.when(v.isNull(), "invalid").when(k == J.ARRAY, "array")
+    k, size = F.col("__d.kind"), F.size("__d.items")
+    shape = (F.when(k.isNull(), "invalid").when(k == J.ARRAY, "array")
              .when(k == J.OBJECT, "object").otherwise("other"))
-    items = (F.when(k == J.ARRAY, F.size(J.array_items(v)))
-             .when(k == J.OBJECT, F.coalesce(F.size(features), F.lit(0))))
+    items = F.when(k == J.ARRAY, size).when(k == J.OBJECT, F.coalesce(size, F.lit(0)))
     return d.select("seq", "source", "fetched_at", shape.alias("shape"),
                     items.cast("int").alias("items"))
 
@@ -101,14 +98,12 @@ def _hazard(obj: Column) -> Column:
 def classified_items(responses: DataFrame) -> DataFrame:
     """Every advisory item of every response with ``outcome`` and its normalized fields."""
     d = _parsed(responses)
-    arrays = (d.filter(F.col("__k") == J.ARRAY)
+    arrays = (d.filter(F.col("__d.kind") == J.ARRAY)
               .select("seq", "fetched_at", "source",
-                      F.posexplode(J.array_items(F.col("__v"))).alias("item_index", "item"))
+                      F.posexplode("__d.items").alias("item_index", "item"))
               .withColumn("__kind", F.lit("item")))
-    features = (d.filter((F.col("__k") == J.OBJECT) & (F.col("source") == GAIRMET))
-                .select("seq", "fetched_at", "source",
-                        F.posexplode(J.array_items(F.col("__v"), "$.features"))
-                        .alias("item_index", "item"))
+    features = (d.filter((F.col("__d.kind") == J.OBJECT) & (F.col("source") == GAIRMET))
+                .select("seq", "fetched_at", "source", F.posexplode("__d.items").alias("item_index", "item"))
                 .withColumn("__kind", F.lit("feature")))
     it = F.col("item")
     is_object = F.coalesce(J.type_name(it).startswith("OBJECT"), F.lit(False))

@@ -43,8 +43,8 @@ def explode_state_vectors(responses: DataFrame) -> DataFrame:
     Invalid JSON, or ``states`` absent, null, empty or not an array, gives no
     rows.  ``vector`` is the element as a variant.
     """
-    v = J.parse("payload")
-    states = J.array_items(v, "$.states")
+    document = J.document("payload", "states")
+    states = F.when(document["kind"] == J.OBJECT, document["items"])
     return (responses.select(F.col("seq").alias("response_seq"), "fetched_at",
                              F.posexplode(states).alias("vector_index", "vector"))
             .withColumn("vector_index", F.col("vector_index").cast("int")))

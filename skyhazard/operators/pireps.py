@@ -37,8 +37,7 @@ REJECT_COLUMNS = ["response_seq", "item_index", "reason"]
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    d = responses.withColumn("__v", J.parse("payload"))
-    return d.withColumn("__k", J.top_kind("payload", F.col("__v")))
+    return with_settled_column(responses, "__d", J.document("payload", "properties"))
 
 
 def explode_items(responses: DataFrame) -> DataFrame:
@@ -46,9 +45,9 @@ def explode_items(responses: DataFrame) -> DataFrame:
 
     Columns: response_seq, fetched_at, item_index and item (a variant).
     """
-    d = _parsed(responses).filter(F.col("__k") == J.ARRAY)
+    d = _parsed(responses).filter(F.col("__d.kind") == J.ARRAY)
     return (d.select(F.col("seq").alias("response_seq"), "fetched_at",
-                     F.posexplode(J.array_items(F.col("__v"))).alias("item_index", "item"))
+                     F.posexplode("__d.items").alias("item_index", "item"))
             .withColumn("item_index", F.col("item_index").cast("int")))
 
 
@@ -60,7 +59,7 @@ def pilot_report_items(responses: DataFrame) -> DataFrame:
 
 def response_rejects(responses: DataFrame) -> DataFrame:
     """Responses whose payload is a JSON object with at least one key."""
-    d = _parsed(responses).filter((F.col("__k") == J.OBJECT) & ~J.is_empty_object("payload"))
+    d = _parsed(responses).filter((F.col("__d.kind") == J.OBJECT) & ~J.is_empty_object("payload"))
     return d.select(F.col("seq").alias("response_seq"), F.lit(None).cast("int").alias("item_index"),
                     F.lit("object_response").alias("reason"))
 

@@ -79,7 +79,8 @@ def state_counts(responses: DataFrame) -> DataFrame:
     outcomes = (FL.classified_vectors(responses)
                 .select("response_seq", F.when(F.col("outcome") == FL.ACCEPTED, "accepted")
                         .otherwise("rejected").alias("outcome")))
-    items = _size_or_zero(J.array_items(J.parse("payload"), "$.states"))
+    document = J.document("payload", "states")
+    items = _size_or_zero(F.when(document["kind"] == J.OBJECT, document["items"]))
     return _per_response(r, F.lit("states"), items, outcomes)
 
 
@@ -91,7 +92,8 @@ def pirep_counts(responses: DataFrame) -> DataFrame:
     outcomes = c.select("response_seq", F.when(accepted, "accepted")
                         .when(~F.col("outcome").isin(P.ACCEPTED, P.SKIPPED), "rejected")
                         .alias("outcome"))
-    items = _size_or_zero(J.array_items(J.parse("payload")))
+    document = J.document("payload", "properties")
+    items = _size_or_zero(F.when(document["kind"] == J.ARRAY, document["items"]))
     return _per_response(responses, F.lit("pireps"), items, outcomes,
                          P.response_rejects(responses))
 
@@ -101,9 +103,7 @@ def advisory_counts(responses: DataFrame) -> DataFrame:
     outcomes = c.select("response_seq", F.when(F.col("outcome") == A.ACCEPTED, "accepted")
                         .when(F.col("outcome").isin("not_object", "null_properties"), "rejected")
                         .alias("outcome"))
-    v = J.parse("payload")
-    items = F.coalesce(F.size(J.array_items(v)), F.size(J.array_items(v, "$.features")),
-                       F.lit(0)).cast("long")
+    items = _size_or_zero(J.document("payload", "features")["items"])
     return _per_response(responses, F.col("source"), items, outcomes)
 
 
