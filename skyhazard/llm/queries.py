@@ -12,8 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyhazard.llm import (bpe, embedding_join, ngram_join, packing, quality_attention, quality_rules, sharding,
-                           token_rollups, training_order, url_filter)
+from skyhazard.llm import (bpe, collocations, embedding_join, language_id, ngram_join, packing, quality_attention,
+                           quality_rules, sharding, token_rollups, training_order, url_filter, whitening)
 from skyhazard.session import new_workspace
 from skyhazard.sources.tables import table_path
 
@@ -98,3 +98,21 @@ def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts of every document and the verdict of the rules learned from ``labels``."""
     docs = _table(spark, root, "documents")
     return quality_rules.judge(docs, quality_rules.learn(docs, _table(spark, root, "labels")))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the documents that aren't held out."""
+    docs = _table(spark, root, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    found = language_id.identify(docs, language_id.learn(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the largest components of all distinct ones."""
+    return whitening.whiten(_table(spark, root, "embeddings"))
