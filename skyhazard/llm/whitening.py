@@ -28,6 +28,8 @@ STEPS = 256.0
 COMPONENTS = 4
 # Nodes on the upper half of a contour.
 NODES = 8
+# Eigenvalues whose distance is a smaller part of their size share an interval.
+CLOSE = 1e-4
 _PIVOT = (1 + 17 ** 0.5) / 8
 
 
@@ -139,20 +141,55 @@ def eigenpairs_between(a: np.ndarray, low: float, high: float) -> tuple[np.ndarr
     raise ArithmeticError(f"found {held.sum()} of {inside} eigenvalues, error {error}")
 
 
+def eigenvalue_intervals(a: np.ndarray, k: int, least: float, top: float) -> list[tuple[float, float]]:
+    """Intervals that hold the ``k`` largest eigenvalues above ``least``, each with free room around it.
+
+    Inertia counts close in on one eigenvalue after the other; those that nearly meet share an interval.
+    """
+    known = {least: count_above(a, least), top: 0}
+    every = known[least]
+
+    def near(n: int) -> tuple[float, float]:
+        """Bounds of the n-th largest eigenvalue."""
+        low = max(edge for edge, above in known.items() if above >= n)
+        high = min(edge for edge, above in known.items() if above < n)
+        while high - low > CLOSE * high / 10:
+            edge = (low + high) / 2
+            known[edge] = count_above(a, edge)
+            low, high = (edge, high) if known[edge] >= n else (low, edge)
+        return low, high
+
+    groups, n, enough = [], 1, False
+    # One group more than needed tells how much room there is below.
+    while n <= every and not enough:
+        enough = n > k
+        low, high = near(n)
+        while known[low] < every and low - near(known[low] + 1)[1] <= CLOSE * high:
+            low = near(known[low] + 1)[0]
+        groups.append((low, high, known[low]))
+        n = known[low] + 1
+    out, above = [], float("inf")
+    for g, (low, high, held) in enumerate(groups):
+        below = low - (groups[g + 1][1] if g + 1 < len(groups) else least)
+        room = min(above, below) / 2
+        out.append((low - room, high + room))
+        above = below
+        if held >= k:
+            break
+    return out
+
+
 def largest_eigenpairs(a: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` largest eigenvalues of a covariance, falling, or fewer if the rest are 0."""
     top = np.abs(a).sum(1).max(initial=0) * 1.01
     least = top * len(a) * 1e-14
-    if top == 0:
+    k = min(k, count_above(a, least)) if top > 0 else 0
+    if not k:
         return np.zeros(0), np.zeros((len(a), 0))
-    k = min(k, count_above(a, least))
-    low, high = least, top
-    # Close in on the k-th eigenvalue, then leave some room below it.
-    while k and high - low > 1e-3 * high:
-        edge = (low + high) / 2
-        low, high = (edge, high) if count_above(a, edge) >= k else (low, edge)
-    values, vectors = eigenpairs_between(a, max(low * 0.98, least), top)
-    return values[::-1][:k], vectors[:, ::-1][:, :k]
+    found = [eigenpairs_between(a, *edges)[1] for edges in eigenvalue_intervals(a, k, least, top)]
+    q, _ = np.linalg.qr(np.concatenate(found, 1))
+    values, small = np.linalg.eigh(q.T @ a @ q)
+    return values[::-1][:k], (q @ small)[:, ::-1][:, :k]
 
 
 def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
