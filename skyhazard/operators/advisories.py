@@ -173,20 +173,20 @@ def advisory_rings(advisories: DataFrame) -> DataFrame:
 def advisory_dedup(advisories: DataFrame) -> DataFrame:
     """One row per distinct advisory (source, type and JSON-equal geometry and properties).
 
-    Grouped on canonical JSON text with partial aggregation; keeps the
-    lowest-seq row's own text.
+    Grouped on canonical JSON text with partial aggregation.  The lowest seqs are
+    found first and joined back, so the stored texts are neither sorted nor carried
+    through the aggregation.
     """
-    first = F.min_by(F.struct("seq", "geometry", "properties"), "seq")
-    return (advisories
-            .groupBy("source", "type", J.canonical("geometry").alias("__g"),
-                     J.canonical("properties").alias("__p"))
-            .agg(first.alias("__r"), F.count(F.lit(1)).alias("polls"),
-                 F.min("ingested_at").alias("first_ingested"),
-                 F.max("ingested_at").alias("last_ingested"))
-            .select(F.col("__r.seq").alias("first_seq"), "source", "type",
-                    F.col("__r.geometry").alias("geometry"),
-                    F.col("__r.properties").alias("properties"), "polls", "first_ingested",
-                    "last_ingested"))
+    found = (advisories
+             .groupBy("source", "type", J.canonical("geometry").alias("__g"),
+                      J.canonical("properties").alias("__p"))
+             .agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("polls"),
+                  F.min("ingested_at").alias("first_ingested"),
+                  F.max("ingested_at").alias("last_ingested"))
+             .select("seq", "polls", "first_ingested", "last_ingested"))
+    return (advisories.join(found, "seq").dropDuplicates(["seq"])
+            .select(F.col("seq").alias("first_seq"), "source", "type", "geometry", "properties", "polls",
+                    "first_ingested", "last_ingested"))
 
 
 def with_validity(advisories: DataFrame) -> DataFrame:

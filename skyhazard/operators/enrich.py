@@ -18,9 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions import ordered as O
+from skyhazard.functions import slots as L
 from skyhazard.operators import spatial as S
 
 
+# Shortest slot of time in which positions and observations are brought together.
+SLOT_S = 3600.0
+
+
 def _valid_at(at: Column, ties_count: bool = False) -> Column:
     start, end = F.col("valid_from"), F.col("valid_to")
     if ties_count:
@@ -93,12 +98,17 @@ def exposure_by_aircraft(enriched: DataFrame) -> DataFrame:
                  F.sum(n).cast("long").alias("entries")))
 
 
-def hazard_counts(enriched: DataFrame, key: str = "seq") -> DataFrame:
-    """Per hazard label (null its own group): entries and positions holding it."""
-    e = enriched.select(key, F.explode("active_hazards").alias("hazard"))
-    return (e.groupBy("hazard")
-            .agg(F.count(F.lit(1)).alias("entries"),
-                 F.count_distinct(key).alias("positions")))
+def hazard_counts(enriched: DataFrame) -> DataFrame:
+    """Per hazard label (null its own group): entries and positions holding it.
+
+    A position's labels are counted in its own list first, so no distinct count is needed.
+    """
+    labels = F.array_distinct("active_hazards")
+    held = F.transform(labels, lambda h: F.struct(h.alias("hazard"), F.size(
+        F.filter("active_hazards", lambda x: x.eqNullSafe(h))).alias("n")))
+    e = enriched.select(F.explode(held).alias("e"))
+    return (e.groupBy(F.col("e.hazard").alias("hazard"))
+            .agg(F.sum("e.n").alias("entries"), F.count(F.lit(1)).alias("positions")))
 
 
 def zone_hits(matches: DataFrame, key: str = "seq") -> DataFrame:
@@ -111,6 +121,12 @@ def zone_hits(matches: DataFrame, key: str = "seq") -> DataFrame:
                  F.count_distinct("icao24").alias("aircraft")))
 
 
+def zone_timeline(matches: DataFrame) -> DataFrame:
+    """Per zone id and hour: positions that were inside its current version; a null time is an hour of its own."""
+    hour = (F.floor(F.col("last_contact") / 3600) * 3600).cast("long")
+    return matches.groupBy("zone_id", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("positions"))
+
+
 def hazard_encounters(enriched: DataFrame, width: float) -> DataFrame:
     """Encounters: per aircraft, maximal runs of consecutive positions inside a zone.
 
@@ -138,3 +154,31 @@ def hazard_encounters(enriched: DataFrame, width: float) -> DataFrame:
             .select("icao24", F.col("__run").alias("first_seq"), "last_seq", "positions",
                     "entries",
                     F.coalesce("hazards", F.array().cast("array<string>")).alias("hazards")))
+
+
+def missed_warnings(states: DataFrame, observations: DataFrame, width: float) -> DataFrame:
+    """Per observation, the positions and aircraft that flew into it before its report arrived.
+
+    A position missed the warning if its seq is below that of the observation's first report, it
+    isn't older than the observation, and it lies in the open square around it.  The join is on
+    a grid cell and a slot of time.  An observation takes part from its own time to the latest
+    time of any position before its report.  ``width`` is that of ranges of seqs.
+    """
+    timed = states.select("seq", "icao24", "lon", "lat", F.col("last_contact").alias("at")).filter("at IS NOT NULL")
+    arrivals = timed.select("seq", "at", F.lit(False).alias("report")).unionByName(
+        observations.select(F.col("first_seq").alias("seq"), F.lit(None).cast("double").alias("at"), F.lit(True).alias("report")))
+    last = (O.max_before(arrivals.withColumn("all", F.lit(0)), ["all"], ["seq"], "at", "until", width)
+            .filter("report").select(F.col("seq").alias("first_seq"), "until"))
+    open_ = (observations.select("first_seq", "longitude", "latitude", "time").join(last, "first_seq").filter("until >= time")
+             .withColumn("level", L.level_of(F.col("until") - F.col("time"), SLOT_S)))
+    levels = L.levels_in_use(open_)
+    slots = open_.withColumn("slot", F.explode(L.slots_between(F.col("time"), F.col("until"), F.col("level"), SLOT_S)))
+    points = L.at_levels(S.point_cells(timed, "lon", "lat"), levels).withColumn(
+        "slot", L.slot_of(F.col("at"), F.col("level"), SLOT_S))
+    met = S.join_points_in_squares(points, S.square_cells(slots), "lon", "lat",
+                                   (F.col("seq") < F.col("first_seq")) & (F.col("at") >= F.col("time")), ("level", "slot"))
+    missed = (met.groupBy("first_seq", "icao24").agg(F.count("*").alias("n"))
+              .groupBy("first_seq").agg(F.sum("n").alias("positions"), F.count("*").alias("aircraft")))
+    return (observations.join(missed, "first_seq", "left")
+            .select("first_seq", "time_observed", "latitude", "longitude", "turbulence_intensity", "delay_s",
+                    F.coalesce("positions", F.lit(0)).alias("positions"), F.coalesce("aircraft", F.lit(0)).alias("aircraft")))

@@ -114,3 +114,18 @@ def report_dedup(reports: DataFrame) -> DataFrame:
                  F.min("ingestion_timestamp").alias("first_sent"),
                  F.max("ingestion_timestamp").alias("last_sent"))
             .select("first_seq", *content, "last_seq", "sends", "first_sent", "last_sent"))
+
+
+def observations(distinct_reports: DataFrame) -> DataFrame:
+    """One row per turbulence observation, however often and in which wording of its other fields it was sent.
+
+    ``distinct_reports`` come from ``report_dedup``.  Those without a position (0 counts as
+    missing) or a valid ``time_observed`` are left out.  ``time`` is the observation time in
+    epoch seconds and ``delay_s`` how long the first report took to be sent.
+    """
+    timed = (distinct_reports.withColumn("time", observed_epoch(F.col("time_observed")))
+             .filter((F.col("latitude") != 0) & (F.col("longitude") != 0) & F.col("time").isNotNull()))
+    return (timed.groupBy("raw_text", "time_observed", "latitude", "longitude", "time")
+            .agg(F.min(F.struct("first_seq", "turbulence_intensity")).alias("first"), F.min("first_sent").alias("sent"))
+            .select("first.first_seq", "time_observed", "latitude", "longitude", "first.turbulence_intensity", "time",
+                    (F.col("sent") - F.col("time")).alias("delay_s")))

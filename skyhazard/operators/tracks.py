@@ -76,3 +76,23 @@ def flight_tracks(flights: DataFrame, width: float, gap_s: float = GAP_S) -> Dat
     tracks = _merged(_joined(pieces, ["icao24"], gap_s), ["icao24"])
     return tracks.select("icao24", "start_time", "end_time", "callsign", "points", "start_lat", "start_lon",
                          "end_lat", "end_lon", "distance_km")
+
+
+def turbulence_map(points: DataFrame, observations: DataFrame) -> DataFrame:
+    """Turbulence observations per aircraft-hour in every one-degree cell with traffic or observations.
+
+    ``points`` come from ``track_points``.  An aircraft counts once per hour and cell.
+    Places outside the globe's range of degrees are left out; a cell without traffic has no rate.
+    """
+    def cells(rows: DataFrame, lat: str, lon: str) -> DataFrame:
+        on_globe = F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
+        return rows.filter(on_globe).withColumns({"cell_lat": F.floor(lat), "cell_lon": F.floor(lon)})
+
+    cell = ["cell_lat", "cell_lon"]
+    hours = (cells(points, "lat", "lon").select(*cell, "icao24", F.floor(F.col("time") / 3600).alias("hour")).distinct()
+             .groupBy(*cell).agg(F.count("*").alias("aircraft_hours")))
+    reports = cells(observations, "latitude", "longitude").groupBy(*cell).agg(F.count("*").alias("reports"))
+    return (hours.join(reports, cell, "full")
+            .select(*cell, F.coalesce("aircraft_hours", F.lit(0)).alias("aircraft_hours"),
+                    F.coalesce("reports", F.lit(0)).alias("reports"))
+            .withColumn("rate", F.when(F.col("aircraft_hours") > 0, F.col("reports") / F.col("aircraft_hours"))))

@@ -11,6 +11,7 @@ from skyhazard.operators import courses as P
 from skyhazard.operators import enrich as E
 from skyhazard.operators import reports as R
 from skyhazard.operators import spatial as S
+from skyhazard.operators import telemetry as T
 from skyhazard.operators import tracking as K
 from skyhazard.operators import tracks as TR
 from skyhazard.operators import zones as Z
@@ -103,3 +104,19 @@ def flight_tracks(spark: SparkSession, root: str, gap_s: float = TR.GAP_S) -> Da
     """Every aircraft's flown tracks, rebuilt from the stored positions."""
     flights = read_table(spark, root, "flights")
     return TR.flight_tracks(flights, O.bucket_width(flights.select("time_position"), "time_position"), gap_s)
+
+
+def turbulence_map(spark: SparkSession, root: str) -> DataFrame:
+    """Where pilots report turbulence most often for the traffic flown, per one-degree cell."""
+    flights = read_table(spark, root, "flights")
+    points = TR.track_points(flights, O.bucket_width(flights.select("time_position"), "time_position"))
+    reports = R.report_dedup(R.decode_reports(read_table(spark, root, "report_messages")))
+    return TR.turbulence_map(points, R.observations(reports))
+
+
+def missed_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft that flew into an observed turbulence before its report arrived: what delays in the feed cost."""
+    out = new_workspace(spark, "missed_warnings")
+    states = T.aircraft_states(M.stage_flights(spark, root, out))
+    W.write_table(R.observations(R.report_dedup(M.stage_reports(spark, root, out))), f"{out}/observations")
+    return E.missed_warnings(states, spark.read.parquet(f"{out}/observations"), O.bucket_width(states.select("seq"), "seq"))

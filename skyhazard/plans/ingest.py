@@ -69,8 +69,9 @@ def ingest_flights(responses: DataFrame, out: str, mode: str = "append", part: s
                   mode=mode)
     spark = c.sparkSession
     accepted = spark.read.parquet(f"{out}/flights{part}")
-    counts = Q.counts_from_outputs(FL.distinct_responses(responses), F.lit("states"),
-                                   Q.state_items(), accepted,
+    # Items are counted before copies are dropped, so the payloads aren't shuffled again.
+    items = responses.select("seq", "fetched_at", Q.state_items().alias("items"))
+    counts = Q.counts_from_outputs(FL.distinct_responses(items), F.lit("states"), F.col("items"), accepted,
                                    [spark.read.parquet(f"{out}/state_vector_rejects{part}")])
     W.write_table(counts, f"{out}/ingest_counts{part}", mode=mode)
     if database:

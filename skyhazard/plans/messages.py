@@ -252,13 +252,21 @@ def hazard_encounters(spark: SparkSession, root: str) -> DataFrame:
     return E.hazard_encounters(enriched, O.bucket_width(enriched.select("seq"), "seq"))
 
 
+def _zone_matches(spark: SparkSession, root: str, name: str, carry: str) -> DataFrame:
+    out = new_workspace(spark, name)
+    stage_enrichment_inputs(spark, _telemetry(spark, root), _reports(spark, root), out)
+    return E.hazard_matches(spark.read.parquet(f"{out}/aircraft_states"),
+                            spark.read.parquet(f"{out}/zone_versions"), carry=(carry,))
+
+
 def zone_hits(spark: SparkSession, root: str) -> DataFrame:
     """Per zone id: positions inside one of its current versions and distinct aircraft."""
-    out = new_workspace(spark, "zone_hits")
-    stage_enrichment_inputs(spark, _telemetry(spark, root), _reports(spark, root), out)
-    m = E.hazard_matches(spark.read.parquet(f"{out}/aircraft_states"),
-                         spark.read.parquet(f"{out}/zone_versions"), carry=("icao24",))
-    return E.zone_hits(m)
+    return E.zone_hits(_zone_matches(spark, root, "zone_hits", "icao24"))
+
+
+def zone_exposure_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone id and hour: positions inside its current version, to see how long re-sent reports keep it busy."""
+    return E.zone_timeline(_zone_matches(spark, root, "zone_exposure_timeline", "last_contact"))
 
 
 def aircraft_in_current_zones(spark: SparkSession, root: str) -> DataFrame:
