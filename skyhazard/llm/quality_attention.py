@@ -6,7 +6,9 @@ weighted mean is scored.  Only whole documents carry labels: the attention
 weights are learned from them together with the rest.
 
 Whole texts are scored, however long.  A null or empty text is one empty
-passage and gets the score that the model gives to it.
+passage and gets the score that the model gives to it.  An empty table gives no
+rows.  Without labelled documents nothing can be learned: every text then scores
+0.5 and is accepted.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from skyhazard.llm.shingles import hash_words, words_of
 PASSAGE = 128
 # Labelled documents used for training, at most.
 TRAINING_ROWS = 16_000
+# Labelled documents with more bytes of text are scored but not trained on, which bounds the driver's memory.
+TRAINING_BYTES = 1 << 16
 # From this score on a document counts as good.
 ACCEPT = 0.3
 
@@ -130,8 +134,8 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          rows: int = TRAINING_ROWS) -> Model:
-    """A model from at most ``rows`` labelled documents that are not held out.
+          rows: int = TRAINING_ROWS, most_bytes: int = TRAINING_BYTES) -> Model:
+    """A model from at most ``rows`` labelled documents that are not held out, of at most ``most_bytes`` each.
 
     ``labels`` has the id and ``quality``; rows with a null in either are not used.
     """
@@ -147,13 +151,12 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
                 names=["id", "good", "x"])
 
     bags = (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+            .filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes)
             .join(F.broadcast(chosen), "id").select("id", "good", "text")
             .mapInArrow(encode, "id long, good int, x binary").toArrow().sort_by("id"))
-    if not bags.num_rows:
-        raise ValueError("no labelled documents to learn from")
     parts = [np.frombuffer(v, np.float32).reshape(-1, WIDTH) for v in bags.column("x").to_pylist()]
-    edges = np.append(0, np.cumsum([len(p) for p in parts]))
-    return fit(np.concatenate(parts), edges, bags.column("good").to_numpy().astype(np.float32))
+    edges = np.append(0, np.cumsum([len(p) for p in parts], dtype=np.int64))
+    return fit(np.concatenate([np.zeros((0, WIDTH), np.float32), *parts]), edges, bags.column("good").to_numpy().astype(np.float32))
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyhazard.llm import (bpe, collocations, embedding_join, language_id, ngram_join, packing, quality_attention,
                            quality_rules, sharding, token_rollups, training_order, url_filter, whitening)
+from skyhazard.llm.components import settled
 from skyhazard.session import new_workspace
 from skyhazard.sources.tables import table_path
 
@@ -50,17 +51,20 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer version.
 
-    The documents come in batches.  Each is first counted in characters, which is quick, and
-    then revised to the vocabulary's tokens.  Every revision is delivered twice and counts once.
+    The documents come in batches.  Each is first counted in characters and then revised to the
+    vocabulary's tokens.  Every revision is delivered twice and counts once.  The texts are read
+    once: both counts of every document go to a small table, from which all batches are made.
     """
     store, spec = new_workspace(spark, "token_totals"), vocabulary(spark)
-    docs = _table(spark, root, "documents")
+    docs = _table(spark, root, "documents").select(
+        "source", "lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(COUNT_BATCHES)).alias("batch"),
+        F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("characters"))
+    counts = settled(token_rollups.count_tokens(docs, spec, keep=["batch", "characters"]), "token_counts")
     for k in range(COUNT_BATCHES):
-        batch = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(COUNT_BATCHES)) == k)
-        first = batch.select("source", "lang", F.lit("characters").alias("tokenizer"),
-                             F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("tokens"))
+        batch = counts.filter(F.col("batch") == k)
+        first = batch.select("source", "lang", F.lit("characters").alias("tokenizer"), F.col("characters").alias("tokens"))
         token_rollups.commit_batch(store, f"first-{k}", token_rollups.inserts(first))
-        revised = token_rollups.revisions(first, token_rollups.count_tokens(batch, spec))
+        revised = token_rollups.revisions(first, batch)
         for _ in range(2):
             token_rollups.commit_batch(store, f"revised-{k}", revised)
     return token_rollups.totals(spark, store)
@@ -85,8 +89,7 @@ def find_similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def order_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Write the token sequences of all documents in training order; returns each one's place."""
-    _, rows = training_order.write_training_order(_table(spark, root, "documents"), vocabulary(spark))
-    return rows.select("slot", "shard", "row", "doc_ids", F.crc32("ids").alias("ids_crc32"))
+    return training_order.write_training_order(_table(spark, root, "documents"), vocabulary(spark))[1]
 
 
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ counts as a document.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -38,14 +38,14 @@ def _count(batches: Iterator[pa.RecordBatch], spec: Broadcast) -> Iterator[pa.Re
     encoder = shared_encoder(spec.value)
     for b in text_slices(batches, "text"):
         n = [len(ids) // 4 for ids in encoder.encode_bytes(b.column("text").to_pylist())]
-        yield pa.RecordBatch.from_arrays([b.column("source"), b.column("lang"), pa.array(n, pa.int64())],
-                                         names=["source", "lang", "tokens"])
+        names = [c for c in b.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays([*map(b.column, names), pa.array(n, pa.int64())], names=[*names, "tokens"])
 
 
-def count_tokens(docs: DataFrame, spec: Broadcast) -> DataFrame:
-    """Per row of ``docs(source, lang, text)``: its keys and number of tokens."""
-    counted = docs.select("source", "lang", "text").mapInArrow(
-        partial(_count, spec=spec), "source string, lang string, tokens long")
+def count_tokens(docs: DataFrame, spec: Broadcast, keep: Sequence[str] = ()) -> DataFrame:
+    """Per row of ``docs(source, lang, text)``: its keys, the columns to ``keep`` and its number of tokens."""
+    kept = docs.select("source", "lang", *keep)
+    counted = docs.select(*kept.columns, "text").mapInArrow(partial(_count, spec=spec), kept.schema.add("tokens", "long"))
     return counted.withColumn("tokenizer", F.lit(tokenizer_version(spec.value)))
 
 

@@ -1,7 +1,11 @@
 """Operators for training data against brute force, on small rows made up for the tests."""
 
+import glob
+import json
 import os
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -157,12 +161,56 @@ def test_totals_over_revised_and_repeated_batches_equal_a_plain_sum(spark, docs,
 
 def test_training_order_holds_every_token_once(spark, docs):
     spec = queries.vocabulary(spark)
-    _, rows = training_order.write_training_order(docs, spec, length=64)
-    rows = rows.toPandas().sort_values("slot")
-    assert rows.slot.tolist() == list(range(len(rows))) and {len(x) for x in rows.ids} == {128}
-    want = sum(len(r.ids) // 4 for r in bpe.encode_and_decode(docs, spec).collect())
-    assert sum((np.frombuffer(x, "<u2") > 0).sum() for x in rows.ids) == want
-    assert {d for x in rows.doc_ids for d in x} == {r.doc_id for r in docs.collect()}
+    path, places = training_order.write_training_order(docs, spec, length=64, shard_rows=50)
+    places = places.toPandas().sort_values("slot")
+    rows = training_order.read_from(spark, path).toPandas().sort_values("slot")
+    assert rows.slot.tolist() == places.slot.tolist() == list(range(len(rows))) and {len(x) for x in rows.ids} == {128}
+    assert [zlib.crc32(x) for x in rows.ids] == places.ids_crc32.tolist()
+    assert {d for x in places.doc_ids for d in x} == {r.doc_id for r in docs.collect()}
+    # In the order of the documents, the sequences give back every document's ids.
+    coded = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in bpe.encode_and_decode(docs, spec).collect()}
+    found = Counter(tuple(x) for s in rows.ids for x in [np.frombuffer(s, "<u2").tolist()])
+    wanted = Counter()
+    for part in docs.rdd.glom().collect():
+        flat = [i for r in part for i in [*coded[r.doc_id], 0]]
+        flat += [0] * (-len(flat) % 64)
+        wanted.update(tuple(flat[k:k + 64]) for k in range(0, len(flat), 64))
+    assert found == wanted
+
+
+def test_training_resumes_inside_a_shard(spark, docs):
+    path, places = training_order.write_training_order(docs, queries.vocabulary(spark), length=64, shard_rows=50)
+    stop, n = 73, places.count()
+    assert n > 100
+    every = {r.slot: bytes(r.ids) for r in training_order.read_from(spark, path).collect()}
+    later = {r.slot: bytes(r.ids) for r in training_order.read_from(spark, path, stop).collect()}
+    assert later == {k: v for k, v in every.items() if k >= stop} and len(every) == n
+    assert training_order.read_from(spark, path, n).count() == 0
+    # A job without Spark continues at the record's place in the file.
+    (file,) = glob.glob(f"{path.removeprefix('file:')}/shards/shard=1/*.txt")
+    with open(file, "rb") as f:
+        f.seek((stop - 50) * 129)
+        assert f.read(128) == every[stop]
+
+
+def test_ids_are_as_wide_as_the_vocabulary_needs():
+    spec = lambda top: json.dumps({"model": {"vocab": {"a": 0, "b": top}}, "added_tokens": []}).encode()
+    assert [training_order.id_type(spec(t)) for t in (65_535, 65_536)] == ["<u2", "<u4"]
+
+
+def test_empty_tables_give_no_rows_and_missing_labels_keep_all(spark, docs):
+    none, labels = docs.limit(0), spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")
+    spec = queries.vocabulary(spark)
+    model = quality_attention.train(docs, labels)
+    assert {(r.score, r.predicted) for r in quality_attention.score_documents(docs, model).collect()} == {(0.5, 1)}
+    assert quality_attention.keep_good(docs, model).count() == docs.count()
+    assert quality_rules.learn(docs, labels) == quality_rules.learn(none, labels) == []
+    path, places = training_order.write_training_order(none, spec)
+    for empty in (quality_attention.score_documents(none, quality_attention.train(none, labels)),
+                  quality_rules.judge(none, []), ngram_join.ngram_components(none), packing.pack_documents(none, spec),
+                  sharding.shard_by_bytes(none), bpe.encode_and_decode(none, spec), places,
+                  training_order.read_from(spark, path)):
+        assert empty.count() == 0
 
 
 def test_quality_is_learned(spark, docs):
