@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,17 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/skyhazard/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_workspace(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder for one step of job ``name``, which is deleted when the step has ended."""
+    path = new_workspace(spark, name)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        yield path
+    finally:
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run_part() -> str:
     """A sub-folder of a table for the rows of one run."""
     return f"/run={uuid.uuid4().hex[:12]}"

@@ -1,19 +1,20 @@
 """Table and message writers.
 
 Tables are Parquet folders.  A job that splits its input into accepted rows
-and rejects writes both tables from one pass over the input: the output
-columns are persisted (memory, spilling to disk) for the two writes, so the
-JSON is parsed once; a lost executor only recomputes its own partitions.
+and rejects parses it once: one write, partitioned by outcome, goes to the shared
+folder, and each table is made from its own partition.  Nothing is cached, so
+memory doesn't grow with the output and a lost executor costs no second parse.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyhazard.session import passing_workspace
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: Sequence[str] = ()) -> None:
@@ -52,21 +53,19 @@ def write_split(classified: DataFrame, status: str, accepted: str,
     ``status`` holds ``accepted`` for accepted rows and one of ``reasons``
     for rejects; rows with any other status (dropped, skipped) are in neither.
     ``reject_cols`` may refer to the reason as column ``reason``; columns named
-    in both lists must be the same expression.  The input is decoded once:
-    only the output columns are cached between the two writes (raw text is
-    kept for reject rows alone), so the cache is the size of the output.
+    in both lists must be the same expression.  The input is decoded once, and
+    raw text is kept for reject rows alone.
     """
     u, acc_names, rej_names = _split_projection(classified, status, accepted, accepted_cols,
                                                 reject_cols)
     u = (u.filter(F.col("__status").isin(accepted, *reasons))
-         .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        write_table(u.filter(F.col("__status") == accepted).select(*acc_names), accepted_path,
-                    mode)
-        write_table(u.filter(F.col("__status") != accepted).select(*rej_names), rejects_path,
-                    mode)
-    finally:
-        u.unpersist()
+         .withColumn("__accepted", F.col("__status") == accepted).drop("__status"))
+    spark = classified.sparkSession
+    with passing_workspace(spark, "split") as both:
+        write_table(u, both, partition_by=["__accepted"])
+        rows = spark.read.schema(u.schema).parquet(both)
+        write_table(rows.filter("__accepted").select(*acc_names), accepted_path, mode)
+        write_table(rows.filter("NOT __accepted").select(*rej_names), rejects_path, mode)
 
 
 def write_accepted_and_rejects(classified: DataFrame, out: str, name: str, accepted: str,

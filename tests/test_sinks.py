@@ -1,9 +1,11 @@
 """Sinks: JDBC append into an embedded database and JSON messages with nulls kept."""
 
+import glob
 import json
 import os
 
 from skyhazard.operators import flights as FL
+from skyhazard.session import shared_dir
 from skyhazard.sinks import writers as W
 from skyhazard.sources import read_table
 from tests.conftest import data_dir
@@ -35,6 +37,26 @@ def test_advisory_ingestion_appends_to_database(spark, scratch):
         assert db.count() == spark.read.parquet(f"{out}/{table}").count()
 
 
+def test_split_parses_once_and_leaves_only_the_two_tables(spark, scratch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            parsed.add(len(b))
+            yield b
+
+    rows = [(1, "a", "ok"), (2, "b", "bad"), (3, None, "ok"), (4, "d", "dropped"), (5, "e", "worse")]
+    schema = "seq bigint, value string, outcome string"
+    for part in (rows, []):
+        classified = spark.createDataFrame(part, schema).mapInPandas(count, schema)
+        W.write_split(classified, "outcome", "ok", ["seq"], f"{scratch}/good", ["bad", "worse"],
+                      ["seq", "value", "reason"], f"{scratch}/rejects", mode="append")
+    assert parsed.value == len(rows)
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/good").collect()) == [1, 3]
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/rejects").collect())) == [(2, "b", "bad"), (5, "e", "worse")]
+    assert not glob.glob(f"{shared_dir(spark).removeprefix('file:')}/skyhazard/split-*")
+
+
 def test_json_messages_keep_null_fields(spark):
     df = spark.createDataFrame([(1, "a", None), (2, None, 3.5)], "seq bigint, k string, x double")
     msgs = {r.seq: json.loads(r.value) for r in W.json_messages(df).collect()}
