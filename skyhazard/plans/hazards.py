@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyhazard.functions import ordered as O
 from skyhazard.operators import advisories as A
+from skyhazard.operators import areas as AR
 from skyhazard.operators import courses as P
 from skyhazard.operators import enrich as E
 from skyhazard.operators import reports as R
@@ -120,3 +121,9 @@ def missed_warnings(spark: SparkSession, root: str) -> DataFrame:
     states = T.aircraft_states(M.stage_flights(spark, root, out))
     W.write_table(R.observations(R.report_dedup(M.stage_reports(spark, root, out))), f"{out}/observations")
     return E.missed_warnings(states, spark.read.parquet(f"{out}/observations"), O.bucket_width(states.select("seq"), "seq"))
+
+
+def turbulence_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Where and how long pilots met turbulence: their observations joined into areas."""
+    out = new_workspace(spark, "turbulence_areas")
+    return AR.turbulence_areas(R.observations(R.report_dedup(M.stage_reports(spark, root, out))))
