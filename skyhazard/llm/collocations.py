@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyhazard.llm.batches import text_slices
-from skyhazard.llm.components import settled
+from skyhazard.operators.components import settled
 from skyhazard.llm.shingles import hash_words, mix, words_of
 
 LEAST_COUNT, LONGEST = 30, 4

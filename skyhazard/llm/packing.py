@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from skyhazard.llm.batches import text_slices
 from skyhazard.llm.bpe import shared_encoder
-from skyhazard.llm.components import settled
+from skyhazard.operators.components import settled
 
 LENGTH = 2048
 # Pieces that one island packs, on average.

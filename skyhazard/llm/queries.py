@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyhazard.llm import (bpe, collocations, embedding_join, language_id, ngram_join, packing, quality_attention,
                            quality_rules, sharding, token_rollups, training_order, url_filter, whitening)
-from skyhazard.llm.components import settled
+from skyhazard.operators.components import settled
 from skyhazard.session import new_workspace
 from skyhazard.sources.tables import table_path
 

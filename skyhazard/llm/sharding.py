@@ -16,7 +16,7 @@ import heapq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyhazard.llm.components import settled
+from skyhazard.operators.components import settled
 from skyhazard.session import new_workspace
 
 SLOTS = 6144

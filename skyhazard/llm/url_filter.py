@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.llm.components import settled
+from skyhazard.operators.components import settled
 
 # Bits for each key of a level, and bit positions that a key sets.
 BITS_PER_KEY = 10

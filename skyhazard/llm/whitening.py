@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.llm.components import settled
+from skyhazard.operators.components import settled
 
 STEPS = 256.0
 COMPONENTS = 4
