@@ -81,8 +81,9 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(kept, key=str) == [(0, "one two three"), (2, "alone here"), (None, "no id"), (None, "none")]
 
 
-def test_similar_vectors_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(embedding_join, "CELL_ROWS", 20)
+@pytest.mark.parametrize("share", [0.0, 0.7, 2.0])
+def test_similar_vectors_equal_brute_force(spark, monkeypatch, share):
+    monkeypatch.setattr(embedding_join, "PIVOT_SHARE", share)
     monkeypatch.setattr(embedding_join, "BLOCK_ROWS", 15)
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((6, 8))
