@@ -119,6 +119,21 @@ def test_shards_are_even_and_places_have_no_gaps(docs):
     assert all(sorted(s.slot) == list(range(len(s))) for _, s in rows.groupby("shard"))
 
 
+def test_a_kept_map_moves_few_records(spark, scratch):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ö"), (F.col("id") % 50).cast("int")).alias("text"))
+    path = f"{scratch}/map"
+    sharding.create_map(spark, path, shards=4, slots=512)
+    runs = [sharding.shard_by_bytes(docs, shards=n, slots=512, map_path=path).toPandas().set_index("doc_id") for n in (4, 4, 5, 3)]
+    for rows, n in zip(runs, (4, 4, 5, 3)):
+        held = rows.groupby("shard")["size"].sum()
+        assert len(held) == n and held.max() - held.min() < 0.02 * held.mean()
+        assert rows["size"].tolist() == [2 * (k % 50) + 8 for k in rows.index]
+        assert rows.text_crc32.tolist() == [zlib.crc32(("ö" * (k % 50)).encode()) for k in rows.index]
+    moved = [(a.shard != b.shard.reindex(a.index)).mean() for a, b in zip(runs, runs[1:])]
+    assert moved[0] < 0.05 and moved[1] < 0.3 and moved[2] < 0.6
+    assert sharding.read_map(spark, path)[0] == 4 and sharding.read_map(spark, path, 1)[1].count() == 512
+
+
 def test_url_verdicts(spark):
     hosts = [f"h{k}.example.net" for k in range(300)]
     listed = hosts[::7]
