@@ -8,12 +8,17 @@ so on until a filter errs no more.  As the levels are built over every host of t
 corpus, the answer is exact for all of them, and judging a row takes no join: the
 filters are constants in one expression.
 
+The rarer listed hosts are among all hosts, the more bits the first filter spends on
+each, so that the next one stays as small however many hosts the corpus has.  A list
+too long for filters that every task can hold is looked up by a join instead.
+
 Urls that are null or hold no ``://`` have an empty host and path, which no rule
 and no list entry fits.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -22,10 +27,12 @@ from pyspark.sql import functions as F
 
 from skyhazard.operators.components import settled
 
-# Bits for each key of a level, and bit positions that a key sets.
-BITS_PER_KEY = 10
+# Bit positions that a key sets at least, and bits of a level for each of them.
 HASHES = 5
-# Bits of one level at most; it is sent to all tasks.  Longer lists need several cascades.
+BITS_PER_HASH = 2
+# With BITS_PER_HASH bits, each further position divides the errors of a filter by this.
+FEWER_ERRORS = 2.54
+# Bits of one level at most; it is sent to all tasks.
 MOST_BITS = 1 << 26
 
 
@@ -78,46 +85,55 @@ def mark_listed(hosts: DataFrame, blocked: DataFrame) -> DataFrame:
 
 
 class Level(NamedTuple):
+    hashes: int
     bits: int
     words: list[int]
 
 
-def _positions(key: Column, level: int, bits: int) -> Column:
+def _positions(key: Column, level: int, hashes: int, bits: int) -> Column:
     """The bits that a key sets: two hashes combined, different on every level."""
     a, b = (F.pmod(h, F.lit(1 << 40)) for h in (F.xxhash64(key, F.lit(level)), F.xxhash64(F.lit(level), key)))
-    return F.array(*[F.pmod(a + F.lit(i) * b, F.lit(bits)) for i in range(HASHES)])
+    return F.array(*[F.pmod(a + F.lit(i) * b, F.lit(bits)) for i in range(hashes)])
+
+
+def level_size(inside: int, outside: int) -> tuple[int, int]:
+    """Positions for each key and bits of a filter that takes fewer of the ``outside`` keys than it holds."""
+    hashes = max(HASHES, math.ceil(math.log(max(outside, 1) / inside, FEWER_ERRORS)))
+    return hashes, max(64, -(-inside * hashes * BITS_PER_HASH // 64) * 64)
 
 
-def build_level(keys: DataFrame, level: int) -> Level:
+def build_level(keys: DataFrame, level: int, hashes: int, bits: int) -> Level:
     """A Bloom filter over ``keys(key)``; each word of bits is combined before the shuffle."""
-    n = keys.count()
-    bits = max(64, -(-n * BITS_PER_KEY // 64) * 64)
-    if bits > MOST_BITS:
-        raise ValueError(f"{n} keys need {bits} bits; split the list into several cascades")
-    at = keys.select(F.explode(_positions(F.col("key"), level, bits)).alias("at"))
+    at = keys.select(F.explode(_positions(F.col("key"), level, hashes, bits)).alias("at"))
     rows = at.groupBy((F.col("at") / 64).cast("int").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits")).collect()
     words = [0] * (bits // 64)
     for r in rows:
         words[r.word] = r["bits"]
-    return Level(bits, words)
+    return Level(hashes, bits, words)
 
 
 def may_hold(key: Column, level: int, f: Level) -> Column:
     words = F.expr(f"cast(split('{','.join(map(str, f.words))}', ',') as array<bigint>)")
-    return F.forall(_positions(key, level, f.bits),
+    return F.forall(_positions(key, level, f.hashes, f.bits),
                     lambda at: F.getbit(F.get(words, (at / 64).cast("int")), (at % 64).cast("int")) == 1)
 
 
-def build_cascade(keys: DataFrame) -> list[Level]:
-    """Levels that are exact for every row of ``keys(key, listed)``, whose keys are distinct."""
-    keys = settled(keys, "keys")
+def build_cascade(keys: DataFrame) -> list[Level] | None:
+    """Levels that are exact for every row of ``keys(key, listed)``, whose keys are distinct.
+
+    None if a level would take more than ``MOST_BITS``.
+    """
     inside, outside = keys.filter("listed").select("key"), keys.filter("NOT listed").select("key")
+    n, others = inside.count(), outside.count()
     levels: list[Level] = []
-    while not inside.isEmpty():
-        levels.append(build_level(inside, len(levels)))
+    while n:
+        hashes, bits = level_size(n, others)
+        if bits > MOST_BITS:
+            return None
+        levels.append(build_level(inside, len(levels), hashes, bits))
         wrong = settled(outside.filter(may_hold(F.col("key"), len(levels) - 1, levels[-1])), "wrong_keys")
-        inside, outside = wrong, inside
+        inside, outside, n, others = wrong, inside, wrong.count(), n
     return levels
 
 
@@ -140,8 +156,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES,
     if not isinstance(blocked, DataFrame):
         names = F.array(*map(F.lit, blocked)).cast("array<string>")
         blocked = pages.sparkSession.range(1).select(F.explode(names).alias("domain"))
-    levels = build_cascade(mark_listed(parts.select(F.col("host").alias("key")).distinct(), blocked))
+    hosts = settled(mark_listed(parts.select(F.col("host").alias("key")).distinct(), blocked), "hosts")
+    levels = build_cascade(hosts)
+    if levels is None:
+        parts = parts.join(hosts.select(F.col("key").alias("host"), "listed"), "host")
+        listed = F.col("listed")
+    else:
+        listed = is_listed(F.col("host"), levels)
     rule = matching_rule(rules)
-    own = F.when(is_listed(F.col("host"), levels), "block").otherwise("allow")
+    own = F.when(listed, "block").otherwise("allow")
     return parts.select(F.col("id").alias(id_column), "host", "path", rule["rule"].alias("rule"),
                         F.coalesce(rule["verdict"], own).alias("verdict"))

@@ -145,7 +145,10 @@ def test_url_verdicts(spark):
     assert all(got[k + 3] == (h, "/p", None, "block" if h in listed else "allow") for k, h in enumerate(hosts))
 
 
-def test_long_block_list_covers_subdomains(spark):
+@pytest.mark.parametrize("most_bits", [1 << 26, 0])
+def test_long_block_list_covers_subdomains(spark, monkeypatch, most_bits):
+    """By the filters, and by a join where they'd be too large."""
+    monkeypatch.setattr(url_filter, "MOST_BITS", most_bits)
     blocked = spark.range(50_000).select(F.format_string("d%d.example.net", "id").alias("domain"))
     hosts = {"d7.example.net": "block", "a.b.d49999.example.net": "block", "xd7.example.net": "allow",
              "example.net": "allow", "d50000.example.net": "allow", "d7.example.net.": "allow"}
@@ -154,6 +157,14 @@ def test_long_block_list_covers_subdomains(spark):
     assert {r.host: r.verdict for r in got} == hosts
 
 
+def test_filters_grow_with_the_list_alone(spark):
+    keys = spark.range(200_000).select(F.format_string("h%d.net", "id").alias("key"), (F.col("id") % 2000 == 7).alias("listed"))
+    levels = url_filter.build_cascade(keys)
+    assert sum(f.bits for f in levels) < 40 * 100
+    assert keys.filter(url_filter.is_listed(F.col("key"), levels) != F.col("listed")).count() == 0
+    assert url_filter.level_size(10**6, 10**11)[1] < url_filter.MOST_BITS
+
+
 def test_repeated_batches_change_no_totals(spark, docs, scratch):
     counts = spark.createDataFrame([("s", None, "v1", 5), ("s", None, "v1", 7)], "source string, lang string, tokenizer string, tokens long")
     new = counts.limit(1).withColumns({"tokenizer": F.lit("v2"), "tokens": F.lit(6)})
@@ -209,6 +220,32 @@ def test_training_resumes_inside_a_shard(spark, docs):
         assert f.read(128) == every[stop]
 
 
+def test_text_is_restored_from_any_pieces_of_ids():
+    """Characters of several bytes are split over pieces; made up so that many have tokens of their own bytes."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY), "rb") as f:
+        spec = f.read()
+    encoder, decoder = bpe.Encoder(spec), bpe.Decoder(spec)
+    text = "plain words \u4e2d\u6587 \U0001f680\U0001f9ec na\u00efve \u0939\u093f 12 ###"
+    ids = np.frombuffer(encoder.encode_bytes([text])[0], "<u4").tolist()
+    whole = "".join(decoder.text([ids]))
+    assert whole.replace(" ", "") == text.replace(" ", "")
+    for step in (1, 2, 3, 7):
+        pieces = list(decoder.text(ids[k:k + step] for k in range(0, len(ids), step)))
+        assert "".join(pieces) == whole and "\ufffd" not in whole
+    assert "".join(decoder.text([[int(encoder.inner[0xE4])], []])) == "\ufffd"
+
+
+@pytest.mark.parametrize("piece", ["ab", "tion", "the", "x"])
+def test_streamed_words_equal_whole_ones(piece):
+    """Words far longer than the window, whose tokens come out before their end is read."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY), "rb") as f:
+        encoder = bpe.Encoder(f.read())
+    rng = random.Random(piece)
+    word = "".join(rng.choice([piece, "er", "s", "qu"]) for _ in range(4 * encoder.window)).encode()
+    whole = encoder._merge([*encoder.inner[list(word[:-1])].tolist(), int(encoder.final[word[-1]])])
+    assert list(encoder.stream(word)) == whole
+
+
 def test_ids_are_as_wide_as_the_vocabulary_needs():
     spec = lambda top: json.dumps({"model": {"vocab": {"a": 0, "b": top}}, "added_tokens": []}).encode()
     assert [training_order.id_type(spec(t)) for t in (65_535, 65_536)] == ["<u2", "<u4"]
