@@ -266,6 +266,21 @@ def test_empty_tables_give_no_rows_and_missing_labels_keep_all(spark, docs):
         assert empty.count() == 0
 
 
+def test_columns_with_the_operators_own_names_change_nothing(spark):
+    """Extra columns named like those that the operators add on their way."""
+    names = ("id size shard slot virtual_slot bytes rows start place version host path key listed found rule domain cell home n "
+             "weight side own blocks links component used ids decoded").split()
+    extra = {c: F.lit("x") for c in names}
+    docs = spark.createDataFrame([(1, "a b"), (2, None), (None, "c")], "doc_id long, text string")
+    pages = spark.createDataFrame([(1, "http://a.example.org/es/1"), (2, None)], "page_id long, url string")
+    vectors = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, None, 0)], "vec_id long, embedding array<float>, label int")
+    spec = queries.vocabulary(spark)
+    for table, f in ((docs, lambda d: sharding.shard_by_bytes(d, 2, 16)), (docs, lambda d: bpe.encode_and_decode(d, spec)),
+                     (pages, url_filter.judge_urls), (vectors, embedding_join.near_duplicates)):
+        plain, mixed = (sorted(map(str, f(t).collect())) for t in (table, table.withColumns(extra)))
+        assert plain == mixed and len(plain) == table.count()
+
+
 def test_quality_is_learned(spark, docs):
     rng = random.Random(5)
     made = [(k, " ".join(rng.choice("river stone cloud green walk".split()) + str(rng.randrange(99)) + ("###" if k % 3 == 0 else "")
