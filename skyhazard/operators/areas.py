@@ -19,6 +19,9 @@ from skyhazard.operators.components import components, settled
 REACH_DEG = 1.0
 DECIMALS = 6
 REACH_S = 3600
+# Blocks in which cells find their neighbours: large enough that a cell looks into two along each axis at most.
+BLOCK_DEG = 3 * REACH_DEG
+BLOCK_S = 3 * REACH_S
 # A coordinate beyond this is no place on a map; only equal ones share a cell.
 FAR_DEG = 1e6
 
@@ -48,13 +51,15 @@ def overlap_cells(observations: DataFrame) -> DataFrame:
 
 def _neighbours(cells: DataFrame) -> DataFrame:
     """Pairs of cells (``a.id < b.id``) with points that may overlap; ``sure`` if all of them do."""
-    side = REACH_DEG * 0.49
-    around = (cells.withColumn("cy", F.explode(G.cells_between(F.col("lat_lo") - REACH_DEG, F.col("lat_hi") + REACH_DEG, side)))
-              .withColumn("cx", F.explode(G.cells_between(F.col("lon_lo") - REACH_DEG, F.col("lon_hi") + REACH_DEG, side)))
-              .withColumn("ct", F.explode(F.sequence(F.floor((F.col("time_lo") - REACH_S) * 2 / REACH_S),
-                                                     F.floor((F.col("time_hi") + REACH_S) * 2 / REACH_S)))))
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("cy", "cx", "ct")]
-    met = around.alias("a").join(cells.alias("b"), same).filter((F.col("a.id") < F.col("b.id")) & _within(*_apart("gap")))
+    axes = (("by", "lat", REACH_DEG, BLOCK_DEG), ("bx", "lon", REACH_DEG, BLOCK_DEG), ("bt", "time", REACH_S, BLOCK_S))
+    # A cell is in the block of its lowest corner and looks around in all those that its neighbours' corners may be in.
+    around = cells
+    for block, c, reach, side in axes:
+        around = around.withColumn(block, F.explode(G.cells_between(F.col(f"{c}_lo") - 1.5 * reach, F.col(f"{c}_hi") + reach, side)))
+    homes = cells.withColumns({block: G.cell_of(F.col(f"{c}_lo"), side) for block, c, _, side in axes})
+    # The size of the cells' table tells little about that of the rows made from it, so neither side is broadcast.
+    met = around.alias("a").join(homes.hint("merge").alias("b"), [F.col(f"a.{x[0]}") == F.col(f"b.{x[0]}") for x in axes])
+    met = met.filter((F.col("a.id") < F.col("b.id")) & _within(*_apart("gap")))
     return met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), _within(*_apart("span")).alias("sure"))
 
 
