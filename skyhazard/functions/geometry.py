@@ -56,7 +56,10 @@ def ring_edges(ring: Column) -> Column:
 
 
 def edges_contain(edges: Column, x: Column, y: Column) -> Column:
-    """Strict point-in-ring test over precomputed edges (see ``ring_contains``)."""
+    """Strict point-in-ring test over precomputed edges (see ``ring_contains``).
+
+    Edges that lie wholly above, below or left of the point may be missing.
+    """
     def cross(e):
         return (e["bx"] - e["ax"]) * (y - e["ay"]) - (e["by"] - e["ay"]) * (x - e["ax"])
 
@@ -69,8 +72,7 @@ def edges_contain(edges: Column, x: Column, y: Column) -> Column:
         return ((e["ay"] > y) != (e["by"] > y)) & ((cross(e) > 0) == (e["by"] > e["ay"]))
 
     crossings = F.size(F.filter(edges, crosses))
-    return F.coalesce((F.size(edges) >= 3) & ~F.exists(edges, on_edge)
-                      & (F.pmod(crossings, F.lit(2)) == 1), F.lit(False))
+    return F.coalesce(~F.exists(edges, on_edge) & (F.pmod(crossings, F.lit(2)) == 1), F.lit(False))
 
 
 def ring_contains(ring: Column, x: Column, y: Column) -> Column:
@@ -83,4 +85,4 @@ def ring_contains(ring: Column, x: Column, y: Column) -> Column:
     ``(cross > 0) == (by > ay)``.  Inside means not on the boundary and an odd
     number of crossed edges.  Rings with fewer than 3 vertices contain nothing.
     """
-    return edges_contain(ring_edges(ring), x, y)
+    return F.coalesce(F.size(ring) >= 3, F.lit(False)) & edges_contain(ring_edges(ring), x, y)

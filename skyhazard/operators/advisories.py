@@ -20,6 +20,7 @@ from skyhazard.functions.columns import with_settled_column
 from skyhazard.functions import slots as L
 from skyhazard.functions import text as X
 from skyhazard.operators import spatial as S
+from skyhazard.operators.components import settled
 
 ISIGMET, GAIRMET = "ISIGMET", "GAIRMET"
 ACCEPTED = "accepted"
@@ -137,8 +138,8 @@ def advisory_rejects(responses: DataFrame) -> DataFrame:
             .select("response_seq", "item_index", F.col("outcome").alias("reason")))
 
 
-def advisory_rings(advisories: DataFrame) -> DataFrame:
-    """Each stored advisory's single polygon ring as ``(lon, lat)`` vertices, or NULL.
+def single_ring() -> Column:
+    """An advisory's single polygon ring as ``(lon, lat)`` vertices, or NULL.
 
     A ring needs a ``Polygon`` geometry with exactly one ring of at least 3
     vertices, each exactly two finite numbers.  Vertices parsed from
@@ -165,9 +166,12 @@ def advisory_rings(advisories: DataFrame) -> DataFrame:
     as_lonlat = F.transform(ring, lambda vx: F.when(
         swapped, F.struct(num(F.get(vx, 1)).alias("lon"), num(F.get(vx, 0)).alias("lat")))
         .otherwise(F.struct(num(F.get(vx, 0)).alias("lon"), num(F.get(vx, 1)).alias("lat"))))
-    return advisories.select("seq", "source", "type",
-                             F.when(F.coalesce(ok, F.lit(False)), as_lonlat)
-                             .cast(G.RING_TYPE).alias("ring"))
+    return F.when(F.coalesce(ok, F.lit(False)), as_lonlat).cast(G.RING_TYPE)
+
+
+def advisory_rings(advisories: DataFrame) -> DataFrame:
+    """Each stored advisory with its ring (see ``single_ring``)."""
+    return advisories.select("seq", "source", "type", single_ring().alias("ring"))
 
 
 def advisory_dedup(advisories: DataFrame) -> DataFrame:
@@ -175,15 +179,17 @@ def advisory_dedup(advisories: DataFrame) -> DataFrame:
 
     Grouped on canonical JSON text with partial aggregation.  The lowest seqs are
     found first and joined back, so the stored texts are neither sorted nor carried
-    through the aggregation.
+    through the aggregation.  They are written in between: with its size known, this
+    small table is the one to be broadcast, and not the texts, whose files are far
+    smaller than what they hold.
     """
-    found = (advisories
+    found = settled(advisories
              .groupBy("source", "type", J.canonical("geometry").alias("__g"),
                       J.canonical("properties").alias("__p"))
              .agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("polls"),
                   F.min("ingested_at").alias("first_ingested"),
                   F.max("ingested_at").alias("last_ingested"))
-             .select("seq", "polls", "first_ingested", "last_ingested"))
+             .select("seq", "polls", "first_ingested", "last_ingested"), "distinct_advisories")
     return (advisories.join(found, "seq").dropDuplicates(["seq"])
             .select(F.col("seq").alias("first_seq"), "source", "type", "geometry", "properties", "polls",
                     "first_ingested", "last_ingested"))
@@ -212,11 +218,32 @@ def warned_areas(advisories: DataFrame) -> DataFrame:
 
     A window without a stated start or end takes the first or last poll that returned the advisory.
     """
-    d = with_validity(advisory_dedup(advisories))
-    windows = d.select(F.col("first_seq").alias("seq"), F.coalesce("valid_from", "first_ingested").alias("valid_from"),
-                       F.coalesce("valid_to", "last_ingested").alias("valid_to"))
-    rings = advisory_rings(d.withColumnRenamed("first_seq", "seq")).filter("ring IS NOT NULL")
-    return rings.join(windows, "seq").withColumnRenamed("seq", "first_seq")
+    return with_validity(advisory_dedup(advisories)).select(
+        "first_seq", "source", "type", single_ring().alias("ring"),
+        F.coalesce("valid_from", "first_ingested").alias("valid_from"),
+        F.coalesce("valid_to", "last_ingested").alias("valid_to")).filter("ring IS NOT NULL")
+
+
+def points_in_areas(points: DataFrame, areas: DataFrame, time: str, cell_deg: float = 1.0) -> DataFrame:
+    """Pairs of a point and an area that contains it while the area holds.
+
+    ``points`` hold longitude, latitude and ``time`` (epoch seconds); ``areas`` hold ring,
+    valid_from and valid_to, both included.  Boundary points are outside.  The join is on a
+    grid cell and a slot of time that fits the window's length.  ``areas`` are read twice, so
+    pass a written table.
+    """
+    points = S.point_cells(points.filter(F.col(time).isNotNull()), "longitude", "latitude", cell_deg)
+    *span, first, last = (float(v or 0) for v in points.agg(
+        F.min("longitude"), F.max("longitude"), F.min("latitude"), F.max("latitude"), F.min(time), F.max(time)).first())
+    # Only the part of a window in which there are points needs slots.
+    start, end = F.greatest("valid_from", F.lit(first)), F.least("valid_to", F.lit(last))
+    held = areas.filter(start <= end).withColumn("level", L.level_of(end - start, SLOT_S))
+    levels = L.levels_in_use(held)
+    rings = S.ring_cells(held, "ring", cell_deg, span).drop("ring").withColumn(
+        "slot", F.explode(L.slots_between(start, end, F.col("level"), SLOT_S)))
+    points = L.at_levels(points, levels).withColumn("slot", L.slot_of(F.col(time), F.col("level"), SLOT_S))
+    return S.join_points_in_rings(points, rings, "longitude", "latitude",
+                                  F.col(time).between(F.col("valid_from"), F.col("valid_to")), also=("level", "slot"))
 
 
 def confirmed_by_reports(areas: DataFrame, reports: DataFrame, cell_deg: float = 1.0) -> DataFrame:
@@ -224,30 +251,11 @@ def confirmed_by_reports(areas: DataFrame, reports: DataFrame, cell_deg: float =
 
     ``areas`` come from ``warned_areas``; ``reports`` hold longitude, latitude,
     turbulence_intensity and ``time`` (epoch seconds).  A report counts if its time is
-    in the window, ends included, and its point strictly inside the ring.  The join
-    is on a grid cell and a slot of time that fits the window's length.
+    in the window, ends included, and its point strictly inside the ring.
     """
-    points = S.point_cells(reports.filter("time IS NOT NULL"), "longitude", "latitude", cell_deg)
-    *span, first, last = points.agg(F.min("longitude"), F.max("longitude"), F.min("latitude"), F.max("latitude"),
-                                    F.min("time"), F.max("time")).first()
-    if first is None:
-        found = areas.select("first_seq").limit(0).withColumns(
-            {"n": F.lit(0).cast("long"), "seen": F.array().cast("array<string>")})
-    else:
-        # Only the part of a window in which there are reports needs slots.
-        start = F.greatest("valid_from", F.lit(float(first)))
-        end = F.least("valid_to", F.lit(float(last)))
-        slots = areas.filter(start <= end).withColumn("level", L.level_of(end - start, SLOT_S))
-        levels = L.levels_in_use(slots)
-        slots = slots.withColumn("slot", F.explode(L.slots_between(start, end, F.col("level"), SLOT_S)))
-        rings = S.ring_cells(slots.select("first_seq", "ring", "valid_from", "valid_to", "level", "slot"), "ring",
-                             cell_deg, span).drop("ring")
-        points = L.at_levels(points, levels).withColumn("slot", L.slot_of(F.col("time"), F.col("level"), SLOT_S))
-        inside = S.join_points_in_rings(points, rings, "longitude", "latitude",
-                                        F.col("time").between(F.col("valid_from"), F.col("valid_to")),
-                                        also=("level", "slot"))
-        found = inside.groupBy("first_seq").agg(F.count("*").alias("n"),
-                                                F.array_sort(F.collect_set("turbulence_intensity")).alias("seen"))
+    inside = points_in_areas(reports, areas.select("first_seq", "ring", "valid_from", "valid_to"), "time", cell_deg)
+    found = inside.groupBy("first_seq").agg(F.count("*").alias("n"),
+                                            F.array_sort(F.collect_set("turbulence_intensity")).alias("seen"))
     return (areas.join(found, "first_seq", "left")
             .select("first_seq", "source", "type", "valid_from", "valid_to",
                     F.coalesce("n", F.lit(0)).alias("reports"),

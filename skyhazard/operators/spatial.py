@@ -18,6 +18,8 @@ from skyhazard.functions import geometry as G
 
 # Cell side in degrees.  A 1-degree hazard square touches at most 4 cells.
 DEFAULT_CELL_DEG = 1.0
+# Slack for rounding at a cell's border, in parts of a cell.
+_EDGE = 1e-6
 
 
 def point_cells(points: DataFrame, x: str, y: str, cell_deg: float = DEFAULT_CELL_DEG,
@@ -60,11 +62,12 @@ def ring_cells(rings: DataFrame, ring: str = "ring", cell_deg: float = DEFAULT_C
                span: tuple[float, float, float, float] | None = None) -> DataFrame:
     """Each ring once per cell of its bounding box, with the box in ``x_lo..y_hi``.
 
-    The ring's edges are computed once here (``__edges``), before the rows
-    are replicated per cell and joined.  Rings with fewer than 3 vertices or
-    a non-finite vertex contain nothing and are left out.  ``span``, the points'
-    least and greatest x and y, keeps a far vertex from making cells that no
-    point lies in.
+    Each cell gets only the ring's edges that decide about points in it
+    (``__edges``): those level with the cell and not left of it, as a point is
+    inside if an odd number of edges lies to its right.  Cells without any hold no
+    point of the ring and are left out, as are rings with fewer than 3 vertices or a
+    non-finite vertex.  ``span``, the points' least and greatest x and y, keeps a far
+    vertex from making cells that no point lies in.
     """
     r = F.col(ring)
     finite = F.forall(r, lambda p: G.is_finite(p["lon"]) & G.is_finite(p["lat"]))
@@ -80,8 +83,14 @@ def ring_cells(rings: DataFrame, ring: str = "ring", cell_deg: float = DEFAULT_C
                      & (box[2] <= limits[3]) & (box[3] >= limits[2]))
         box = [F.greatest(box[0], limits[0]), F.least(box[1], limits[1]),
                F.greatest(box[2], limits[2]), F.least(box[3], limits[3])]
-    return (z.withColumn("cx", F.explode(G.cells_between(box[0], box[1], cell_deg)))
-             .withColumn("cy", F.explode(G.cells_between(box[2], box[3], cell_deg))))
+    # Slack for rounding: an edge too many changes nothing.
+    low, high = (lambda c: (F.col(c) - _EDGE) * cell_deg), (lambda c: (F.col(c) + 1 + _EDGE) * cell_deg)
+    z = z.withColumn("cy", F.explode(G.cells_between(box[2], box[3], cell_deg)))
+    z = z.withColumn("__edges", F.filter("__edges", lambda e: (F.least(e["ay"], e["by"]) <= high("cy"))
+                                         & (F.greatest(e["ay"], e["by"]) >= low("cy"))))
+    z = z.withColumn("cx", F.explode(G.cells_between(box[0], box[1], cell_deg)))
+    z = z.withColumn("__edges", F.filter("__edges", lambda e: F.greatest(e["ax"], e["bx"]) >= low("cx")))
+    return z.filter(F.size("__edges") > 0)
 
 
 def _box(x: Column, y: Column) -> Column:
@@ -109,11 +118,12 @@ def join_points_in_rings(points: DataFrame, cells: DataFrame, x: str, y: str,
 
     ``points`` come from ``point_cells`` and ``cells`` from ``ring_cells``.
     Box test first, then ray crossing over the ring's precomputed edges.  Both
-    sides must also agree in the columns ``also``.
+    sides must also agree in the columns ``also``.  The size of a table of rings
+    tells little about that of its cells, so neither side is broadcast.
     """
     cond = _box(F.col(x), F.col(y))
     if condition is not None:
         cond = cond & condition
-    joined = points.join(cells, ["cx", "cy", *also]).filter(cond)
+    joined = points.join(cells.hint("merge"), ["cx", "cy", *also]).filter(cond)
     return (joined.filter(G.edges_contain(F.col("__edges"), F.col(x), F.col(y)))
             .drop("cx", "cy", "__edges"))

@@ -1,6 +1,10 @@
 """Joins whose rows multiply beyond what a table's size tells: what they hold in memory and compare."""
 
+from pyspark.sql import functions as F
+
+from skyhazard.operators import advisories as A
 from skyhazard.operators import areas as AR
+from skyhazard.operators import spatial as S
 
 
 def plan(df) -> str:
@@ -14,3 +18,22 @@ def test_neighbouring_cells_are_not_broadcast(spark):
     met = AR._neighbours(spark.createDataFrame(rows, "id long, " + bounds))
     assert "Broadcast" not in plan(met)
     assert {(r.a, r.b, r.sure) for r in met.collect()} == {(1, 2, False)}
+
+
+def test_cells_of_rings_are_not_broadcast_and_hold_only_their_own_edges(spark):
+    ring = [(0.5, 0.5), (9.5, 0.5), (9.5, 9.5), (0.5, 9.5)]
+    cells = S.ring_cells(spark.createDataFrame([(1, ring)], "id long, ring array<struct<lon:double,lat:double>>"))
+    assert {r.n for r in cells.filter("cx = 5 AND cy = 5").select(F.size("__edges").alias("n")).collect()} == {1}
+    points = S.point_cells(spark.createDataFrame([(5.5, 5.5), (0.2, 5.5), (9.7, 5.5), (9.5, 5.5), (5.5, 0.6)], "x double, y double"), "x", "y")
+    met = S.join_points_in_rings(points, cells, "x", "y")
+    assert "Broadcast" not in plan(met)
+    assert {(r.x, r.y) for r in met.collect()} == {(5.5, 5.5), (5.5, 0.6)}
+
+
+def test_stored_texts_are_not_broadcast(spark, scratch):
+    rows = spark.range(400).selectExpr("id AS seq", "'TS' AS type", "'null' AS geometry", "concat('{\"a\": ', id % 3, '}') AS properties",
+                                       "'ISIGMET' AS source", "cast(id AS double) AS ingested_at")
+    rows.coalesce(1).write.parquet(f"{scratch}/advisories")
+    distinct = A.advisory_dedup(spark.read.parquet(f"{scratch}/advisories"))
+    assert "BuildRight" in plan(distinct) and "BuildLeft" not in plan(distinct)
+    assert {(r.first_seq, r.polls) for r in distinct.collect()} == {(0, 134), (1, 133), (2, 133)}
