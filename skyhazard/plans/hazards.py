@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhazard.functions import ordered as O
@@ -11,11 +11,11 @@ from skyhazard.operators import areas as AR
 from skyhazard.operators import courses as P
 from skyhazard.operators import enrich as E
 from skyhazard.operators import reports as R
-from skyhazard.operators import spatial as S
 from skyhazard.operators import telemetry as T
 from skyhazard.operators import tracking as K
 from skyhazard.operators import tracks as TR
 from skyhazard.operators import zones as Z
+from skyhazard.operators.components import settled
 from skyhazard.plans import messages as M
 from skyhazard.sinks import writers as W
 from skyhazard.session import new_workspace
@@ -52,13 +52,12 @@ def advisories_in_force(advisories: DataFrame) -> DataFrame:
     """
     d = A.with_validity(A.advisory_dedup(advisories))
     polls = advisories.select("source", F.col("ingested_at").alias("last_ingested")).distinct()
-    polls = polls.withColumn("next_poll", F.lead("last_ingested").over(
-        Window.partitionBy("source").orderBy("last_ingested")))
-    windows = d.join(polls, ["source", "last_ingested"], "left").select(
-        F.col("first_seq").alias("seq"), F.coalesce("valid_from", "first_ingested").alias("in_force_from"),
+    polls = O.next_value(polls, ["source"], ["last_ingested"], "last_ingested", "next_poll",
+                         O.bucket_width(advisories.select("ingested_at"), "ingested_at"))
+    return d.join(polls, ["source", "last_ingested"], "left").select(
+        F.col("first_seq").alias("advisory_seq"), "source", "type", A.single_ring().alias("ring"),
+        F.coalesce("valid_from", "first_ingested").alias("in_force_from"),
         F.coalesce("valid_to", "next_poll", "last_ingested").alias("in_force_to"))
-    rings = A.advisory_rings(d.withColumnRenamed("first_seq", "seq"))
-    return rings.join(windows, "seq").withColumnRenamed("seq", "advisory_seq")
 
 
 def advisories_at(flights: DataFrame, advisories: DataFrame, cell_deg: float = 1.0) -> DataFrame:
@@ -66,15 +65,11 @@ def advisories_at(flights: DataFrame, advisories: DataFrame, cell_deg: float = 1
 
     Containment is strict, against the advisory's single ring.
     """
-    pts = S.point_cells(flights.select("seq", "icao24", "longitude", "latitude",
-                                       "ingestion_timestamp"), "longitude", "latitude", cell_deg)
-    span = pts.agg(F.min("longitude"), F.max("longitude"), F.min("latitude"), F.max("latitude")).first()
-    rings = S.ring_cells(advisories_in_force(advisories), "ring", cell_deg,
-                         span if span[0] is not None else None)
-    t = F.col("ingestion_timestamp")
-    m = S.join_points_in_rings(pts, rings, "longitude", "latitude",
-                               (F.col("in_force_from") <= t) & (t <= F.col("in_force_to")))
-    return m.select("seq", "icao24", "advisory_seq", "source", "type")
+    areas = settled(advisories_in_force(advisories).filter("ring IS NOT NULL").withColumnsRenamed(
+        {"in_force_from": "valid_from", "in_force_to": "valid_to"}), "advisories_in_force")
+    points = flights.select("seq", "icao24", "longitude", "latitude", "ingestion_timestamp")
+    return A.points_in_areas(points, areas, "ingestion_timestamp", cell_deg).select(
+        "seq", "icao24", "advisory_seq", "source", "type")
 
 
 def advisories_at_positions(spark: SparkSession, root: str) -> DataFrame:

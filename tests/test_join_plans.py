@@ -37,3 +37,15 @@ def test_stored_texts_are_not_broadcast(spark, scratch):
     distinct = A.advisory_dedup(spark.read.parquet(f"{scratch}/advisories"))
     assert "BuildRight" in plan(distinct) and "BuildLeft" not in plan(distinct)
     assert {(r.first_seq, r.polls) for r in distinct.collect()} == {(0, 134), (1, 133), (2, 133)}
+
+
+def test_positions_meet_only_advisories_of_their_time(spark):
+    ring = [(0.5, 0.5), (3.5, 0.5), (3.5, 3.5), (0.5, 3.5)]
+    areas = spark.createDataFrame([(k, ring, k * 86400.0, k * 86400.0 + 3600) for k in range(9)],
+                                  "id long, ring array<struct<lon:double,lat:double>>, valid_from double, valid_to double")
+    points = spark.createDataFrame([(2.0, 2.0, 3 * 86400.0 + 3600), (2.0, 2.0, 3 * 86400.0 + 3601)],
+                                   "longitude double, latitude double, at double")
+    met = A.points_in_areas(points, areas, "at")
+    keys = plan(met).split("SortMergeJoin [")[1].split("]")[0]
+    assert "slot" in keys and "cx" in keys
+    assert [(r.id, r.at) for r in met.collect()] == [(3, 3 * 86400.0 + 3600)]
