@@ -7,13 +7,15 @@ id's first report, keeping duplicates and nulls, and is ``[]`` when nothing
 matches or a coordinate is null or 0.  Every position gives exactly one row.
 
 Plan: versions are compacted (re-sent identical reports merge), exploded to
-grid cells, equi-joined with the positions' cells, filtered by the exact
-box and validity tests, aggregated per position, and joined back to the
-positions on their key.
+grid cells and slots of arrival, equi-joined with those of the positions,
+filtered by the exact box and validity tests, aggregated per position where
+they were joined, and joined back to the positions on their key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from skyhazard.operators import spatial as S
 
 # Shortest slot of time in which positions and observations are brought together.
 SLOT_S = 3600.0
+# Slots of arrival.  A busy id's versions are in one or two, those that stay current in up to all.
+ARRIVAL_SLOTS = 64
+CELL = ("cx", "cy", "slot")
 
 
 def _valid_at(at: Column, ties_count: bool = False) -> Column:
@@ -33,18 +38,33 @@ def _valid_at(at: Column, ties_count: bool = False) -> Column:
     return (start < at) & (end.isNull() | (at <= end))
 
 
+def _arrival_slot(positions: DataFrame, at: str) -> Callable[[Column], Column]:
+    """Numbers the slots of arrivals, in their order, from 0 to ``ARRIVAL_SLOTS`` - 1; null comes last.
+
+    The middle 98 percent of the ``positions`` bound them; what lies outside is in the first or last slot.
+    """
+    low, high = positions.agg(F.percentile_approx(at, [0.01, 0.99], 1000)).first()[0] or (0, 0)
+    width = (high - low) / ARRIVAL_SLOTS or 1.0
+    last = F.lit(ARRIVAL_SLOTS - 1).cast("long")
+    return lambda c: F.when(c.isNull() | (c >= F.lit(high)), last).otherwise(
+        F.least(F.greatest(F.floor((c - F.lit(low)) / F.lit(float(width))), F.lit(0)), last))
+
+
 def hazard_matches(positions: DataFrame, versions: DataFrame, *, key: str = "seq",
                    at: str = "seq", x: str = "lon", y: str = "lat",
                    carry: tuple[str, ...] = (), order_key: str = "first_seq",
                    cell_deg: float = S.DEFAULT_CELL_DEG,
-                   zero_is_missing: bool = True, ties_count: bool = False) -> DataFrame:
+                   zero_is_missing: bool = True, ties_count: bool = False,
+                   keep_cells: bool = False) -> DataFrame:
     """One row per (position, zone version) where the version was current and contains it.
 
     ``versions`` needs zone_id, hazard_type, latitude, longitude, valid_from,
     valid_to and ``order_key``.  With ``ties_count`` a position also sees the reports
     of its own moment.  Returns ``key``, ``carry`` columns, zone_id, hazard_type and
-    ``order_key``.
+    ``order_key``, with ``keep_cells`` also what the join was on (``CELL``).  The range of
+    arrivals is read first, so pass written positions.
     """
+    slot = _arrival_slot(positions, at)
     pts = S.point_cells(positions.select(key, *carry, *{at, x, y} - {key, *carry}),
                         x, y, cell_deg, zero_is_missing)
     cells = S.square_cells(
@@ -52,8 +72,13 @@ def hazard_matches(positions: DataFrame, versions: DataFrame, *, key: str = "seq
                         F.col("longitude").alias("__zlon"), "valid_from", "valid_to",
                         F.col(order_key).alias("__order")),
         lon="__zlon", lat="__zlat", cell_deg=cell_deg)
-    m = S.join_points_in_squares(pts, cells, x, y, _valid_at(F.col(at), ties_count))
-    return m.select(key, *carry, "zone_id", "hazard_type", F.col("__order").alias(order_key))
+    # The size of the versions' table tells little about that of its cells, so neither side is broadcast.
+    cells = cells.withColumn("slot", F.explode(F.sequence(
+        slot(F.col("valid_from")), slot(F.col("valid_to"))))).hint("merge")
+    m = S.join_points_in_squares(pts.withColumn("slot", slot(F.col(at))), cells, x, y,
+                                 _valid_at(F.col(at), ties_count), ("slot",), keep_cells=True)
+    return m.select(key, *carry, "zone_id", "hazard_type", F.col("__order").alias(order_key),
+                    *(CELL if keep_cells else ()))
 
 
 def enrich_with_hazards(positions: DataFrame, versions: DataFrame, *, key: str = "seq",
@@ -62,14 +87,14 @@ def enrich_with_hazards(positions: DataFrame, versions: DataFrame, *, key: str =
                         zero_is_missing: bool = True, ties_count: bool = False) -> DataFrame:
     """``positions`` plus ``active_hazards``: a left as-of spatial join, one row per position."""
     m = hazard_matches(positions, versions, key=key, at=at, x=x, y=y, order_key=order_key,
-                       cell_deg=cell_deg, zero_is_missing=zero_is_missing, ties_count=ties_count)
-    hits = (m.groupBy(key)
-            .agg(F.sort_array(F.collect_list(F.struct(order_key, "hazard_type"))).alias("__h")))
-    hazards = F.transform(F.col("__h"), lambda e: e["hazard_type"])
+                       cell_deg=cell_deg, zero_is_missing=zero_is_missing, ties_count=ties_count, keep_cells=True)
+    # A position has one cell, so its matches are already together; only its labels move on.
+    hits = (m.groupBy(key, *CELL)
+            .agg(F.sort_array(F.collect_list(F.struct(order_key, "hazard_type"))).alias("__h"))
+            .select(key, F.transform("__h", lambda e: e["hazard_type"]).alias("active_hazards")))
     empty = F.array().cast("array<string>")
     return (positions.join(hits, key, "left")
-            .withColumn("active_hazards", F.coalesce(hazards, empty))
-            .drop("__h"))
+            .withColumn("active_hazards", F.coalesce("active_hazards", empty)))
 
 
 def zones_containing(states: DataFrame, zones: DataFrame,

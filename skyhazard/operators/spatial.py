@@ -99,17 +99,19 @@ def _box(x: Column, y: Column) -> Column:
 
 
 def join_points_in_squares(points: DataFrame, cells: DataFrame, x: str, y: str,
-                           condition: Column | None = None, also: tuple[str, ...] = ()) -> DataFrame:
+                           condition: Column | None = None, also: tuple[str, ...] = (),
+                           keep_cells: bool = False) -> DataFrame:
     """Pairs of a point (from ``point_cells``) and a square (from ``square_cells``) containing it.
 
     The open box test is exact for squares; ``condition`` adds any further
     predicate, such as the as-of validity of a zone version.  Both sides must
-    also agree in the columns ``also``.
+    also agree in the columns ``also``.  With ``keep_cells`` the cell stays (``cx``, ``cy``).
     """
     cond = _box(F.col(x), F.col(y))
     if condition is not None:
         cond = cond & condition
-    return points.join(cells, ["cx", "cy", *also]).filter(cond).drop("cx", "cy")
+    met = points.join(cells, ["cx", "cy", *also]).filter(cond)
+    return met if keep_cells else met.drop("cx", "cy")
 
 
 def join_points_in_rings(points: DataFrame, cells: DataFrame, x: str, y: str,

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from skyhazard.operators import advisories as A
 from skyhazard.operators import areas as AR
+from skyhazard.operators import enrich as E
 from skyhazard.operators import spatial as S
 
 
@@ -49,3 +50,18 @@ def test_positions_meet_only_advisories_of_their_time(spark):
     keys = plan(met).split("SortMergeJoin [")[1].split("]")[0]
     assert "slot" in keys and "cx" in keys
     assert [(r.id, r.at) for r in met.collect()] == [(3, 3 * 86400.0 + 3600)]
+
+
+def test_positions_meet_only_zone_versions_of_their_time(spark):
+    positions = spark.createDataFrame([(k, 1.0, 1.0) for k in range(1, 201)], "seq long, lon double, lat double")
+    rows = [("a", f"a{k}", 1.0, 1.0, k, k + 1 if k < 150 else None, 0) for k in range(0, 151)] + [("b", None, 1.2, 1.2, 90, None, 90)]
+    versions = spark.createDataFrame(rows, "zone_id string, hazard_type string, latitude double, longitude double, "
+                                           "valid_from long, valid_to long, first_seq long")
+    tagged = E.enrich_with_hazards(positions, versions)
+    lines = plan(tagged).splitlines()
+    join = next(k for k, x in enumerate(lines) if "SortMergeJoin [cx" in x)
+    assert "slot" in lines[join]
+    # The matches are gathered where they were made.
+    assert not any("Exchange" in x for x in lines[next(k for k, x in enumerate(lines) if "collect_list" in x):join])
+    want = {k: [f"a{min(k - 1, 150)}"] + [None] * (k > 90) for k in range(1, 201)}
+    assert {r.seq: r.active_hazards for r in tagged.collect()} == want
