@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyhazard.functions import geometry as G
 from skyhazard.functions import json as J
-from skyhazard.functions.columns import with_settled_column
+from skyhazard.functions.columns import with_settled_column, with_value
 from skyhazard.functions import slots as L
 from skyhazard.functions import text as X
 from skyhazard.operators import spatial as S
@@ -54,24 +54,23 @@ def points_polygon(s: Column) -> Column:
 
     NULL when a token is bad or there are fewer than 3 vertices.
     """
-    tokens = X.py_split(s)
-    verts = F.transform(tokens, lambda t: F.split(t, ",", -1))
-    ok = F.forall(verts, lambda p: (F.size(p) == 2) & X.to_number(F.get(p, 0)).isNotNull()
-                  & X.to_number(F.get(p, 1)).isNotNull())
-    ring = F.transform(verts, lambda p: F.array(X.to_number(F.get(p, 0)),
-                                                X.to_number(F.get(p, 1))))
-    return F.when(ok & (F.size(verts) >= MIN_VERTICES), ring)
+    vertices = F.transform(X.py_split(s), lambda t: F.transform(F.split(t, ",", -1), X.to_number))
+    return with_value(vertices, lambda ps: F.when(
+        (F.size(ps) >= MIN_VERTICES) & F.forall(ps, lambda p: (F.size(p) == 2) & F.get(p, 0).isNotNull()
+                                                & F.get(p, 1).isNotNull()), ps))
 
 
 def latlonpairs_polygon(s: Column) -> Column:
     """Vertices ``[lat, lon]`` from paired tokens; an odd last token is ignored unparsed."""
-    tokens = X.py_split(s)
-    pairs = F.floor(F.size(tokens) / 2).cast("int")
-    idx = F.sequence(F.lit(0), F.greatest(pairs - 1, F.lit(0)))
-    ring = F.transform(idx, lambda i: F.array(X.to_number(F.get(tokens, 2 * i)),
-                                              X.to_number(F.get(tokens, 2 * i + 1))))
-    ok = F.forall(ring, lambda p: F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull())
-    return F.when((pairs >= MIN_VERTICES) & ok, ring)
+    def ring(tokens: Column) -> Column:
+        pairs = F.floor(F.size(tokens) / 2).cast("int")
+        idx = F.sequence(F.lit(0), F.greatest(pairs - 1, F.lit(0)))
+        vertices = F.transform(idx, lambda i: F.array(X.to_number(F.get(tokens, 2 * i)),
+                                                      X.to_number(F.get(tokens, 2 * i + 1))))
+        return with_value(vertices, lambda ps: F.when(
+            (pairs >= MIN_VERTICES) & F.forall(ps, lambda p: F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull()), ps))
+
+    return with_value(X.py_split(s), ring)
 
 
 def item_geometry(item: Column) -> Column:
@@ -87,8 +86,8 @@ def item_geometry(item: Column) -> Column:
                    points_polygon(J.get(item, "points", "string")))
             .when(F.coalesce(is_str_llp, F.lit(False)),
                   latlonpairs_polygon(J.get(item, "latlonpairs", "string"))))
-    poly = F.struct(F.lit("Polygon").alias("type"), F.array(ring).alias("coordinates"))
-    return F.when(ring.isNotNull(), F.to_json(poly)).otherwise(F.lit("null"))
+    return with_value(ring, lambda r: F.when(r.isNotNull(), F.to_json(F.struct(
+        F.lit("Polygon").alias("type"), F.array(r).alias("coordinates")))).otherwise(F.lit("null")))
 
 
 def _hazard(obj: Column) -> Column:

@@ -65,3 +65,11 @@ def test_positions_meet_only_zone_versions_of_their_time(spark):
     assert not any("Exchange" in x for x in lines[next(k for k, x in enumerate(lines) if "collect_list" in x):join])
     want = {k: [f"a{min(k - 1, 150)}"] + [None] * (k > 90) for k in range(1, 201)}
     assert {r.seq: r.active_hazards for r in tagged.collect()} == want
+
+
+def test_an_outline_is_split_into_tokens_once(spark):
+    text = spark.createDataFrame([("1 2 3 4 5 6", "1,2 3,4 5,6")], "pairs string, points string")
+    for outline in (A.latlonpairs_polygon(F.col("pairs")), A.points_polygon(F.col("points"))):
+        ring = text.select(outline.alias("ring"))
+        assert plan(ring.filter("pairs IS NOT NULL")).count("regexp_extract_all(") == 1
+        assert ring.first().ring == [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]]
