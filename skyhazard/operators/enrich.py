@@ -29,6 +29,8 @@ SLOT_S = 3600.0
 # Slots of arrival.  A busy id's versions are in one or two, those that stay current in up to all.
 ARRIVAL_SLOTS = 64
 CELL = ("cx", "cy", "slot")
+# A position may lie in thousands of zones, so a task of the join gets about so many positions.
+POSITIONS_PER_TASK = 20_000
 
 
 def _valid_at(at: Column, ties_count: bool = False) -> Column:
@@ -38,16 +40,18 @@ def _valid_at(at: Column, ties_count: bool = False) -> Column:
     return (start < at) & (end.isNull() | (at <= end))
 
 
-def _arrival_slot(positions: DataFrame, at: str) -> Callable[[Column], Column]:
+def _arrival_slot(positions: DataFrame, at: str) -> tuple[Callable[[Column], Column], int]:
     """Numbers the slots of arrivals, in their order, from 0 to ``ARRIVAL_SLOTS`` - 1; null comes last.
 
     The middle 98 percent of the ``positions`` bound them; what lies outside is in the first or last slot.
+    Also returns the number of positions.
     """
-    low, high = positions.agg(F.percentile_approx(at, [0.01, 0.99], 1000)).first()[0] or (0, 0)
+    ends, count = positions.agg(F.percentile_approx(at, [0.01, 0.99], 1000), F.count(F.lit(1))).first()
+    low, high = ends or (0, 0)
     width = (high - low) / ARRIVAL_SLOTS or 1.0
     last = F.lit(ARRIVAL_SLOTS - 1).cast("long")
-    return lambda c: F.when(c.isNull() | (c >= F.lit(high)), last).otherwise(
-        F.least(F.greatest(F.floor((c - F.lit(low)) / F.lit(float(width))), F.lit(0)), last))
+    return (lambda c: F.when(c.isNull() | (c >= F.lit(high)), last).otherwise(
+        F.least(F.greatest(F.floor((c - F.lit(low)) / F.lit(float(width))), F.lit(0)), last))), count
 
 
 def hazard_matches(positions: DataFrame, versions: DataFrame, *, key: str = "seq",
@@ -64,18 +68,21 @@ def hazard_matches(positions: DataFrame, versions: DataFrame, *, key: str = "seq
     ``order_key``, with ``keep_cells`` also what the join was on (``CELL``).  The range of
     arrivals is read first, so pass written positions.
     """
-    slot = _arrival_slot(positions, at)
+    slot, count = _arrival_slot(positions, at)
     pts = S.point_cells(positions.select(key, *carry, *{at, x, y} - {key, *carry}),
                         x, y, cell_deg, zero_is_missing)
+    # Both sides are small next to their cells and matches, so their sizes don't tell how many tasks these need.
+    tasks = max(positions.sparkSession.sparkContext.defaultParallelism, -(-count // POSITIONS_PER_TASK))
     cells = S.square_cells(
         versions.select("zone_id", "hazard_type", F.col("latitude").alias("__zlat"),
                         F.col("longitude").alias("__zlon"), "valid_from", "valid_to",
-                        F.col(order_key).alias("__order")),
+                        F.col(order_key).alias("__order")).repartition(tasks),
         lon="__zlon", lat="__zlat", cell_deg=cell_deg)
-    # The size of the versions' table tells little about that of its cells, so neither side is broadcast.
+    # For the same reason neither side is broadcast.
     cells = cells.withColumn("slot", F.explode(F.sequence(
-        slot(F.col("valid_from")), slot(F.col("valid_to"))))).hint("merge")
-    m = S.join_points_in_squares(pts.withColumn("slot", slot(F.col(at))), cells, x, y,
+        slot(F.col("valid_from")), slot(F.col("valid_to")))))
+    pts, cells = (side.repartition(tasks, *CELL) for side in (pts.withColumn("slot", slot(F.col(at))), cells))
+    m = S.join_points_in_squares(pts, cells.hint("merge"), x, y,
                                  _valid_at(F.col(at), ties_count), ("slot",), keep_cells=True)
     return m.select(key, *carry, "zone_id", "hazard_type", F.col("__order").alias(order_key),
                     *(CELL if keep_cells else ()))

@@ -73,3 +73,13 @@ def test_an_outline_is_split_into_tokens_once(spark):
         ring = text.select(outline.alias("ring"))
         assert plan(ring.filter("pairs IS NOT NULL")).count("regexp_extract_all(") == 1
         assert ring.first().ring == [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]]
+
+
+def test_tasks_of_the_hazard_join_grow_with_the_positions(spark, monkeypatch):
+    monkeypatch.setattr(E, "POSITIONS_PER_TASK", 10)
+    positions = spark.range(1, 401).selectExpr("id AS seq", "-90.5D AS lon", "40.5D AS lat")
+    versions = spark.createDataFrame([("CAT_1", "MOD", 40.4, -90.4, 0, None, 0)], "zone_id string, hazard_type string, "
+                                     "latitude double, longitude double, valid_from long, valid_to long, first_seq long")
+    met = E.hazard_matches(positions, versions)
+    assert plan(met).count(", 40), REPARTITION_BY_NUM") == 2
+    assert met.count() == 400
