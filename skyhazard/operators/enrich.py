@@ -166,26 +166,25 @@ def hazard_encounters(enriched: DataFrame, width: float) -> DataFrame:
     consecutive positions with a non-empty ``active_hazards``.  One row per
     run: icao24, first_seq, last_seq, positions, entries (hazard entries,
     nulls included) and hazards (distinct non-null labels, sorted).  Runs
-    are found with the skew-safe ordered scans; labels are gathered per run
+    are found with the skew-safe ordered scans, which carry only the number of
+    a position's hazards and its distinct labels; labels are gathered per run
     with ``collect_set``, bounded by the number of distinct labels.
     """
-    e = enriched.select("seq", "icao24", "active_hazards",
-                        (F.size("active_hazards") > 0).alias("__ex"))
+    n = F.size("active_hazards")
+    e = enriched.select("seq", "icao24", (n > 0).alias("__ex"), n.alias("__n"), F.array_distinct("active_hazards").alias("__h"))
     e = O.previous_value(e, ["icao24"], ["seq"], "__ex", "__prev_ex", width, default=False)
-    e = e.withColumn("__start", F.when(F.col("__ex") & ~F.col("__prev_ex"), F.col("seq")))
+    e = (e.filter("__ex").withColumn("__start", F.when(~F.col("__prev_ex"), F.col("seq")))
+         .select("seq", "icao24", "__n", "__h", "__start"))
     e = O.max_before(e, ["icao24"], ["seq"], "__start", "__start_before", width)
-    runs = (e.filter("__ex")
-            .withColumn("__run", F.coalesce("__start", "__start_before"))
-            .select("icao24", "__run", "seq", "active_hazards"))
-    counts = (runs.groupBy("icao24", "__run")
-              .agg(F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("positions"),
-                   F.sum(F.size("active_hazards")).cast("long").alias("entries")))
-    labels = (runs.select("icao24", "__run", F.explode("active_hazards").alias("h"))
-              .groupBy("icao24", "__run").agg(F.array_sort(F.collect_set("h")).alias("hazards")))
-    return (counts.join(labels, ["icao24", "__run"], "left")
-            .select("icao24", F.col("__run").alias("first_seq"), "last_seq", "positions",
-                    "entries",
-                    F.coalesce("hazards", F.array().cast("array<string>")).alias("hazards")))
+    # Every row has a first label, which may be null; it stands for the row in the counts.
+    runs = e.select("icao24", F.coalesce("__start", "__start_before").alias("__run"), "seq", "__n",
+                    F.posexplode("__h").alias("__pos", "__label"))
+    first = F.col("__pos") == 0
+    return (runs.groupBy("icao24", "__run")
+            .agg(F.max("seq").alias("last_seq"), F.count_if(first).alias("positions"),
+                 F.sum(F.when(first, F.col("__n"))).cast("long").alias("entries"),
+                 F.array_sort(F.collect_set("__label")).alias("hazards"))
+            .withColumnRenamed("__run", "first_seq"))
 
 
 def missed_warnings(states: DataFrame, observations: DataFrame, width: float) -> DataFrame:

@@ -83,3 +83,12 @@ def test_tasks_of_the_hazard_join_grow_with_the_positions(spark, monkeypatch):
     met = E.hazard_matches(positions, versions)
     assert plan(met).count(", 40), REPARTITION_BY_NUM") == 2
     assert met.count() == 400
+
+
+def test_encounters_carry_no_lists_of_all_hazards(spark, scratch):
+    rows = [(1, "a", []), (2, "a", ["MOD", "LGT", "MOD", None]), (3, "a", ["SEV"]), (4, "a", []), (5, "a", [None]), (6, "b", ["LGT"] * 3)]
+    spark.createDataFrame(rows, "seq long, icao24 string, active_hazards array<string>").write.parquet(f"{scratch}/enriched")
+    runs = E.hazard_encounters(spark.read.parquet(f"{scratch}/enriched"), 2.0)
+    assert "array_distinct(active_hazards" in plan(runs)
+    assert {(r.icao24, r.first_seq, r.last_seq, r.positions, r.entries, tuple(r.hazards)) for r in runs.collect()} == {
+        ("a", 2, 3, 2, 5, ("LGT", "MOD", "SEV")), ("a", 5, 5, 1, 1, ()), ("b", 6, 6, 1, 3, ("LGT",))}
