@@ -12,7 +12,8 @@ PY_WHITESPACE = ("\\t\\n\\x0b\\x0c\\r\\x1c\\x1d\\x1e\\x1f \\x85\\xa0\\u1680"
                  "\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000")
 
 _WS = "[" + PY_WHITESPACE + "]"
-_NOT_WS = "[^" + PY_WHITESPACE + "]+"
+# Testing a character against all of these is slow, so runs of visible ASCII are taken first.
+_TOKEN = "((?:[!-~]++|[^" + PY_WHITESPACE + "]++)++)"
 
 # A plain decimal number, as accepted by float(): optional sign, digits with
 # an optional fraction (or a bare fraction), optional exponent.
@@ -26,7 +27,7 @@ def py_strip(s: Column) -> Column:
 
 def py_split(s: Column) -> Column:
     """``s.split()``: the non-blank tokens of ``s`` in order."""
-    return F.regexp_extract_all(s, F.lit("(" + _NOT_WS + ")"), 1)
+    return F.regexp_extract_all(s, F.lit(_TOKEN), 1)
 
 
 def to_number(token: Column) -> Column:

@@ -98,16 +98,14 @@ def _hazard(obj: Column) -> Column:
 def classified_items(responses: DataFrame) -> DataFrame:
     """Every advisory item of every response with ``outcome`` and its normalized fields."""
     d = _parsed(responses)
-    arrays = (d.filter(F.col("__d.kind") == J.ARRAY)
-              .select("seq", "fetched_at", "source",
-                      F.posexplode("__d.items").alias("item_index", "item"))
-              .withColumn("__kind", F.lit("item")))
-    features = (d.filter((F.col("__d.kind") == J.OBJECT) & (F.col("source") == GAIRMET))
-                .select("seq", "fetched_at", "source", F.posexplode("__d.items").alias("item_index", "item"))
-                .withColumn("__kind", F.lit("feature")))
+    is_array = F.col("__d.kind") == J.ARRAY
+    has_features = (F.col("__d.kind") == J.OBJECT) & (F.col("source") == GAIRMET)
+    items = (d.filter(is_array | has_features)
+             .select("seq", "fetched_at", "source", is_array.alias("__is_item"),
+                     F.posexplode("__d.items").alias("item_index", "item")))
     it = F.col("item")
     is_object = F.coalesce(J.type_name(it).startswith("OBJECT"), F.lit(False))
-    is_item = F.col("__kind") == "item"
+    is_item = F.col("__is_item")
     props = J.field(it, "properties")
     outcome = (F.when(~is_object & is_item & (F.col("source") != GAIRMET), "skipped")
                .when(~is_object, "not_object")
@@ -117,7 +115,7 @@ def classified_items(responses: DataFrame) -> DataFrame:
         F.when(props.isNull(), F.lit("UNKNOWN")).otherwise(_hazard(props)))
     geometry = F.when(is_item, item_geometry(it)).otherwise(J.to_text(J.field(it, "geometry")))
     properties = F.when(is_item, J.to_text(it)).otherwise(J.to_text(props))
-    d = with_settled_column(arrays.unionByName(features), "outcome", outcome)
+    d = with_settled_column(items, "outcome", outcome)
     return d.select(F.col("seq").alias("response_seq"),
                     F.col("item_index").cast("int").alias("item_index"),
                     "outcome", typ.alias("type"), geometry.alias("geometry"),

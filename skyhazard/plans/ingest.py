@@ -19,7 +19,7 @@ from skyhazard.operators import reports as R
 from skyhazard.operators import tracking as K
 from skyhazard.plans import quality as Q
 from skyhazard.sinks import writers as W
-from skyhazard.session import new_workspace, run_part
+from skyhazard.session import new_workspace, passing_workspace, run_part
 from skyhazard.sources import read_table
 
 
@@ -209,18 +209,19 @@ def ingest_advisory_responses(responses: DataFrame, out: str, mode: str = "appen
     ``isigmet`` and ``gairmet``, created if absent.
     """
     part = part or run_part()
-    c = A.classified_items(responses)
-    c = c.persist()
-    try:
-        W.write_split(c.filter(F.col("source") == A.ISIGMET), "outcome", A.ACCEPTED, A.OUTPUT,
-                      f"{out}/isigmet{part}", A.REJECT_REASONS, A.REJECT_COLUMNS,
-                      f"{out}/isigmet_rejects{part}", mode=mode)
-        W.write_split(c.filter(F.col("source") != A.ISIGMET), "outcome", A.ACCEPTED, A.OUTPUT,
-                      f"{out}/gairmet{part}", A.REJECT_REASONS, A.REJECT_COLUMNS,
-                      f"{out}/advisory_rejects{part}", mode=mode)
-    finally:
-        c.unpersist()
     spark = responses.sparkSession
+    items = (A.classified_items(responses).filter(F.col("outcome").isin(A.ACCEPTED, *A.REJECT_REASONS))
+             .withColumn("__accepted", F.col("outcome") == A.ACCEPTED)
+             .withColumn("__isigmet", F.col("source") == A.ISIGMET))
+    # One write decodes the responses, and each table is made from its own partition.
+    with passing_workspace(spark, "advisory_items") as staged:
+        W.write_table(items, staged, partition_by=["__isigmet", "__accepted"])
+        rows = spark.read.schema(items.schema).parquet(staged).withColumn("reason", F.col("outcome"))
+        for feed, table, rejects in (("__isigmet", "isigmet", "isigmet_rejects"),
+                                     ("NOT __isigmet", "gairmet", "advisory_rejects")):
+            W.write_table(rows.filter(f"{feed} AND __accepted").select(*A.OUTPUT), f"{out}/{table}{part}", mode)
+            W.write_table(rows.filter(f"{feed} AND NOT __accepted").select(*A.REJECT_COLUMNS),
+                          f"{out}/{rejects}{part}", mode)
     accepted = (spark.read.parquet(f"{out}/isigmet{part}")
                 .unionByName(spark.read.parquet(f"{out}/gairmet{part}")))
     rejects = [spark.read.parquet(f"{out}/isigmet_rejects{part}"),

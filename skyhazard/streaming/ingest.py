@@ -15,6 +15,7 @@ from skyhazard.operators import flights as FL
 from skyhazard.plans import ingest as I
 from skyhazard.session import new_workspace
 from skyhazard.sources import read_responses_stream
+from skyhazard.sources.tables import spread_documents
 from skyhazard.streaming import common as C
 
 FLIGHT_ROWS = ", ".join(
@@ -39,7 +40,7 @@ def run_report_publishing(spark: SparkSession, responses: DataFrame, out: str,
                           topic: dict | None = None, every: str | None = None) -> None:
     """Publish pilot reports from responses as they land, into ``out/reports/batch=<id>``."""
     def process(batch, batch_id):
-        I.publish_reports(batch, out, mode="overwrite", part=f"/batch={batch_id}", topic=topic)
+        I.publish_reports(spread_documents(batch), out, mode="overwrite", part=f"/batch={batch_id}", topic=topic)
     C.run(responses, process, f"{out}/_checkpoint", "publish_reports", every)
 
 
@@ -47,7 +48,7 @@ def run_advisory_ingestion(spark: SparkSession, responses: DataFrame, out: str,
                            every: str | None = None) -> None:
     """Normalize advisory responses as they land, into ``out/isigmet`` and ``out/gairmet``."""
     def process(batch, batch_id):
-        I.ingest_advisory_responses(batch, out, mode="overwrite", part=f"/batch={batch_id}")
+        I.ingest_advisory_responses(spread_documents(batch), out, mode="overwrite", part=f"/batch={batch_id}")
     C.run(responses, process, f"{out}/_checkpoint", "ingest_advisories", every)
 
 

@@ -6,6 +6,7 @@ from skyhazard.operators import advisories as A
 from skyhazard.operators import areas as AR
 from skyhazard.operators import enrich as E
 from skyhazard.operators import spatial as S
+from skyhazard.sources import read_table
 
 
 def plan(df) -> str:
@@ -75,6 +76,26 @@ def test_an_outline_is_split_into_tokens_once(spark):
         assert ring.first().ring == [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]]
 
 
+def test_a_response_is_decoded_once_and_documents_of_one_row_group_are_dealt_out(spark, scratch):
+    items = '[{"hazard": "TURB", "points": "1,2\\u00a03,4\\u20295,6"}, 7]'
+    rows = spark.range(200).selectExpr("id AS seq", "0D AS fetched_at", "if(id % 2 = 0, 'ISIGMET', 'GAIRMET') AS source",
+                                       f"r'{items}' AS payload")
+    rows.coalesce(1).write.parquet(f"{scratch}/advisory_responses.parquet")
+    # Many splits, of which one holds the file's only row group.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        responses = read_table(spark, scratch, "advisory_responses")
+        held = [r["count"] for r in responses.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(held) > 1 and max(held) < 200
+    found = A.classified_items(responses)
+    assert "Union" not in plan(found)
+    assert {(r.source, r.outcome, r.geometry, r["count"]) for r in found.groupBy("source", "outcome", "geometry").count().collect()} == {
+        (s, o, g, 100) for s, bad in (("ISIGMET", "skipped"), ("GAIRMET", "not_object"))
+        for o, g in (("accepted", '{"type":"Polygon","coordinates":[[[1.0,2.0],[3.0,4.0],[5.0,6.0]]]}'), (bad, "null"))}
+
+
 def test_tasks_of_the_hazard_join_grow_with_the_positions(spark, monkeypatch):
     monkeypatch.setattr(E, "POSITIONS_PER_TASK", 10)
     positions = spark.range(1, 401).selectExpr("id AS seq", "-90.5D AS lon", "40.5D AS lat")
