@@ -6,18 +6,24 @@ position arrived (valid_from < at <= valid_to), never a later one.  Its
 id's first report, keeping duplicates and nulls, and is ``[]`` when nothing
 matches or a coordinate is null or 0.  Every position gives exactly one row.
 
-Plan: versions are compacted (re-sent identical reports merge), exploded to
-grid cells and slots of arrival, equi-joined with those of the positions,
-filtered by the exact box and validity tests, aggregated per position where
-they were joined, and joined back to the positions on their key.
+Plan: versions are compacted (re-sent identical reports merge) and exploded to
+grid cells and slots of arrival.  Positions and versions are gathered per cell and
+slot, and these lists joined.  The exact box and validity tests compare two lists
+at once, as a position may lie in thousands of zones, and the labels found are
+joined back to the positions on their key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from skyhazard.functions import ordered as O
 from skyhazard.functions import slots as L
@@ -31,6 +37,9 @@ ARRIVAL_SLOTS = 64
 CELL = ("cx", "cy", "slot")
 # A position may lie in thousands of zones, so a task of the join gets about so many positions.
 POSITIONS_PER_TASK = 20_000
+# Pairs of a position and a version that are tested at once, and labels that are handed on at once.
+PAIRS_AT_ONCE = 1 << 18
+LABELS_AT_ONCE = 1 << 20
 
 
 def _valid_at(at: Column, ties_count: bool = False) -> Column:
@@ -54,19 +63,11 @@ def _arrival_slot(positions: DataFrame, at: str) -> tuple[Callable[[Column], Col
         F.least(F.greatest(F.floor((c - F.lit(low)) / F.lit(float(width))), F.lit(0)), last))), count
 
 
-def hazard_matches(positions: DataFrame, versions: DataFrame, *, key: str = "seq",
-                   at: str = "seq", x: str = "lon", y: str = "lat",
-                   carry: tuple[str, ...] = (), order_key: str = "first_seq",
-                   cell_deg: float = S.DEFAULT_CELL_DEG,
-                   zero_is_missing: bool = True, ties_count: bool = False,
-                   keep_cells: bool = False) -> DataFrame:
-    """One row per (position, zone version) where the version was current and contains it.
+def _on_cells(positions: DataFrame, versions: DataFrame, key: str, at: str, x: str, y: str, carry: tuple[str, ...],
+              order_key: str, cell_deg: float, zero_is_missing: bool) -> tuple[DataFrame, DataFrame]:
+    """Positions and zone versions with the cells and slots they are in (``CELL``), dealt out by these.
 
-    ``versions`` needs zone_id, hazard_type, latitude, longitude, valid_from,
-    valid_to and ``order_key``.  With ``ties_count`` a position also sees the reports
-    of its own moment.  Returns ``key``, ``carry`` columns, zone_id, hazard_type and
-    ``order_key``, with ``keep_cells`` also what the join was on (``CELL``).  The range of
-    arrivals is read first, so pass written positions.
+    A position is in one of them, a version in all that it touches.
     """
     slot, count = _arrival_slot(positions, at)
     pts = S.point_cells(positions.select(key, *carry, *{at, x, y} - {key, *carry}),
@@ -78,14 +79,88 @@ def hazard_matches(positions: DataFrame, versions: DataFrame, *, key: str = "seq
                         F.col("longitude").alias("__zlon"), "valid_from", "valid_to",
                         F.col(order_key).alias("__order")).repartition(tasks),
         lon="__zlon", lat="__zlat", cell_deg=cell_deg)
-    # For the same reason neither side is broadcast.
     cells = cells.withColumn("slot", F.explode(F.sequence(
         slot(F.col("valid_from")), slot(F.col("valid_to")))))
-    pts, cells = (side.repartition(tasks, *CELL) for side in (pts.withColumn("slot", slot(F.col(at))), cells))
-    m = S.join_points_in_squares(pts, cells.hint("merge"), x, y,
-                                 _valid_at(F.col(at), ties_count), ("slot",), keep_cells=True)
-    return m.select(key, *carry, "zone_id", "hazard_type", F.col("__order").alias(order_key),
-                    *(CELL if keep_cells else ()))
+    return pts.withColumn("slot", slot(F.col(at))).repartition(tasks, *CELL), cells.repartition(tasks, *CELL)
+
+
+def hazard_matches(positions: DataFrame, versions: DataFrame, *, key: str = "seq",
+                   at: str = "seq", x: str = "lon", y: str = "lat",
+                   carry: tuple[str, ...] = (), order_key: str = "first_seq",
+                   cell_deg: float = S.DEFAULT_CELL_DEG,
+                   zero_is_missing: bool = True, ties_count: bool = False) -> DataFrame:
+    """One row per (position, zone version) where the version was current and contains it.
+
+    ``versions`` needs zone_id, hazard_type, latitude, longitude, valid_from,
+    valid_to and ``order_key``.  With ``ties_count`` a position also sees the reports
+    of its own moment.  Returns ``key``, ``carry`` columns, zone_id, hazard_type and
+    ``order_key``.  The range of arrivals is read first, so pass written positions.
+    """
+    pts, cells = _on_cells(positions, versions, key, at, x, y, carry, order_key, cell_deg, zero_is_missing)
+    # The size of a table of versions tells little about that of its cells, so neither side is broadcast.
+    m = S.join_points_in_squares(pts, cells.hint("merge"), x, y, _valid_at(F.col(at), ties_count), ("slot",))
+    return m.select(key, *carry, "zone_id", "hazard_type", F.col("__order").alias(order_key))
+
+
+def _numbers(values: pa.Array) -> np.ndarray:
+    """Numbers without nulls; NaN is greater than all others, as in SQL."""
+    found = pc.fill_null(values, 0).to_numpy(zero_copy_only=False)
+    return np.where(np.isnan(found), np.inf, found) if found.dtype.kind == "f" else found
+
+
+def _labels(batches: Iterator[pa.RecordBatch], key: str, ties_count: bool) -> Iterator[pa.RecordBatch]:
+    """The labels of the versions that each position lies in, for lists of both that share a cell and slot.
+
+    ``positions`` are sorted by key and ``zones`` in the order of labels.  Positions of one
+    key and cell share a row; those outside all zones have none.
+    """
+    below = np.less_equal if ties_count else np.less
+    before_end = np.less if ties_count else np.less_equal
+    for batch in batches:
+        positions, zones = batch.column("positions"), batch.column("zones")
+        p_ends, z_ends = positions.offsets.to_numpy(), zones.offsets.to_numpy()
+        positions, zones = positions.values, zones.values
+        keys, hazards = positions.field("key"), zones.field("hazard_type")
+        at, x, y = (_numbers(positions.field(c))[:, None] for c in ("at", "x", "y"))
+        start, end, x_lo, x_hi, y_lo, y_hi = (
+            _numbers(zones.field(c)) for c in ("valid_from", "valid_to", "x_lo", "x_hi", "y_lo", "y_hi"))
+        lasting = zones.field("valid_to").is_null().to_numpy(zero_copy_only=False)
+        new_key = np.ones(len(keys) + 1, bool)
+        new_key[1:-1] = pc.fill_null(pc.not_equal(keys[1:], keys[:-1]), True).to_numpy(zero_copy_only=False)
+        new_key[p_ends] = True
+        rows = np.flatnonzero(new_key)
+
+        found, sizes, labels, n = [], [], [], 0
+
+        def gathered() -> pa.RecordBatch:
+            ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), hazards.take(pa.array(np.concatenate(labels))))
+            return pa.RecordBatch.from_arrays([keys.take(pa.array(np.concatenate(found))), lists], [key, "active_hazards"])
+
+        for (first, last), (a, b) in zip(np.searchsorted(rows, np.stack([p_ends[:-1], p_ends[1:]], 1)),
+                                         np.stack([z_ends[:-1], z_ends[1:]], 1)):
+            step = max(1, PAIRS_AT_ONCE // (b - a))
+            for r in range(first, last, step):
+                some = rows[r:min(r + step, last) + 1]
+                p = slice(some[0], some[-1])
+                inside = below(start[a:b], at[p]) & (before_end(at[p], end[a:b]) | lasting[a:b])
+                inside &= (x_lo[a:b] < x[p]) & (x[p] < x_hi[a:b])
+                inside &= (y_lo[a:b] < y[p]) & (y[p] < y_hi[a:b])
+                row, zone = np.nonzero(inside)
+                if len(some) - 1 < len(inside):
+                    row = np.searchsorted(some, row + some[0], "right") - 1
+                    order = np.lexsort((zone, row))
+                    row, zone = row[order], zone[order]
+                size = np.bincount(row, minlength=len(some) - 1)
+                found.append(some[:-1][size > 0])
+                sizes.append(size[size > 0])
+                labels.append(zone + a)
+                n += len(zone)
+                if n >= LABELS_AT_ONCE:
+                    yield gathered()
+                    found, sizes, labels, n = [], [], [], 0
+        if n:
+            yield gathered()
 
 
 def enrich_with_hazards(positions: DataFrame, versions: DataFrame, *, key: str = "seq",
@@ -93,12 +168,16 @@ def enrich_with_hazards(positions: DataFrame, versions: DataFrame, *, key: str =
                         order_key: str = "first_seq", cell_deg: float = S.DEFAULT_CELL_DEG,
                         zero_is_missing: bool = True, ties_count: bool = False) -> DataFrame:
     """``positions`` plus ``active_hazards``: a left as-of spatial join, one row per position."""
-    m = hazard_matches(positions, versions, key=key, at=at, x=x, y=y, order_key=order_key,
-                       cell_deg=cell_deg, zero_is_missing=zero_is_missing, ties_count=ties_count, keep_cells=True)
-    # A position has one cell, so its matches are already together; only its labels move on.
-    hits = (m.groupBy(key, *CELL)
-            .agg(F.sort_array(F.collect_list(F.struct(order_key, "hazard_type"))).alias("__h"))
-            .select(key, F.transform("__h", lambda e: e["hazard_type"]).alias("active_hazards")))
+    pts, cells = _on_cells(positions, versions, key, at, x, y, (), order_key, cell_deg, zero_is_missing)
+    pts = (pts.filter(F.col(at).isNotNull()).groupBy(*CELL)
+           .agg(F.sort_array(F.collect_list(F.struct(F.col(key).alias("key"), F.col(at).alias("at"), F.col(x).alias("x"),
+                                                     F.col(y).alias("y")))).alias("positions")))
+    cells = (cells.filter("valid_from IS NOT NULL").groupBy(*CELL)
+             .agg(F.sort_array(F.collect_list(F.struct("__order", "hazard_type", "valid_from", "valid_to",
+                                                       "x_lo", "x_hi", "y_lo", "y_hi"))).alias("zones")))
+    hits = (pts.join(cells.hint("merge"), list(CELL)).select("positions", "zones")
+            .mapInArrow(partial(_labels, key=key, ties_count=ties_count),
+                        StructType([positions.schema[key]]).add("active_hazards", ArrayType(StringType()))))
     empty = F.array().cast("array<string>")
     return (positions.join(hits, key, "left")
             .withColumn("active_hazards", F.coalesce("active_hazards", empty)))

@@ -1,5 +1,6 @@
 """Joins whose rows multiply beyond what a table's size tells: what they hold in memory and compare."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from skyhazard.operators import advisories as A
@@ -113,3 +114,35 @@ def test_encounters_carry_no_lists_of_all_hazards(spark, scratch):
     assert "array_distinct(active_hazards" in plan(runs)
     assert {(r.icao24, r.first_seq, r.last_seq, r.positions, r.entries, tuple(r.hazards)) for r in runs.collect()} == {
         ("a", 2, 3, 2, 5, ("LGT", "MOD", "SEV")), ("a", 5, 5, 1, 1, ()), ("b", 6, 6, 1, 3, ("LGT",))}
+
+
+def test_positions_and_zone_versions_of_a_cell_are_compared_as_lists(spark):
+    positions = spark.range(1, 301).selectExpr("id AS seq", "-90.5D + id % 20 / 10 AS lon", "40.5D + id % 7 / 10 AS lat")
+    positions = positions.unionByName(positions.filter("seq % 50 = 0"))
+    versions = spark.range(60).selectExpr(
+        "concat('z', id % 30) AS zone_id", "if(id % 9 = 0, NULL, concat('h', id % 4)) AS hazard_type", "40.1D + id % 11 / 10 AS latitude",
+        "-90.9D + id % 17 / 10 AS longitude", "id * 4 AS valid_from", "if(id < 30, id * 4 + 120, NULL) AS valid_to", "id % 30 AS first_seq")
+    for ties_count in (False, True):
+        tagged = E.enrich_with_hazards(positions, versions, ties_count=ties_count)
+        # No row of the join stands for a single match.
+        assert "x_lo" not in next(x for x in plan(tagged).splitlines() if "SortMergeJoin [cx" in x)
+        want = {k: [] for k in range(1, 301)}
+        for r in sorted(E.hazard_matches(positions, versions, ties_count=ties_count).collect(),
+                        key=lambda r: (r.first_seq, r.hazard_type or "")):
+            want[r.seq].append(r.hazard_type)
+        got = tagged.collect()
+        assert len(got) == 306 and max(map(len, want.values())) > 5
+        assert all(r.active_hazards == want[r.seq] for r in got)
+
+
+def test_long_lists_of_a_cell_are_compared_in_pieces(monkeypatch):
+    monkeypatch.setattr(E, "PAIRS_AT_ONCE", 7)
+    monkeypatch.setattr(E, "LABELS_AT_ONCE", 4)
+    positions = [{"key": k, "at": k, "x": 0.5, "y": 0.5} for k in (1, 2, 2, 3, 4, 9)]
+    zones = [{"hazard_type": h, "valid_from": a, "valid_to": b, "x_lo": 0.0, "x_hi": x, "y_lo": 0.0, "y_hi": 1.0}
+             for h, a, b, x in (("a", 1, 3, 1.0), (None, 0, None, 1.0), ("c", 0, 9, 0.5))]
+    batch = pa.RecordBatch.from_pydict({"positions": [positions[:4], positions[4:]], "zones": [zones, zones[:2]]})
+    found = [b.to_pylist() for b in E._labels([batch], "seq", False)]
+    assert len(found) > 1
+    assert [(r["seq"], r["active_hazards"]) for rows in found for r in rows] == [
+        (1, [None]), (2, ["a", "a", None, None]), (3, ["a", None]), (4, [None]), (9, [None])]
