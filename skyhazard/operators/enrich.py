@@ -108,6 +108,13 @@ def _numbers(values: pa.Array) -> np.ndarray:
     return np.where(np.isnan(found), np.inf, found) if found.dtype.kind == "f" else found
 
 
+def _changes(values: pa.Array) -> np.ndarray:
+    """Whether each value but the first differs from the one before; those of a struct by any of its fields."""
+    if pa.types.is_struct(values.type):
+        return np.logical_or.reduce([_changes(field) for field in values.flatten()])
+    return pc.fill_null(pc.not_equal(values[1:], values[:-1]), True).to_numpy(zero_copy_only=False)
+
+
 def _labels(batches: Iterator[pa.RecordBatch], key: str, ties_count: bool) -> Iterator[pa.RecordBatch]:
     """The labels of the versions that each position lies in, for lists of both that share a cell and slot.
 
@@ -126,7 +133,7 @@ def _labels(batches: Iterator[pa.RecordBatch], key: str, ties_count: bool) -> It
             _numbers(zones.field(c)) for c in ("valid_from", "valid_to", "x_lo", "x_hi", "y_lo", "y_hi"))
         lasting = zones.field("valid_to").is_null().to_numpy(zero_copy_only=False)
         new_key = np.ones(len(keys) + 1, bool)
-        new_key[1:-1] = pc.fill_null(pc.not_equal(keys[1:], keys[:-1]), True).to_numpy(zero_copy_only=False)
+        new_key[1:-1] = _changes(keys)
         new_key[p_ends] = True
         rows = np.flatnonzero(new_key)
 
